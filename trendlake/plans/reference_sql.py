@@ -1,0 +1,150 @@
+"""Plain SQL statements of what several queries return, for cross-checking.
+
+Each constant states one query's result in portable SQL over the dump's
+tables registered as views under their own names (posts, votes, comments,
+feed_requests, vote_types).  They are written for DuckDB, which evaluates
+them without Spark, so the tests can compare two independent engines.
+Parameters are ``$name`` placeholders filled by ``render``.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from string import Template
+
+
+def render(sql: str, **params: object) -> str:
+    """Fill ``$name`` placeholders; dates become ``YYYY-MM-DD`` text."""
+    values = {k: (v.isoformat() if isinstance(v, dt.date) else v) for k, v in params.items()}
+    return Template(sql).substitute(values)
+
+
+# Calendar day of an event.
+_DAY = "CAST(_CreationDate AS DATE)"
+
+TRAILING_FAVORITE_COUNTS_SQL = f"""
+SELECT _PostId,
+       count(*) FILTER (WHERE {_DAY} > DATE '$as_of' - 7) AS num_favorites_7d,
+       count(*) FILTER (WHERE {_DAY} > DATE '$as_of' - 14) AS num_favorites_14d,
+       count(*) AS num_favorites_28d,
+       DATE '$as_of' AS date
+FROM votes
+WHERE _VoteTypeId = 5 AND _PostId IS NOT NULL
+  AND {_DAY} > DATE '$as_of' - 28 AND {_DAY} <= DATE '$as_of'
+GROUP BY _PostId
+"""
+
+TRAILING_COMMENT_COUNTS_SQL = f"""
+SELECT _PostId,
+       count(*) FILTER (WHERE {_DAY} > DATE '$as_of' - 7) AS num_comments_7d,
+       count(*) FILTER (WHERE {_DAY} > DATE '$as_of' - 14) AS num_comments_14d,
+       count(*) AS num_comments_28d,
+       DATE '$as_of' AS date
+FROM comments
+WHERE _PostId IS NOT NULL
+  AND {_DAY} > DATE '$as_of' - 28 AND {_DAY} <= DATE '$as_of'
+GROUP BY _PostId
+"""
+
+ACTIVITY_OUTER_JOIN_SQL = f"""
+WITH f AS ({TRAILING_FAVORITE_COUNTS_SQL}), c AS ({TRAILING_COMMENT_COUNTS_SQL})
+SELECT coalesce(f._PostId, c._PostId) AS _PostId,
+       f.num_favorites_7d, f.num_favorites_14d, f.num_favorites_28d,
+       c.num_comments_7d, c.num_comments_14d, c.num_comments_28d,
+       DATE '$as_of' AS date
+FROM f FULL OUTER JOIN c ON f._PostId = c._PostId
+"""
+
+# Tags by position: drop the first and last character, split on "><".
+_TAGS = ("CASE WHEN p._Tags IS NULL THEN NULL "
+         "ELSE string_split(substr(p._Tags, 2, greatest(length(p._Tags) - 2, 0)), '><') END")
+
+TRENDING_FEED_SQL = f"""
+WITH a AS ({ACTIVITY_OUTER_JOIN_SQL})
+SELECT a._PostId, p._Title, p._Body,
+       a.num_comments_7d, a.num_comments_14d, a.num_comments_28d,
+       a.num_favorites_7d, a.num_favorites_14d, a.num_favorites_28d,
+       p._CommentCount AS total_comments, p._FavoriteCount AS total_votes,
+       {_TAGS} AS tags, a.date
+FROM a JOIN posts p ON a._PostId = p._Id AND p._PostTypeId = 1
+"""
+
+FEED_BACKFILL_SQL = f"""
+WITH days AS (
+  SELECT CAST(d AS DATE) AS a FROM range(TIMESTAMP '$start', TIMESTAMP '$end' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+), ev AS (
+  SELECT _PostId, {_DAY} AS day, _VoteTypeId = 5 AS fav FROM votes
+  WHERE _VoteTypeId = 5 AND _PostId IS NOT NULL AND _CreationDate IS NOT NULL
+  UNION ALL
+  SELECT _PostId, {_DAY} AS day, false AS fav FROM comments
+  WHERE _PostId IS NOT NULL AND _CreationDate IS NOT NULL
+), act AS (
+  SELECT ev._PostId, days.a AS date,
+         count(*) FILTER (WHERE fav) AS f28,
+         count(*) FILTER (WHERE fav AND day > a - 14) AS f14,
+         count(*) FILTER (WHERE fav AND day > a - 7) AS f7,
+         count(*) FILTER (WHERE NOT fav) AS c28,
+         count(*) FILTER (WHERE NOT fav AND day > a - 14) AS c14,
+         count(*) FILTER (WHERE NOT fav AND day > a - 7) AS c7
+  FROM ev JOIN days ON ev.day > days.a - 28 AND ev.day <= days.a
+  GROUP BY ev._PostId, days.a
+)
+SELECT act._PostId, p._Title, p._Body,
+       CASE WHEN c28 > 0 THEN c7 END AS num_comments_7d,
+       CASE WHEN c28 > 0 THEN c14 END AS num_comments_14d,
+       CASE WHEN c28 > 0 THEN c28 END AS num_comments_28d,
+       CASE WHEN f28 > 0 THEN f7 END AS num_favorites_7d,
+       CASE WHEN f28 > 0 THEN f14 END AS num_favorites_14d,
+       CASE WHEN f28 > 0 THEN f28 END AS num_favorites_28d,
+       p._CommentCount AS total_comments, p._FavoriteCount AS total_votes,
+       {_TAGS} AS tags, act.date
+FROM act JOIN posts p ON act._PostId = p._Id AND p._PostTypeId = 1
+"""
+
+POPULAR_POSTS_SQL = f"""
+WITH feed AS ({TRENDING_FEED_SQL})
+SELECT CAST(row_number() OVER (ORDER BY $column DESC, _PostId) AS INTEGER) AS rank,
+       _PostId, _Title, _Body, num_comments_7d, num_comments_14d, num_comments_28d,
+       num_favorites_7d, num_favorites_14d, num_favorites_28d, total_comments, total_votes, tags
+FROM feed
+WHERE list_contains(tags, '$tag') AND $column IS NOT NULL
+ORDER BY $column DESC, _PostId
+LIMIT $k
+"""
+
+_METRIC_ROWS = """
+  SELECT _PostId, tags, m.metric, m.metric_value FROM feed,
+  (VALUES ('7d_favorites'), ('14d_favorites'), ('28d_favorites'), ('7d_comments'),
+          ('14d_comments'), ('28d_comments'), ('total_votes'), ('total_comments')) mm(metric),
+  LATERAL (SELECT mm.metric AS metric, CASE mm.metric
+      WHEN '7d_favorites' THEN num_favorites_7d WHEN '14d_favorites' THEN num_favorites_14d
+      WHEN '28d_favorites' THEN num_favorites_28d WHEN '7d_comments' THEN num_comments_7d
+      WHEN '14d_comments' THEN num_comments_14d WHEN '28d_comments' THEN num_comments_28d
+      WHEN 'total_votes' THEN total_votes ELSE total_comments END AS metric_value) m
+"""
+
+POPULAR_POSTS_ALL_METRICS_SQL = f"""
+WITH feed AS ({TRENDING_FEED_SQL}), long AS ({_METRIC_ROWS}),
+ranked AS (
+  SELECT metric, CAST(row_number() OVER (PARTITION BY metric ORDER BY metric_value DESC, _PostId) AS INTEGER) AS rank,
+         _PostId, metric_value
+  FROM long WHERE list_contains(tags, '$tag') AND metric_value IS NOT NULL)
+SELECT * FROM ranked WHERE rank <= $k
+"""
+
+TAG_LEADERBOARD_SQL = f"""
+WITH feed AS ({TRENDING_FEED_SQL}),
+t AS (SELECT DISTINCT _PostId, $column AS metric_value, unnest(tags) AS tag FROM feed WHERE $column IS NOT NULL),
+ranked AS (
+  SELECT tag, CAST(row_number() OVER (PARTITION BY tag ORDER BY metric_value DESC, _PostId) AS INTEGER) AS rank,
+         _PostId, metric_value
+  FROM t WHERE tag <> '')
+SELECT * FROM ranked WHERE rank <= $k
+"""
+
+INVALID_REQUESTS_SQL = """
+SELECT request_id, metric, CASE WHEN metric IS NULL THEN 'missing' ELSE 'unknown' END AS reason
+FROM feed_requests
+WHERE metric IS NULL OR metric NOT IN ('7d_favorites', '14d_favorites', '28d_favorites', '7d_comments',
+                                       '14d_comments', '28d_comments', 'total_votes', 'total_comments')
+"""
