@@ -148,3 +148,243 @@ FROM feed_requests
 WHERE metric IS NULL OR metric NOT IN ('7d_favorites', '14d_favorites', '28d_favorites', '7d_comments',
                                        '14d_comments', '28d_comments', 'total_votes', 'total_comments')
 """
+
+# Distinct non-empty tags of each question, one row per question and tag.
+_QUESTION_TAGS = f"""
+  SELECT DISTINCT p._Id, t.tag FROM posts p,
+  unnest(string_split(substr(p._Tags, 2, greatest(length(p._Tags) - 2, 0)), '><')) t(tag)
+  WHERE p._PostTypeId = 1 AND p._Tags IS NOT NULL AND t.tag <> ''
+"""
+
+QUESTION_TAGS_SQL = f"""
+SELECT p._Id, {_TAGS} AS tags, CAST(len({_TAGS}) AS INTEGER) AS n_tags FROM posts p
+"""
+
+TAG_DAILY_FAVORITES_SQL = f"""
+WITH qt AS ({_QUESTION_TAGS})
+SELECT qt.tag, {_DAY} AS date, count(*) AS favorites
+FROM votes v JOIN qt ON v._PostId = qt._Id
+WHERE v._VoteTypeId = 5 AND v._CreationDate IS NOT NULL
+GROUP BY qt.tag, {_DAY}
+"""
+
+TAG_TREND_RISING_SQL = f"""
+WITH d AS ({TAG_DAILY_FAVORITES_SQL}),
+w AS (
+  SELECT tag,
+         CAST(coalesce(sum(favorites) FILTER (WHERE date > DATE '$as_of' - 7 AND date <= DATE '$as_of'), 0) AS BIGINT) AS this_week,
+         CAST(coalesce(sum(favorites) FILTER (WHERE date > DATE '$as_of' - 14 AND date <= DATE '$as_of' - 7), 0) AS BIGINT) AS last_week
+  FROM d GROUP BY tag)
+SELECT CAST(row_number() OVER (ORDER BY this_week - last_week DESC, tag COLLATE C) AS INTEGER) AS rank,
+       tag, this_week, last_week, this_week - last_week AS growth
+FROM w WHERE this_week - last_week > 0
+ORDER BY growth DESC, tag COLLATE C LIMIT $k
+"""
+
+TAG_COOCCURRENCE_SQL = f"""
+WITH qt AS ({_QUESTION_TAGS})
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS questions
+FROM qt a JOIN qt b ON a._Id = b._Id AND a.tag COLLATE C < b.tag COLLATE C
+GROUP BY a.tag, b.tag
+"""
+
+RELATED_TAGS_SQL = f"""
+WITH c AS ({TAG_COOCCURRENCE_SQL}),
+both_ways AS (SELECT tag_a AS tag, tag_b AS related_tag, questions FROM c
+              UNION ALL SELECT tag_b, tag_a, questions FROM c),
+r AS (SELECT tag, CAST(row_number() OVER (PARTITION BY tag ORDER BY questions DESC, related_tag COLLATE C) AS INTEGER) AS rank,
+             related_tag, questions FROM both_ways)
+SELECT * FROM r WHERE rank <= $k
+"""
+
+TAG_SUMMARY_SQL = f"""
+WITH qt AS ({_QUESTION_TAGS}), feed AS ({TRENDING_FEED_SQL})
+SELECT qt.tag, count(*) AS questions, count(feed._PostId) AS active_questions,
+       CAST(coalesce(sum(feed.num_favorites_28d), 0) AS BIGINT) AS favorites_28d,
+       CAST(coalesce(sum(feed.num_comments_28d), 0) AS BIGINT) AS comments_28d
+FROM qt LEFT JOIN feed ON qt._Id = feed._PostId
+GROUP BY qt.tag
+"""
+
+VOTE_TYPE_DAILY_SQL = f"""
+SELECT {_DAY} AS date, v._VoteTypeId AS vote_type_id, t.name, count(*) AS votes
+FROM votes v LEFT JOIN vote_types t ON v._VoteTypeId = t.vote_type_id
+WHERE v._CreationDate IS NOT NULL
+GROUP BY {_DAY}, v._VoteTypeId, t.name
+"""
+
+BOUNTY_TOTALS_SQL = f"""
+SELECT _PostId, count(*) AS bounties, CAST(sum(_BountyAmount) AS BIGINT) AS amount
+FROM votes
+WHERE _VoteTypeId = 8 AND _PostId IS NOT NULL
+  AND {_DAY} > DATE '$as_of' - 28 AND {_DAY} <= DATE '$as_of'
+GROUP BY _PostId
+"""
+
+POST_PEAK_DAY_SQL = f"""
+WITH d AS (SELECT _PostId, {_DAY} AS day, count(*) AS n FROM votes
+           WHERE _VoteTypeId = 5 AND _PostId IS NOT NULL AND _CreationDate IS NOT NULL
+           GROUP BY _PostId, {_DAY}),
+r AS (SELECT *, row_number() OVER (PARTITION BY _PostId ORDER BY n DESC, day) AS rn,
+             sum(n) OVER (PARTITION BY _PostId) AS total FROM d)
+SELECT _PostId, day AS peak_date, n AS favorites, CAST(total AS BIGINT) AS total FROM r WHERE rn = 1
+"""
+
+DAILY_ACTIVE_QUESTIONS_SQL = f"""
+WITH feed AS ({FEED_BACKFILL_SQL}),
+days AS (SELECT CAST(d AS DATE) AS date FROM range(TIMESTAMP '$start', TIMESTAMP '$end' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d))
+SELECT days.date, count(feed._PostId) AS active_questions, count(feed.num_favorites_28d) AS with_favorites,
+       CAST(coalesce(sum(feed.num_favorites_28d), 0) AS BIGINT) AS favorites_28d
+FROM days LEFT JOIN feed ON days.date = feed.date
+GROUP BY days.date
+"""
+
+FEED_METRIC_PERCENTILES_SQL = f"""
+WITH feed AS ({TRENDING_FEED_SQL}), long AS ({_METRIC_ROWS}),
+names AS (SELECT * FROM (VALUES ('7d_favorites'), ('14d_favorites'), ('28d_favorites'), ('7d_comments'),
+          ('14d_comments'), ('28d_comments'), ('total_votes'), ('total_comments')) v(metric))
+SELECT names.metric, count(l.metric_value) AS n, min(l.metric_value) AS min,
+       quantile_disc(l.metric_value, 0.5) AS p50, quantile_disc(l.metric_value, 0.9) AS p90,
+       max(l.metric_value) AS max
+FROM names LEFT JOIN (SELECT * FROM long WHERE metric_value IS NOT NULL) l ON names.metric = l.metric
+GROUP BY names.metric
+"""
+
+HOT_POST_SHARE_SQL = f"""
+WITH d AS (SELECT {_DAY} AS date, _PostId, count(*) AS n FROM votes
+           WHERE _CreationDate IS NOT NULL AND _PostId IS NOT NULL GROUP BY {_DAY}, _PostId),
+r AS (SELECT *, row_number() OVER (PARTITION BY date ORDER BY n DESC, _PostId) AS rn,
+             sum(n) OVER (PARTITION BY date) AS all_votes FROM d)
+SELECT date, _PostId AS top_post, n AS top_votes, CAST(all_votes AS BIGINT) AS all_votes,
+       n / all_votes AS share
+FROM r WHERE rn = 1
+"""
+
+COMMENT_AUTHOR_ACTIVITY_SQL = f"""
+WITH c AS (SELECT DISTINCT _Id, _UserId, CASE WHEN _UserId IS NULL THEN _UserDisplayName END AS _UserDisplayName,
+                  _PostId, _Score FROM comments
+           WHERE {_DAY} > DATE '$as_of' - 28 AND {_DAY} <= DATE '$as_of')
+SELECT _UserId, _UserDisplayName, count(*) AS comments, count(DISTINCT _PostId) AS distinct_posts,
+       CAST(sum(_Score) AS BIGINT) AS score
+FROM c GROUP BY _UserId, _UserDisplayName
+"""
+
+USER_FAVORITE_COUNTS_SQL = f"""
+WITH v AS (SELECT DISTINCT _Id, _UserId, _PostId, _CreationDate FROM votes
+           WHERE _VoteTypeId = 5 AND _UserId IS NOT NULL)
+SELECT _UserId, count(*) AS favorites, count(DISTINCT _PostId) AS distinct_posts,
+       min(CAST(_CreationDate AS DATE)) AS first_day, max(CAST(_CreationDate AS DATE)) AS last_day
+FROM v GROUP BY _UserId
+"""
+
+ACCEPTED_ANSWER_LATENCY_SQL = """
+SELECT q._Id, a._Id AS answer_id,
+       CAST(trunc((epoch_us(a._CreationDate) - epoch_us(q._CreationDate)) / 60000000.0) AS BIGINT) AS minutes
+FROM posts q JOIN posts a ON q._AcceptedAnswerId = a._Id
+WHERE q._PostTypeId = 1
+"""
+
+QUESTION_THREAD_ACTIVITY_SQL = f"""
+WITH ev AS (
+  SELECT _PostId, 1 AS c, 0 AS u FROM comments
+  WHERE _PostId IS NOT NULL AND {_DAY} > DATE '$as_of' - 28 AND {_DAY} <= DATE '$as_of'
+  UNION ALL
+  SELECT _PostId, 0, 1 FROM votes
+  WHERE _VoteTypeId = 2 AND _PostId IS NOT NULL AND {_DAY} > DATE '$as_of' - 28 AND {_DAY} <= DATE '$as_of'),
+m AS (SELECT _Id AS _PostId, _Id AS thread, false AS is_answer FROM posts WHERE _PostTypeId = 1
+      UNION ALL SELECT _Id, _ParentId, true FROM posts WHERE _ParentId IS NOT NULL)
+SELECT m.thread AS _PostId, CAST(sum(c) AS BIGINT) AS thread_comments, CAST(sum(u) AS BIGINT) AS thread_upvotes,
+       CAST(coalesce(sum(c) FILTER (WHERE is_answer), 0) AS BIGINT) AS answer_comments,
+       CAST(coalesce(sum(u) FILTER (WHERE is_answer), 0) AS BIGINT) AS answer_upvotes,
+       DATE '$as_of' AS date
+FROM ev JOIN m ON ev._PostId = m._PostId
+WHERE m.thread IN (SELECT _Id FROM posts WHERE _PostTypeId = 1)
+GROUP BY m.thread
+"""
+
+RISING_QUESTIONS_SQL = f"""
+WITH w AS (
+  SELECT _PostId,
+         count(*) FILTER (WHERE {_DAY} > DATE '$as_of' - 7) AS this_week,
+         count(*) FILTER (WHERE {_DAY} <= DATE '$as_of' - 7) AS last_week
+  FROM votes
+  WHERE _VoteTypeId = 5 AND {_DAY} > DATE '$as_of' - 14 AND {_DAY} <= DATE '$as_of'
+    AND _PostId IN (SELECT _Id FROM posts WHERE _PostTypeId = 1)
+  GROUP BY _PostId)
+SELECT CAST(row_number() OVER (ORDER BY this_week - last_week DESC, _PostId) AS INTEGER) AS rank,
+       _PostId, this_week, last_week, this_week - last_week AS growth
+FROM w WHERE this_week - last_week > 0
+ORDER BY growth DESC, _PostId LIMIT $k
+"""
+
+UNANSWERED_TRENDING_SQL = f"""
+WITH feed AS ({TRENDING_FEED_SQL})
+SELECT CAST(row_number() OVER (ORDER BY f.num_favorites_28d DESC, f.num_comments_28d DESC NULLS LAST, f._PostId) AS INTEGER) AS rank,
+       f._PostId, f._Title, f.num_favorites_28d, f.num_comments_28d, f.tags
+FROM feed f JOIN posts p ON f._PostId = p._Id
+WHERE p._AcceptedAnswerId IS NULL AND coalesce(p._AnswerCount, 0) = 0 AND f.num_favorites_28d IS NOT NULL
+ORDER BY f.num_favorites_28d DESC, f.num_comments_28d DESC NULLS LAST, f._PostId LIMIT $k
+"""
+
+FAVORITE_COUNT_RECONCILE_SQL = """
+WITH e AS (SELECT _PostId, count(DISTINCT _Id) AS events FROM votes WHERE _VoteTypeId = 5 GROUP BY _PostId),
+j AS (SELECT p._Id, coalesce(p._FavoriteCount, 0) AS snapshot, coalesce(e.events, 0) AS events
+      FROM posts p LEFT JOIN e ON p._Id = e._PostId WHERE p._PostTypeId = 1)
+SELECT _Id, snapshot, events, snapshot - events AS difference FROM j WHERE snapshot <> events
+"""
+
+COMMENT_COUNT_RECONCILE_SQL = """
+WITH e AS (SELECT _PostId, count(DISTINCT _Id) AS events FROM comments GROUP BY _PostId),
+j AS (SELECT p._Id, p._CommentCount AS snapshot, coalesce(e.events, 0) AS events
+      FROM posts p LEFT JOIN e ON p._Id = e._PostId)
+SELECT _Id, snapshot, events, snapshot - events AS difference FROM j
+WHERE snapshot IS NULL OR snapshot <> events
+"""
+
+ANSWER_COUNT_RECONCILE_SQL = """
+WITH a AS (SELECT _ParentId, count(*) AS present FROM posts WHERE _PostTypeId = 2 GROUP BY _ParentId),
+j AS (SELECT p._Id, coalesce(p._AnswerCount, 0) AS snapshot, coalesce(a.present, 0) AS present
+      FROM posts p LEFT JOIN a ON p._Id = a._ParentId WHERE p._PostTypeId = 1)
+SELECT * FROM j WHERE snapshot <> present
+"""
+
+ORPHAN_EVENTS_SQL = f"""
+SELECT 'votes' AS table_name, _PostId, count(*) AS events, min({_DAY}) AS first_day, max({_DAY}) AS last_day
+FROM votes WHERE _PostId IS NULL OR _PostId NOT IN (SELECT _Id FROM posts) GROUP BY _PostId
+UNION ALL
+SELECT 'comments', _PostId, count(*), min({_DAY}), max({_DAY})
+FROM comments WHERE _PostId IS NULL OR _PostId NOT IN (SELECT _Id FROM posts) GROUP BY _PostId
+"""
+
+DUPLICATE_EVENT_ROWS_SQL = """
+SELECT 'votes' AS table_name, _Id, count(*) AS copies,
+       count(DISTINCT (_PostId, _VoteTypeId, _UserId, _BountyAmount, _CreationDate)) = 1 AS identical
+FROM votes GROUP BY _Id HAVING count(*) > 1
+UNION ALL
+SELECT 'comments', _Id, count(*),
+       count(DISTINCT (_PostId, _Score, _Text, _CreationDate, _UserId, _UserDisplayName)) = 1
+FROM comments GROUP BY _Id HAVING count(*) > 1
+"""
+
+DEDUP_VOTES_SQL = """
+SELECT _Id, _PostId, _VoteTypeId, _UserId, _BountyAmount, _CreationDate FROM (
+  SELECT *, row_number() OVER (PARTITION BY _Id ORDER BY _CreationDate DESC NULLS LAST, _PostId DESC NULLS LAST,
+         _VoteTypeId DESC NULLS LAST, _UserId DESC NULLS LAST, _BountyAmount DESC NULLS LAST) AS rn
+  FROM votes) WHERE rn = 1
+"""
+
+LATE_VOTES_SQL = f"""
+WITH d AS ({DEDUP_VOTES_SQL}),
+x AS (SELECT _Id, _PostId, {_DAY} AS date FROM d WHERE _CreationDate IS NOT NULL),
+s AS (SELECT *, max(date) OVER (ORDER BY _Id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM x)
+SELECT _Id, _PostId, date, prior_max, CAST(prior_max - date AS INTEGER) AS lateness_days
+FROM s WHERE prior_max IS NOT NULL AND date < prior_max - $slack
+"""
+
+SCORE_FROM_VOTES_SQL = """
+WITH c AS (SELECT _PostId, count(DISTINCT _Id) FILTER (WHERE _VoteTypeId = 2) AS up,
+                  count(DISTINCT _Id) FILTER (WHERE _VoteTypeId = 3) AS down
+           FROM votes WHERE _VoteTypeId IN (2, 3) AND _PostId IS NOT NULL GROUP BY _PostId)
+SELECT p._Id, c.up, c.down, c.up - c.down AS net, p._Score AS snapshot, p._Score - (c.up - c.down) AS gap
+FROM c JOIN posts p ON c._PostId = p._Id
+"""

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.operators import activity, feed as feed_ops, ranking
+from trendlake.operators import activity, feed as feed_ops, monitoring, quality, ranking, tag_stats
 from trendlake.tables import load
 
 AS_OF = dt.date(2024, 5, 1)
@@ -82,3 +82,131 @@ def request_tokens(spark: SparkSession, base: str) -> DataFrame:
 
 def invalid_requests(spark: SparkSession, base: str) -> DataFrame:
     return ranking.rejected_requests(load(spark, base, "feed_requests"))
+
+
+# Tag analytics ---------------------------------------------------------------
+
+def question_tags(spark: SparkSession, base: str) -> DataFrame:
+    return tag_stats.question_tags(load(spark, base, "posts"))
+
+
+def tag_daily_favorites(spark: SparkSession, base: str) -> DataFrame:
+    return tag_stats.tag_daily_favorites(load(spark, base, "votes"), load(spark, base, "posts"))
+
+
+def tag_trend_rising(spark: SparkSession, base: str, as_of: dt.date = AS_OF, k: int = 20) -> DataFrame:
+    return tag_stats.tag_trend_rising(load(spark, base, "votes"), load(spark, base, "posts"), as_of, k)
+
+
+def tag_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
+    return tag_stats.tag_cooccurrence(load(spark, base, "posts"))
+
+
+def related_tags(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    return tag_stats.related_tags(tag_stats.tag_cooccurrence(load(spark, base, "posts")), k)
+
+
+def tag_summary(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return tag_stats.tag_summary(load(spark, base, "posts"), _feed(spark, base, as_of))
+
+
+def request_tag_demand(spark: SparkSession, base: str) -> DataFrame:
+    return tag_stats.request_tag_demand(load(spark, base, "feed_requests"), load(spark, base, "posts"))
+
+
+# Monitoring ------------------------------------------------------------------
+
+def vote_type_daily(spark: SparkSession, base: str) -> DataFrame:
+    return monitoring.vote_type_daily(load(spark, base, "votes"), load(spark, base, "vote_types"))
+
+
+def bounty_totals(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return monitoring.bounty_totals(load(spark, base, "votes"), as_of)
+
+
+def post_peak_day(spark: SparkSession, base: str) -> DataFrame:
+    return monitoring.post_peak_day(load(spark, base, "votes"))
+
+
+def daily_active_questions(spark: SparkSession, base: str, start: dt.date = SPAN_START,
+                           end: dt.date = SPAN_END) -> DataFrame:
+    votes, comments, posts = _events(spark, base)
+    return monitoring.daily_active_questions(votes, comments, posts, start, end)
+
+
+def feed_metric_percentiles(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return monitoring.feed_metric_percentiles(_feed(spark, base, as_of))
+
+
+def hot_post_share(spark: SparkSession, base: str) -> DataFrame:
+    return monitoring.hot_post_share(load(spark, base, "votes"))
+
+
+def comment_author_activity(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return monitoring.comment_author_activity(load(spark, base, "comments"), as_of)
+
+
+def user_favorite_counts(spark: SparkSession, base: str) -> DataFrame:
+    return monitoring.user_favorite_counts(load(spark, base, "votes"))
+
+
+def accepted_answer_latency(spark: SparkSession, base: str) -> DataFrame:
+    return monitoring.accepted_answer_latency(load(spark, base, "posts"))
+
+
+def question_thread_activity(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
+    votes, comments, posts = _events(spark, base)
+    return monitoring.question_thread_activity(votes, comments, posts, as_of)
+
+
+def request_metric_mix(spark: SparkSession, base: str) -> DataFrame:
+    return monitoring.request_metric_mix(load(spark, base, "feed_requests"))
+
+
+def rising_questions(spark: SparkSession, base: str, as_of: dt.date = AS_OF, k: int = 20) -> DataFrame:
+    return monitoring.rising_questions(load(spark, base, "votes"), load(spark, base, "posts"), as_of, k)
+
+
+def unanswered_trending(spark: SparkSession, base: str, as_of: dt.date = AS_OF, k: int = 10) -> DataFrame:
+    votes, comments, posts = _events(spark, base)
+    return monitoring.unanswered_trending(votes, comments, posts, as_of, k)
+
+
+def feed_rank_changes(spark: SparkSession, base: str, before: dt.date = PREVIOUS_WEEK,
+                      after: dt.date = AS_OF, metric: str = METRIC) -> DataFrame:
+    return monitoring.feed_rank_changes(_feed(spark, base, before), _feed(spark, base, after), metric)
+
+
+# Data quality ----------------------------------------------------------------
+
+def favorite_count_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    return quality.favorite_count_reconcile(load(spark, base, "votes"), load(spark, base, "posts"))
+
+
+def comment_count_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    return quality.comment_count_reconcile(load(spark, base, "comments"), load(spark, base, "posts"))
+
+
+def answer_count_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    return quality.answer_count_reconcile(load(spark, base, "posts"))
+
+
+def orphan_events(spark: SparkSession, base: str) -> DataFrame:
+    votes, comments, posts = _events(spark, base)
+    return quality.orphan_events(votes, comments, posts)
+
+
+def duplicate_event_rows(spark: SparkSession, base: str) -> DataFrame:
+    return quality.duplicate_event_rows(load(spark, base, "votes"), load(spark, base, "comments"))
+
+
+def dedup_votes(spark: SparkSession, base: str) -> DataFrame:
+    return quality.dedup_votes(load(spark, base, "votes"))
+
+
+def late_votes(spark: SparkSession, base: str, slack_days: int = 1) -> DataFrame:
+    return quality.late_votes(load(spark, base, "votes"), slack_days)
+
+
+def score_from_votes(spark: SparkSession, base: str) -> DataFrame:
+    return quality.score_from_votes(load(spark, base, "votes"), load(spark, base, "posts"))
