@@ -12,14 +12,26 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trendlake.functions.dates import days_in
 from trendlake.operators import activity, feed as feed_ops, monitoring, quality, ranking, tag_stats
+from trendlake.plans import jobs
+from trendlake.session import run_dir
+from trendlake.sources import jdbc, lake as lake_io, xml_dump
 from trendlake.tables import load
 
 AS_OF = dt.date(2024, 5, 1)
 PREVIOUS_WEEK = dt.date(2024, 4, 24)
 SPAN_START = dt.date(2024, 1, 1)
 SPAN_END = dt.date(2024, 6, 30)
+HISTORY_START = dt.date(2024, 4, 1)
+HISTORY_END = dt.date(2024, 4, 30)
+OVERWRITE_FIRST = dt.date(2024, 3, 1)
+OVERWRITE_LAST = dt.date(2024, 3, 7)
+RANGE_START = dt.date(2024, 4, 3)
+RANGE_END = dt.date(2024, 4, 30)
+UPSERT_CUTOFF = dt.datetime(2024, 1, 1)
 TAG_TEXT = "ne"
 METRIC = "7d_favorites"
 
@@ -210,3 +222,117 @@ def late_votes(spark: SparkSession, base: str, slack_days: int = 1) -> DataFrame
 
 def score_from_votes(spark: SparkSession, base: str) -> DataFrame:
     return quality.score_from_votes(load(spark, base, "votes"), load(spark, base, "posts"))
+
+
+# XML dump --------------------------------------------------------------------
+
+def xml_posts_scan(spark: SparkSession, base: str) -> DataFrame:
+    return xml_dump.scan_kind(load(spark, base, "dump_lines"), "posts")
+
+
+def xml_votes_scan(spark: SparkSession, base: str) -> DataFrame:
+    return xml_dump.scan_kind(load(spark, base, "dump_lines"), "votes")
+
+
+def xml_comments_scan(spark: SparkSession, base: str) -> DataFrame:
+    return xml_dump.scan_kind(load(spark, base, "dump_lines"), "comments")
+
+
+def xml_corrupt_rows(spark: SparkSession, base: str) -> DataFrame:
+    return xml_dump.rejected_lines(xml_dump.parse_lines(load(spark, base, "dump_lines")))
+
+
+def ingest_dump(spark: SparkSession, base: str) -> DataFrame:
+    root = run_dir(spark, "ingest")
+    return jobs.ingest_dump(spark, load(spark, base, "dump_lines"), f"{root}/lake", f"{root}/staging")
+
+
+def ingest_dump_rerun(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest part of the dump (a run stopped early), then all of it twice."""
+    root = run_dir(spark, "ingest-rerun")
+    lines = load(spark, base, "dump_lines")
+    first_part = lines.where(F.col("file_name").endswith("/Votes.xml"))
+    jobs.ingest_dump_resumable(spark, first_part, f"{root}/lake", f"{root}/staging-1")
+    jobs.ingest_dump_resumable(spark, lines, f"{root}/lake", f"{root}/staging-2")
+    jobs.ingest_dump_resumable(spark, lines, f"{root}/lake", f"{root}/staging-3", force=True)
+    return jobs.stored_file_counts(spark, f"{root}/lake")
+
+
+# Lake ------------------------------------------------------------------------
+
+def event_day_partitions(spark: SparkSession, base: str) -> DataFrame:
+    root = run_dir(spark, "event-days")
+    parts = []
+    for name in ("votes", "comments"):
+        jobs.store_events_by_day(load(spark, base, name), f"{root}/{name}")
+        stored = lake_io.read_events(spark, f"{root}/{name}")
+        parts.append(lake_io.day_counts(stored).select(F.lit(name).alias("table_name"), "date", "rows"))
+    return parts[0].unionByName(parts[1])
+
+
+def event_day_overwrite(spark: SparkSession, base: str, first: dt.date = OVERWRITE_FIRST,
+                        last: dt.date = OVERWRITE_LAST) -> DataFrame:
+    path = f"{run_dir(spark, 'day-overwrite')}/votes"
+    jobs.store_events_by_day(load(spark, base, "votes"), path)
+    jobs.rewrite_days_deduplicated(spark, path, days_in(first, last))
+    return lake_io.day_counts(lake_io.read_events(spark, path))
+
+
+def events_in_range(spark: SparkSession, base: str, start: dt.date = RANGE_START,
+                    end: dt.date = RANGE_END) -> DataFrame:
+    path = f"{run_dir(spark, 'events-range')}/votes"
+    jobs.store_events_by_day(load(spark, base, "votes"), path)
+    stored = lake_io.read_events(spark, path, start, end)
+    return stored.select("_Id", "_PostId", "_VoteTypeId", "_UserId", "_BountyAmount", "_CreationDate", "date")
+
+
+def posts_snapshot_upsert(spark: SparkSession, base: str, cutoff: dt.datetime = UPSERT_CUTOFF) -> DataFrame:
+    """Store the posts created before the cutoff, then merge a newer dump twice.
+
+    The newer dump is the posts active since the cutoff with their score
+    raised by one, so every merged row shows which side it came from.
+    """
+    root = run_dir(spark, "snapshot-upsert")
+    posts = load(spark, base, "posts")
+    c = F.lit(cutoff).cast("timestamp_ntz")
+    lake_io.write_snapshot(posts.where(F.col("_CreationDate") < c), f"{root}/posts")
+    update = posts.where(F.col("_LastActivityDate") >= c).withColumn("_Score", F.col("_Score") + 1)
+    jobs.posts_snapshot_upsert(spark, f"{root}/posts", update, f"{root}/staging-1")
+    return jobs.posts_snapshot_upsert(spark, f"{root}/posts", update, f"{root}/staging-2")
+
+
+# Publishing and histories ----------------------------------------------------
+
+def _served(spark: SparkSession) -> tuple[str, str]:
+    return jdbc.embedded_url(run_dir(spark, "served").rsplit("/", 1)[-1].replace("-", "_")), "served_feed"
+
+
+def refresh_feed(spark: SparkSession, base: str, as_of: str = AS_OF.isoformat()) -> DataFrame:
+    url, table = _served(spark)
+    return jobs.refresh_feed(spark, f"{base}/votes.parquet", f"{base}/comments.parquet",
+                             f"{base}/posts.parquet", as_of, url, table)
+
+
+def feed_publish_roundtrip(spark: SparkSession, base: str, first: dt.date = PREVIOUS_WEEK,
+                           second: dt.date = AS_OF) -> DataFrame:
+    url, table = _served(spark)
+    jdbc.publish_feed(_feed(spark, base, first), url, table)
+    jdbc.publish_feed(_feed(spark, base, second), url, table)
+    return jdbc.read_published(spark, url, table)
+
+
+def feed_history_folder(spark: SparkSession, base: str, start: dt.date = HISTORY_START,
+                        end: dt.date = HISTORY_END) -> DataFrame:
+    votes, comments, posts = _events(spark, base)
+    path = f"{run_dir(spark, 'feed-history')}/feeds"
+    return jobs.feed_history_folder(spark, votes, comments, posts, start, end, path)
+
+
+def daily_catchup(spark: SparkSession, base: str, start: dt.date = HISTORY_START,
+                  end: dt.date = HISTORY_END) -> DataFrame:
+    """Catch up a range after an early stop: half the dates, then all of them."""
+    votes, comments, posts = _events(spark, base)
+    path = f"{run_dir(spark, 'catchup')}/feeds"
+    middle = start + (end - start) / 2
+    jobs.daily_catchup(spark, votes, comments, posts, start, middle, path)
+    return jobs.daily_catchup(spark, votes, comments, posts, start, end, path)
