@@ -18,7 +18,7 @@ from trendlake.functions.dates import days_in
 from trendlake.operators import activity, feed as feed_ops, monitoring, quality, ranking, tag_stats
 from trendlake.plans import jobs
 from trendlake.session import run_dir
-from trendlake.sources import jdbc, lake as lake_io, xml_dump
+from trendlake.sources import archive, jdbc, lake as lake_io, xml_dump
 from trendlake.tables import load
 
 AS_OF = dt.date(2024, 5, 1)
@@ -336,3 +336,18 @@ def daily_catchup(spark: SparkSession, base: str, start: dt.date = HISTORY_START
     middle = start + (end - start) / 2
     jobs.daily_catchup(spark, votes, comments, posts, start, middle, path)
     return jobs.daily_catchup(spark, votes, comments, posts, start, end, path)
+
+
+# Archives --------------------------------------------------------------------
+
+def archive_manifest(spark: SparkSession, base: str) -> DataFrame:
+    return archive.archive_manifest(load(spark, base, "archive_pages")).select(
+        "page_id", "pos", "href", "archive_url", "dir_name")
+
+
+def archive_new_links(spark: SparkSession, base: str) -> DataFrame:
+    return archive.archive_new_links(load(spark, base, "archive_pages"))
+
+
+def archive_site_inventory(spark: SparkSession, base: str) -> DataFrame:
+    return archive.archive_site_inventory(load(spark, base, "archive_pages"))
