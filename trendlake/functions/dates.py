@@ -87,3 +87,21 @@ def days_in(start: dt.date, end: dt.date) -> list[dt.date]:
     """Every day of the inclusive range (empty when ``end < start``)."""
     n = (end - start).days + 1
     return [start + dt.timedelta(days=i) for i in range(max(n, 0))]
+
+
+def event_instant(ts: str | Column = "_CreationDate") -> Column:
+    """A wall-clock timestamp as the instant with the same UTC reading.
+
+    Streaming watermarks need an instant (``TIMESTAMP``); converting through
+    microseconds since the epoch keeps the result independent of the
+    session time zone, so day windows on it are the written calendar days.
+    """
+    col = F.col(ts) if isinstance(ts, str) else ts
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, col))
+
+
+def instant_day(instant: str | Column) -> Column:
+    """Calendar day (UTC reading) of an instant made by ``event_instant``."""
+    col = F.col(instant) if isinstance(instant, str) else instant
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / 86_400_000_000).cast("int"))
