@@ -388,3 +388,28 @@ WITH c AS (SELECT _PostId, count(DISTINCT _Id) FILTER (WHERE _VoteTypeId = 2) AS
 SELECT p._Id, c.up, c.down, c.up - c.down AS net, p._Score AS snapshot, p._Score - (c.up - c.down) AS gap
 FROM c JOIN posts p ON c._PostId = p._Id
 """
+
+STREAMING_FAVORITE_COUNTS_SQL = f"""
+SELECT _PostId, {_DAY} AS date, count(*) AS favorites FROM votes
+WHERE _VoteTypeId = 5 AND _PostId IS NOT NULL AND _CreationDate IS NOT NULL
+GROUP BY _PostId, {_DAY}
+"""
+
+STREAMING_COMMENT_COUNTS_SQL = f"""
+WITH m AS (SELECT max({_DAY}) AS m FROM comments)
+SELECT _PostId,
+       count(*) FILTER (WHERE {_DAY} > m.m - 7) AS num_comments_7d,
+       count(*) FILTER (WHERE {_DAY} > m.m - 14) AS num_comments_14d,
+       count(*) AS num_comments_28d,
+       m.m AS date
+FROM comments, m
+WHERE _PostId IS NOT NULL AND {_DAY} > m.m - 28 AND {_DAY} <= m.m
+GROUP BY _PostId, m.m
+"""
+
+STREAMING_TAG_WINDOWS_SQL = f"""
+WITH d AS ({TAG_DAILY_FAVORITES_SQL})
+SELECT d.tag, CAST(d.date + CAST(k.i AS INTEGER) AS DATE) AS window_end, CAST(sum(d.favorites) AS BIGINT) AS favorites
+FROM d, range(0, 7) k(i)
+GROUP BY d.tag, CAST(d.date + CAST(k.i AS INTEGER) AS DATE)
+"""
