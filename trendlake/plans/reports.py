@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.functions.dates import days_in
-from trendlake.operators import activity, feed as feed_ops, monitoring, quality, ranking, tag_stats
+from trendlake.operators import activity, feed as feed_ops, graph, monitoring, quality, ranking, tag_stats
 from trendlake.plans import jobs
 from trendlake.session import run_dir
 from trendlake.sources import archive, jdbc, lake as lake_io, xml_dump
@@ -436,3 +436,21 @@ def streaming_dump_ingest(spark: SparkSession, base: str) -> DataFrame:
     _stream_in_waves(spark, {"lines": load(spark, base, "dump_lines")}, root,
                      lambda s: stream_jobs.run_dump_ingest(s["lines"], f"{root}/lake", f"{root}/chk"))
     return jobs.stored_file_counts(spark, f"{root}/lake")
+
+
+# Graphs ----------------------------------------------------------------------
+
+def tag_graph_components(spark: SparkSession, base: str) -> DataFrame:
+    return graph.tag_graph_components(load(spark, base, "posts"))
+
+
+def tag_pagerank(spark: SparkSession, base: str) -> DataFrame:
+    return graph.tag_pagerank(load(spark, base, "posts"))
+
+
+def favorite_hits(spark: SparkSession, base: str) -> DataFrame:
+    return graph.favorite_hits(load(spark, base, "votes"))
+
+
+def tag_label_propagation(spark: SparkSession, base: str) -> DataFrame:
+    return graph.tag_label_propagation(load(spark, base, "posts"))
