@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.functions.dates import days_in
-from trendlake.operators import activity, feed as feed_ops, graph, monitoring, quality, ranking, tag_stats
+from trendlake.operators import activity, feed as feed_ops, graph, monitoring, quality, ranking, sketches, tag_stats
 from trendlake.plans import jobs
 from trendlake.session import run_dir
 from trendlake.sources import archive, jdbc, lake as lake_io, xml_dump
@@ -454,3 +454,29 @@ def favorite_hits(spark: SparkSession, base: str) -> DataFrame:
 
 def tag_label_propagation(spark: SparkSession, base: str) -> DataFrame:
     return graph.tag_label_propagation(load(spark, base, "posts"))
+
+
+# Sketches and samples --------------------------------------------------------
+
+def approx_distinct_favoriters(spark: SparkSession, base: str) -> DataFrame:
+    return sketches.approx_distinct_favoriters(load(spark, base, "votes"))
+
+
+def approx_daily_active_posts(spark: SparkSession, base: str) -> DataFrame:
+    return sketches.approx_daily_active_posts(load(spark, base, "votes"), load(spark, base, "comments"))
+
+
+def approx_tag_heavy_hitters(spark: SparkSession, base: str, as_of: dt.date = AS_OF,
+                             phi: float = 0.01, eps: float = 0.001) -> DataFrame:
+    return sketches.approx_tag_heavy_hitters(load(spark, base, "votes"), load(spark, base, "posts"),
+                                             as_of, phi, eps)
+
+
+def approx_metric_quantiles(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return sketches.approx_metric_quantiles(_feed(spark, base, as_of))
+
+
+def sampled_feed_estimate(spark: SparkSession, base: str, as_of: dt.date = AS_OF,
+                          fraction: float = 0.1) -> DataFrame:
+    return sketches.sampled_feed_estimate(load(spark, base, "votes"), load(spark, base, "posts"),
+                                          as_of, fraction)
