@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.functions.dates import days_in
-from trendlake.operators import activity, feed as feed_ops, graph, monitoring, quality, ranking, sketches, tag_stats
+from trendlake.operators import (
+    activity, feed as feed_ops, graph, models, monitoring, quality, ranking, sketches, tag_stats,
+)
 from trendlake.plans import jobs
 from trendlake.session import run_dir
 from trendlake.sources import archive, jdbc, lake as lake_io, xml_dump
@@ -33,6 +35,8 @@ OVERWRITE_LAST = dt.date(2024, 3, 7)
 RANGE_START = dt.date(2024, 4, 3)
 RANGE_END = dt.date(2024, 4, 30)
 UPSERT_CUTOFF = dt.datetime(2024, 1, 1)
+TRAIN_START = dt.date(2024, 1, 29)
+TRAIN_END = dt.date(2024, 6, 23)
 TAG_TEXT = "ne"
 METRIC = "7d_favorites"
 
@@ -480,3 +484,25 @@ def sampled_feed_estimate(spark: SparkSession, base: str, as_of: dt.date = AS_OF
                           fraction: float = 0.1) -> DataFrame:
     return sketches.sampled_feed_estimate(load(spark, base, "votes"), load(spark, base, "posts"),
                                           as_of, fraction)
+
+
+# Learned queries -------------------------------------------------------------
+
+def favorite_trend_regression(spark: SparkSession, base: str, start: dt.date = TRAIN_START,
+                              end: dt.date = TRAIN_END) -> DataFrame:
+    votes, comments, posts = _events(spark, base)
+    return models.favorite_trend_regression(votes, comments, posts, start, end)
+
+
+def trend_forecast(spark: SparkSession, base: str, as_of: dt.date = AS_OF, k: int = 10) -> DataFrame:
+    votes, comments, posts = _events(spark, base)
+    return models.trend_forecast(votes, comments, posts, _feed(spark, base, as_of), as_of, k)
+
+
+def favorite_recommendations(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    return models.favorite_recommendations(load(spark, base, "votes"), load(spark, base, "posts"), k)
+
+
+def tag_suggestion(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    posts = load(spark, base, "posts")
+    return models.tag_suggestion(posts, posts, k)
