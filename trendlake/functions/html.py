@@ -27,11 +27,15 @@ _ANCHOR = r"""(?i)<a(?=[\s/>])((?:[^>"']|"[^"]*"|'[^']*')*)>"""
 _HREF = r"""(?i)(?:^|[\s/])href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`]+))"""
 
 
-@F.pandas_udf("array<string>")
-def _unescape_all(hrefs: pd.Series) -> pd.Series:
+def _unescape_each(hrefs: pd.Series) -> pd.Series:
     return hrefs.map(lambda xs: None if xs is None else [html.unescape(x) for x in xs])
 
 
+def unescape_all(values: Column) -> Column:
+    """Decode character references in every string of an array column."""
+    return F.pandas_udf(_unescape_each, "array<string>")(values)
+
+
 def anchor_hrefs(html_col: str | Column = "html") -> Column:
     """Decoded href values of a page's anchors in document order.
 
@@ -43,4 +47,4 @@ def anchor_hrefs(html_col: str | Column = "html") -> Column:
     with_href = F.filter(tags, lambda t: t.rlike(_HREF))
     raw = F.transform(with_href, lambda t: F.concat(
         F.regexp_extract(t, _HREF, 1), F.regexp_extract(t, _HREF, 2), F.regexp_extract(t, _HREF, 3)))
-    return _unescape_all(raw)
+    return unescape_all(raw)
