@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.operators.tag_stats import question_tag_rows, tag_cooccurrence
+from trendlake.session import ensure_checkpoint_dir
 
 def tag_vertices(posts: DataFrame) -> DataFrame:
     """Every distinct non-empty tag of a question."""
@@ -36,6 +37,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations:
     Labels spread along edges, each vertex keeping the least label it has
     seen, until no label changes.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.select("src", "dst").cache()
     labels = vertices.select(F.col("tag"), F.col("tag").alias("label"))
     for _ in range(max_iterations):
@@ -65,6 +67,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     Iterates r(v) = (1-d)/N + d * (sum_u r(u) w(u,v) / W(u) + D/N) until the
     total change is below ``tolerance``.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     n = vertices.count()
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
     links = (edges.join(out_weight, "src")
@@ -111,6 +114,7 @@ def hits_authorities(edges: DataFrame, tolerance: float = 1e-12, max_iterations:
     posts' authorities, and both are scaled to unit Euclidean length each
     round until the authorities stop changing.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.cache()
     hubs = edges.select("_UserId").distinct().withColumn("hub", F.lit(1.0))
     auth = None
@@ -147,6 +151,7 @@ def label_propagation(vertices: DataFrame, edges: DataFrame, iterations: int = 1
     without neighbors keeps its own.  Runs a fixed number of rounds or
     until no label changes.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.cache()
     labels = vertices.select("tag", F.col("tag").alias("label"))
     for _ in range(iterations):

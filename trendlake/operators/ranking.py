@@ -21,6 +21,7 @@ from trendlake.functions.tags import (
     METRICS, distinct_tags, has_all_tags, is_valid_metric, metric_column, metric_value, query_tokens,
 )
 from trendlake.operators.feed import FEED_COLUMNS
+from trendlake.session import ensure_checkpoint_dir
 
 RESULT_COLUMNS = FEED_COLUMNS[:12]
 
@@ -106,7 +107,8 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
         F.when(F.col("metric").isNull(), "missing").otherwise("unknown").alias("reason"))
 
 
-def popular_posts_batch(feed: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
+def popular_posts_batch(feed: DataFrame, requests: DataFrame, k: int = 10,
+                        materialize: bool = True) -> DataFrame:
     """Answer every request at once, as ``popular_posts`` answers each alone.
 
     Requests with an invalid metric yield nothing (see ``rejected_requests``).
@@ -121,7 +123,9 @@ def popular_posts_batch(feed: DataFrame, requests: DataFrame, k: int = 10) -> Da
       once per metric.
 
     Answers are joined back to request ids and then to the feed's columns;
-    only k rows per query reach those joins.
+    only k rows per query reach those joins.  The feed is read by several
+    branches, so unless ``materialize`` is off it is checkpointed once to
+    the shared checkpoint folder instead of being recomputed per branch.
     """
     tokens = query_tokens("tag_text")
     reqs = (requests.where(is_valid_metric("metric"))
@@ -130,6 +134,9 @@ def popular_posts_batch(feed: DataFrame, requests: DataFrame, k: int = 10) -> Da
     reqs = reqs.withColumn("query_key", F.concat_ws(" ", "tokens"))
     queries = reqs.select("query_key", "tokens", "metric").distinct()
 
+    if materialize:
+        ensure_checkpoint_dir(feed.sparkSession)
+        feed = feed.select(*RESULT_COLUMNS).checkpoint()
     rows = feed.select("_PostId", "tags", *METRICS.values())
     feed_tags = rows.select("_PostId", "tags", *METRICS.values(),
                             F.explode(distinct_tags("tags")).alias("tag"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.dates import days_in, parse_day
 from trendlake.operators.feed import feed_backfill, trending_feed
 from trendlake.operators.quality import dedup_votes
+from trendlake.session import ensure_checkpoint_dir
 from trendlake.sources import jdbc, lake, xml_dump
 
 KIND_FILES = {kind: name for name, kind in xml_dump.FILE_KINDS.items()}
@@ -185,6 +186,7 @@ def rewrite_days_deduplicated(spark: SparkSession, path: str, days: list[dt.date
     Spark cannot overwrite a table it is reading.
     """
     stored = lake.read_events(spark, path).where(F.col("date").isin(days))
+    ensure_checkpoint_dir(spark)
     fixed = dedup_votes(stored.drop("date")).checkpoint()
     lake.overwrite_days(fixed, path)
 

@@ -14,6 +14,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state in RocksDB keeps large per-post state off the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -28,6 +31,18 @@ def build_session(app_name: str = "trendlake", master: str | None = None,
     return builder.getOrCreate()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make the context checkpoint into the shared folder the session names.
+
+    ``DataFrame.checkpoint`` writes to the context's checkpoint directory;
+    when only ``spark.checkpoint.dir`` is set on the session, apply it.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+    return sc.getCheckpointDir()
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
