@@ -126,3 +126,23 @@ def test_request_metric_mix_and_demand(spark, sf001):
     assert {k: v[0] for k, v in demand.items()} == counts
     known = {r.tag for r in tag_stats.question_tag_rows(spark.read.parquet(f"{sf001}/posts.parquet")).collect()}
     assert all(v[1] == (k in known) for k, v in demand.items())
+
+
+def test_request_coverage_counts_answers(spark, sf001):
+    requests = spark.read.parquet(f"{sf001}/feed_requests.parquet")
+    feed = reports.trending_feed(spark, sf001)
+    answers = ranking.popular_posts_batch(feed, requests)
+    sizes = {}
+    for r in answers.collect():
+        sizes[r.request_id] = sizes.get(r.request_id, 0) + 1
+    expected = {}
+    for r in requests.collect():
+        if r.metric not in ranking.METRICS:
+            continue
+        key = (r.submitted_at.date(), r.metric)
+        n = sizes.get(r.request_id, 0)
+        total, answered, full = expected.get(key, (0, 0, 0))
+        expected[key] = (total + 1, answered + (n > 0), full + (n >= 10))
+    got = {(r.date, r.metric): (r.requests, r.answered, r.full)
+           for r in monitoring.request_coverage(answers, requests).collect()}
+    assert got == expected

@@ -55,6 +55,7 @@ CASES = {
     "dedup_votes": (reports.dedup_votes, sql.DEDUP_VOTES_SQL, {}),
     "late_votes": (reports.late_votes, sql.LATE_VOTES_SQL, {"slack": 1}),
     "score_from_votes": (reports.score_from_votes, sql.SCORE_FROM_VOTES_SQL, {}),
+    "feed_churn": (reports.feed_churn, sql.FEED_CHURN_SQL, SPAN),
 }
 
 

@@ -229,3 +229,50 @@ def feed_rank_changes(feed_before: DataFrame, feed_after: DataFrame, metric: str
               .when(F.col("rank_after").isNull(), "left").otherwise("stayed"))
     return both.select("_PostId", F.col("rank_before").cast("int"), F.col("rank_after").cast("int"),
                        status.alias("status"))
+
+
+def feed_churn(votes: DataFrame, comments: DataFrame, posts: DataFrame,
+               start: dt.date, end: dt.date) -> DataFrame:
+    """Per as-of date: feed size and the questions that entered, left or stayed.
+
+    A question enters on date a when it is in the feed of a but not of the
+    day before, and leaves when it was in the feed of the day before but
+    not of a.  Feed membership for the whole range (plus the day before it)
+    comes from one backfill job; each date is compared with the previous
+    one by a join on the shifted date.
+    """
+    first, last = parse_day(start), parse_day(end)
+    spark = votes.sparkSession
+    act = backfill_activity(votes, comments, first - dt.timedelta(days=1), last)
+    members = act.join(questions(posts).select(F.col("_Id").alias("_PostId")), "_PostId").select("_PostId", "date")
+    today = members.where(F.col("date") >= F.lit(first)).withColumn("_today", F.lit(True))
+    before = (members.where(F.col("date") < F.lit(last))
+              .select("_PostId", F.date_add("date", 1).alias("date"), F.lit(True).alias("_before")))
+    both = today.join(before, ["_PostId", "date"], "full")
+    per_day = both.groupBy("date").agg(
+        F.count("_today").alias("feed_rows"),
+        F.count(F.when(F.col("_today") & F.col("_before").isNull(), 1)).alias("entered"),
+        F.count(F.when(F.col("_before") & F.col("_today").isNull(), 1)).alias("left"),
+        F.count(F.when(F.col("_today") & F.col("_before"), 1)).alias("stayed"))
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date"))
+    if last < first:
+        days = days.where(F.lit(False))
+    return days.join(per_day, "date", "left").select(
+        "date", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("feed_rows", "entered", "left", "stayed")])
+
+
+def request_coverage(answers: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
+    """Per submission day and valid metric: requests, those answered, those with a full k rows.
+
+    ``answers`` is the result of ``popular_posts_batch`` for ``requests``;
+    requests with an invalid metric are left to ``rejected_requests``.
+    """
+    from trendlake.functions.tags import is_valid_metric
+
+    sizes = answers.groupBy("request_id").agg(F.count(F.lit(1)).alias("_rows"))
+    valid = requests.where(is_valid_metric("metric")).select("request_id", "submitted_at", "metric")
+    joined = valid.join(sizes, "request_id", "left")
+    return joined.groupBy(F.to_date("submitted_at").alias("date"), "metric").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count("_rows").alias("answered"),
+        F.count(F.when(F.col("_rows") >= k, 1)).alias("full"))

@@ -413,3 +413,18 @@ SELECT d.tag, CAST(d.date + CAST(k.i AS INTEGER) AS DATE) AS window_end, CAST(su
 FROM d, range(0, 7) k(i)
 GROUP BY d.tag, CAST(d.date + CAST(k.i AS INTEGER) AS DATE)
 """
+
+FEED_CHURN_SQL = f"""
+WITH feed AS ({FEED_BACKFILL_SQL.replace("TIMESTAMP '$start', TIMESTAMP '$end'", "TIMESTAMP '$start' - INTERVAL 1 DAY, TIMESTAMP '$end'")}),
+days AS (SELECT CAST(d AS DATE) AS date FROM range(TIMESTAMP '$start', TIMESTAMP '$end' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)),
+m AS (SELECT DISTINCT _PostId, date FROM feed)
+SELECT days.date,
+       (SELECT count(*) FROM m WHERE m.date = days.date) AS feed_rows,
+       (SELECT count(*) FROM m WHERE m.date = days.date
+          AND NOT EXISTS (SELECT 1 FROM m p WHERE p._PostId = m._PostId AND p.date = days.date - 1)) AS entered,
+       (SELECT count(*) FROM m p WHERE p.date = days.date - 1
+          AND NOT EXISTS (SELECT 1 FROM m WHERE m._PostId = p._PostId AND m.date = days.date)) AS left,
+       (SELECT count(*) FROM m WHERE m.date = days.date
+          AND EXISTS (SELECT 1 FROM m p WHERE p._PostId = m._PostId AND p.date = days.date - 1)) AS stayed
+FROM days
+"""

@@ -506,3 +506,17 @@ def favorite_recommendations(spark: SparkSession, base: str, k: int = 5) -> Data
 def tag_suggestion(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     posts = load(spark, base, "posts")
     return models.tag_suggestion(posts, posts, k)
+
+
+# Added monitoring ------------------------------------------------------------
+
+def feed_churn(spark: SparkSession, base: str, start: dt.date = SPAN_START,
+               end: dt.date = SPAN_END) -> DataFrame:
+    votes, comments, posts = _events(spark, base)
+    return monitoring.feed_churn(votes, comments, posts, start, end)
+
+
+def request_coverage(spark: SparkSession, base: str, as_of: dt.date = AS_OF, k: int = 10) -> DataFrame:
+    requests = load(spark, base, "feed_requests")
+    answers = ranking.popular_posts_batch(_feed(spark, base, as_of), requests, k)
+    return monitoring.request_coverage(answers, requests, k)
