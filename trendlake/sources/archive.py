@@ -17,6 +17,18 @@ from trendlake.functions.html import anchor_hrefs
 ARCHIVE_SUFFIX = ".7z"
 
 
+def extract_links(pages: DataFrame, html: str = "html") -> DataFrame:
+    """Every anchor href of every page: ``page_id, url, pos, href`` in document order."""
+    return pages.where(F.col(html).isNotNull()).select(
+        "page_id", "url", F.posexplode(anchor_hrefs(html)).alias("_i", "href")
+    ).select("page_id", "url", (F.col("_i") + 1).cast("int").alias("pos"), "href")
+
+
+def archive_links(links: DataFrame, suffix: str = ARCHIVE_SUFFIX) -> DataFrame:
+    """Links whose whole href ends with the archive suffix (case-sensitive)."""
+    return links.where(F.col("href").endswith(suffix))
+
+
 def archive_manifest(pages: DataFrame, suffix: str = ARCHIVE_SUFFIX) -> DataFrame:
     """One row per archive link of every page, in document order, repeats kept.
 
