@@ -83,3 +83,12 @@ def test_publish_roundtrip_keeps_only_the_second_feed(spark, sf001, duck_sf001):
     assert [f.dataType.simpleString() for f in served.schema.fields] == [
         "bigint", "string", "string", *["bigint"] * 8, "array<string>", "date"]
     assert rows_of(served) == expected
+
+
+@pytest.mark.parametrize("block", [3, 64])
+def test_late_votes_with_small_blocks(spark, sf001, duck_sf001, block):
+    from trendlake.operators.quality import late_votes
+
+    _, expected = duck_rows(duck_sf001, sql.render(sql.LATE_VOTES_SQL, slack=1))
+    got = late_votes(spark.read.parquet(f"{sf001}/votes.parquet"), 1, block)
+    assert rows_of(got) == expected

@@ -104,26 +104,44 @@ def dedup_votes(votes: DataFrame) -> DataFrame:
                        "_v._CreationDate")
 
 
-def late_votes(votes: DataFrame, slack_days: int = 1) -> DataFrame:
+def latest_day_before(dated: DataFrame, block: int = ARRIVAL_BLOCK) -> DataFrame:
+    """For each row of ``_Id, date``, the greatest date among rows with a smaller ``_Id``.
+
+    Rows are cut into blocks of ``block`` consecutive ids and blocks into
+    groups of ``block`` blocks.  Running maxima are taken
+    inside each block, inside each group of block maxima, and over the
+    group maxima, and combined; the only window without a partition runs
+    over one row per group of blocks.
+    """
+    rows = (dated.withColumn("_block", F.floor(F.col("_Id") / block))
+            .withColumn("_group", F.floor(F.col("_block") / block)))
+    earlier = Window.unboundedPreceding
+    blocks = rows.groupBy("_group", "_block").agg(F.max("date").alias("_block_max"))
+    groups = blocks.groupBy("_group").agg(F.max("_block_max").alias("_group_max"))
+    before_group = groups.select(
+        "_group", F.max("_group_max").over(Window.orderBy("_group").rowsBetween(earlier, -1)).alias("_g"))
+    before_block = (blocks.select(
+        "_group", "_block",
+        F.max("_block_max").over(Window.partitionBy("_group").orderBy("_block").rowsBetween(earlier, -1))
+        .alias("_b"))
+        .join(before_group, "_group")
+        .select("_block", F.greatest("_b", "_g").alias("_before_block")))
+    inside = Window.partitionBy("_block").orderBy("_Id").rowsBetween(earlier, -1)
+    return (rows.withColumn("_inside", F.max("date").over(inside))
+            .join(before_block, "_block")
+            .withColumn("prior_max", F.greatest("_inside", "_before_block"))
+            .drop("_block", "_group", "_inside", "_before_block"))
+
+
+def late_votes(votes: DataFrame, slack_days: int = 1, block: int = ARRIVAL_BLOCK) -> DataFrame:
     """Votes whose day is more than ``slack_days`` before the latest earlier day.
 
-    Arrival order is ``_Id`` order.  Votes are cut into blocks of consecutive
-    ids; each block's latest day is computed, a running maximum over the
-    (much smaller) block table gives the latest day before each block, and a
-    window inside each block adds the latest day among its earlier ids.  No
-    task orders more than one block of votes.
+    Arrival order is ``_Id`` order; copies of a vote count once and votes
+    without a day are ignored.  The latest earlier day comes from
+    ``latest_day_before``, so no task orders more than one block of votes.
     """
     dedup = dedup_votes(votes).select("_Id", "_PostId", event_day("_CreationDate").alias("date"))
-    dated = dedup.where(F.col("date").isNotNull()).withColumn("_block", F.floor(F.col("_Id") / ARRIVAL_BLOCK))
-    blocks = dated.groupBy("_block").agg(F.max("date").alias("_block_max"))
-    before = blocks.select(
-        "_block",
-        F.max("_block_max").over(Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_before_block"))
-    inside = Window.partitionBy("_block").orderBy("_Id").rowsBetween(Window.unboundedPreceding, -1)
-    scanned = (dated.withColumn("_inside", F.max("date").over(inside))
-               .join(before, "_block")
-               .withColumn("prior_max", F.greatest("_inside", "_before_block")))
+    scanned = latest_day_before(dedup.where(F.col("date").isNotNull()), block)
     late = scanned.where(F.col("prior_max").isNotNull()
                          & (F.col("date") < F.date_sub(F.col("prior_max"), slack_days)))
     return late.select("_Id", "_PostId", "date", "prior_max",

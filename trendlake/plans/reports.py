@@ -405,7 +405,7 @@ def streaming_trending_feed(spark: SparkSession, base: str, as_of: dt.date = AS_
     posts = load(spark, base, "posts")
     sources = {"votes": load(spark, base, "votes"), "comments": load(spark, base, "comments")}
     _stream_in_waves(spark, sources, root, lambda s: stream_jobs.run_trending_feed(
-        s["votes"], s["comments"], posts, as_of, f"{root}/changes", f"{root}/feed", f"{root}/chk"))
+        s["votes"], s["comments"], posts, as_of, f"{root}/feed", f"{root}/chk"))
     return spark.read.parquet(f"{root}/feed")
 
 

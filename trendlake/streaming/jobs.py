@@ -88,21 +88,19 @@ def feed_from_activity(counts: DataFrame, posts: DataFrame, as_of: dt.date,
 
 
 def run_trending_feed(votes: DataFrame, comments: DataFrame, posts: DataFrame, as_of: dt.date,
-                      changelog: str, feed_path: str, checkpoint: str) -> None:
+                      feed_path: str, checkpoint: str) -> None:
     """Keep the feed for ``as_of`` current as events stream in.
 
-    Each micro-batch stores the posts whose counts changed, then rebuilds
-    the feed from the latest counts and publishes it whole, replacing the
-    previous version.
+    The stream only admits events inside the 28-day horizon, so its state
+    holds one row per recently active post.  It runs in complete mode:
+    every micro-batch receives the current counts of all those posts,
+    rebuilds the feed from them and replaces the published feed as a whole,
+    which is idempotent when a batch is replayed after a restart.
     """
-    spark = votes.sparkSession
+    def publish(counts: DataFrame, batch_id: int) -> None:
+        feed_from_activity(counts, posts, as_of).write.mode("overwrite").parquet(feed_path)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, changelog, batch_id)
-        latest = latest_by_key(spark.read.parquet(changelog), ["_PostId"])
-        feed_from_activity(latest, posts, as_of).write.mode("overwrite").parquet(feed_path)
-
-    writer = activity_stream(votes, comments, as_of).writeStream.outputMode("update").foreachBatch(publish)
+    writer = activity_stream(votes, comments, as_of).writeStream.outputMode("complete").foreachBatch(publish)
     run_until_caught_up(writer, checkpoint)
 
 
