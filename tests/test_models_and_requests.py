@@ -110,6 +110,7 @@ def test_batch_answers_match_single_requests_on_real_requests(spark, sf001):
         keep.sort(key=lambda r: (-getattr(r, column), r._PostId))
         expected = [(i + 1, r._PostId) for i, r in enumerate(keep[:10])]
         assert sorted(got.get(req.request_id, [])) == expected, req
+    feed.unpersist()
 
 
 def test_request_metric_mix_and_demand(spark, sf001):

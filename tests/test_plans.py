@@ -19,6 +19,11 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture(autouse=True)
+def no_cached_tables(spark):
+    spark.catalog.clearCache()
+
+
 def test_feed_scans_are_pruned_and_filtered(spark, sf001):
     plan = plan_of(reports.trending_feed(spark, sf001))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
@@ -34,7 +39,7 @@ def test_feed_scans_are_pruned_and_filtered(spark, sf001):
 def test_feed_shuffles_events_once(spark, sf001):
     plan = plan_of(reports.trending_feed(spark, sf001))
     event_exchanges = re.findall(r"Exchange hashpartitioning\(_PostId", plan)
-    assert len(event_exchanges) == 1
+    assert len(event_exchanges) == 1, plan
     assert plan.count("HashAggregate") == 2
 
 
