@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.dates import event_day, in_days, in_trailing_days, parse_day
-from trendlake.functions.tags import METRICS, query_tokens
+from trendlake.functions.tags import METRICS, is_valid_metric, query_tokens
 from trendlake.operators.activity import favorites
-from trendlake.operators.feed import attach_questions, backfill_activity, questions
+from trendlake.operators.feed import backfill_activity, questions, trending_feed
 from trendlake.operators.ranking import popular_posts, top_k, unpivot_metrics
 
 UP, DOWN, BOUNTY_START = 2, 3, 8
@@ -207,8 +207,6 @@ def rising_questions(votes: DataFrame, posts: DataFrame, as_of: dt.date, k: int
 def unanswered_trending(votes: DataFrame, comments: DataFrame, posts: DataFrame,
                         as_of: dt.date, k: int = 10) -> DataFrame:
     """Most-favorited feed questions with no accepted answer and no answers."""
-    from trendlake.operators.feed import trending_feed
-
     open_questions = posts.where(
         F.col("_AcceptedAnswerId").isNull()
         & (F.col("_AnswerCount").isNull() | (F.col("_AnswerCount") == 0)))
@@ -267,8 +265,6 @@ def request_coverage(answers: DataFrame, requests: DataFrame, k: int = 10) -> Da
     ``answers`` is the result of ``popular_posts_batch`` for ``requests``;
     requests with an invalid metric are left to ``rejected_requests``.
     """
-    from trendlake.functions.tags import is_valid_metric
-
     sizes = answers.groupBy("request_id").agg(F.count(F.lit(1)).alias("_rows"))
     valid = requests.where(is_valid_metric("metric")).select("request_id", "submitted_at", "metric")
     joined = valid.join(sizes, "request_id", "left")

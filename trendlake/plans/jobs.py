@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from trendlake.functions.dates import days_in, parse_day
 from trendlake.operators.feed import feed_backfill, trending_feed
@@ -23,10 +24,12 @@ KIND_FILES = {kind: name for name, kind in xml_dump.FILE_KINDS.items()}
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    """True when ``path`` holds a readable Parquet table."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True
 
 
 def _stage_parsed(spark: SparkSession, lines: DataFrame, staging: str) -> DataFrame:
