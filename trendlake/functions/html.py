@@ -27,13 +27,16 @@ _ANCHOR = r"""(?i)<a(?=[\s/>])((?:[^>"']|"[^"]*"|'[^']*')*)>"""
 _HREF = r"""(?i)(?:^|[\s/])href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`]+))"""
 
 
-def _unescape_each(hrefs: pd.Series) -> pd.Series:
-    return hrefs.map(lambda xs: None if xs is None else [html.unescape(x) for x in xs])
+def unescape_all(values: Column) -> Column:
+    """Decode character references in every string of an array column.
 
+    The function is defined here rather than at module level so that it is
+    shipped to the Python workers by value and needs no package import there.
+    """
+    def unescape_each(hrefs: pd.Series) -> pd.Series:
+        return hrefs.map(lambda xs: None if xs is None else [html.unescape(x) for x in xs])
 
-def unescape_all(values: Column) -> Column:
-    """Decode character references in every string of an array column."""
-    return F.pandas_udf(_unescape_each, "array<string>")(values)
+    return F.pandas_udf(unescape_each, "array<string>")(values)
 
 
 def anchor_hrefs(html_col: str | Column = "html") -> Column:
