@@ -74,8 +74,8 @@ def test_tag_suggestion_is_no_worse_than_the_prior_on_held_out_questions(spark,
     common = (tag_stats.question_tag_rows(train).groupBy("tag").count()
               .orderBy(F.col("count").desc()).first().tag)
     hits = sum(s.tag in truth[s._Id] for s in suggestions if s._Id in truth) / len(truth)
-    baseline = sum(common in tags for tags in truth.values()) / len(truth)
-    assert hits >= 0.9 * baseline
+    prior_hits = sum(common in tags for tags in truth.values()) / len(truth)
+    assert hits >= 0.9 * prior_hits
 
 
 def test_request_tokens(spark):

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from trendlake.plans import reference_sql as sql
+from trendlake.plans import result_sql as sql
 from trendlake.plans import reports
 
 from conftest import duck_rows, rows_of
@@ -60,7 +60,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_equals_reference_sql(spark, sf001, duck_sf001, name):
+def test_query_equals_result_sql(spark, sf001, duck_sf001, name):
     query, statement, params = CASES[name]
     df = query(spark, sf001)
     cols, expected = duck_rows(duck_sf001, sql.render(statement, **params))

@@ -47,9 +47,9 @@ def ingest_dump(spark: SparkSession, lines: DataFrame, lake_path: str, staging:
     votes and comments are appended into one folder per event day; rejected
     record lines go, verbatim, to ``rejected``.  Every stored row carries
     its site.  Returns per file: record lines, parsed and rejected rows.
-    Like the original job, a second run fails on the posts write, and with
-    that cleared would append every event again; see
-    ``ingest_dump_resumable`` for a job that can be repeated.
+    A second run fails on the posts write, and with that folder cleared it
+    would append every event again; ``ingest_dump_resumable`` is the job to
+    use when runs may be repeated or restarted.
     """
     parsed = _stage_parsed(spark, lines, staging)
     lake.write_snapshot(xml_dump.records_of(parsed, "posts", keep_line=False), f"{lake_path}/posts")
