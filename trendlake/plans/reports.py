@@ -24,19 +24,28 @@ from trendlake.sources import archive, jdbc, lake as lake_io, xml_dump
 from trendlake.streaming import jobs as stream_jobs, sinks as stream_sinks
 from trendlake.tables import load
 
+# Default parameters.  Events span 2024-01-01 to 2024-06-30; the as-of date
+# sits well inside so every horizon is covered, and the week before it is the
+# comparison date for rank changes.
 AS_OF = dt.date(2024, 5, 1)
 PREVIOUS_WEEK = dt.date(2024, 4, 24)
 SPAN_START = dt.date(2024, 1, 1)
 SPAN_END = dt.date(2024, 6, 30)
+# A month of dated feeds for histories and catch-up runs.
 HISTORY_START = dt.date(2024, 4, 1)
 HISTORY_END = dt.date(2024, 4, 30)
+# A week of stored vote days to rewrite without duplicates.
 OVERWRITE_FIRST = dt.date(2024, 3, 1)
 OVERWRITE_LAST = dt.date(2024, 3, 7)
+# Stored vote days to read back.
 RANGE_START = dt.date(2024, 4, 3)
 RANGE_END = dt.date(2024, 4, 30)
+# Posts created before this form the stored snapshot; posts active since form the newer dump.
 UPSERT_CUTOFF = dt.datetime(2024, 1, 1)
+# Training dates for the regression: every date whose following week is inside the span.
 TRAIN_START = dt.date(2024, 1, 29)
 TRAIN_END = dt.date(2024, 6, 23)
+# The most common tag of the dump, and the default ranking metric.
 TAG_TEXT = "ne"
 METRIC = "7d_favorites"
 
