@@ -67,3 +67,25 @@ def test_extract_and_filter_links(spark):
     links = extract_links(pages).collect()
     assert [(r.pos, r.href) for r in links] == [(1, "x.7z"), (2, "y.zip")]
     assert [r.href for r in archive_links(extract_links(pages)).collect()] == ["x.7z"]
+
+
+def test_ingest_from_files_stores_tables(spark):
+    from trendlake.plans import jobs
+
+    root = run_dir(spark, "xml-ingest")
+    local = root.split("://", 1)[-1]
+    os.makedirs(f"{local}/dump/s1")
+    with open(f"{local}/dump/s1/Posts.xml", "w", encoding="utf-8", newline="") as fh:
+        fh.write(POSTS_XML)
+    # Made-up votes file with one vote on each of two days.
+    with open(f"{local}/dump/s1/Votes.xml", "w", encoding="utf-8") as fh:
+        fh.write('<?xml version="1.0"?>\n<votes>\n'
+                 '  <row Id="1" PostId="1" VoteTypeId="5" CreationDate="2024-03-01T00:00:00.000" />\n'
+                 '  <row Id="2" PostId="1" VoteTypeId="2" CreationDate="2024-03-02T00:00:00.000" />\n</votes>\n')
+    report = {r.file_name: (r.record_lines, r.parsed_rows, r.rejected_rows)
+              for r in jobs.ingest_dump_files(spark, f"{root}/dump", f"{root}/lake", f"{root}/stage").collect()}
+    assert report == {"s1/Posts.xml": (3, 2, 1), "s1/Votes.xml": (2, 2, 0)}
+    votes = spark.read.parquet(f"{root}/lake/votes")
+    assert sorted((r._Id, r.site, str(r.date)) for r in votes.collect()) == [
+        (1, "s1", "2024-03-01"), (2, "s1", "2024-03-02")]
+    assert spark.read.parquet(f"{root}/lake/posts").count() == 2

@@ -60,6 +60,11 @@ def ingest_dump(spark: SparkSession, lines: DataFrame, lake_path: str, staging:
         "file_name", "site", "kind", "record_lines", "parsed_rows", "rejected_rows")
 
 
+def ingest_dump_files(spark: SparkSession, dump_path: str, lake_path: str, staging: str) -> DataFrame:
+    """``ingest_dump`` over unpacked dump files (``<site>/Posts.xml`` and so on) at ``dump_path``."""
+    return ingest_dump(spark, xml_dump.read_dump_lines(spark, dump_path), lake_path, staging)
+
+
 def ingest_dump_resumable(spark: SparkSession, lines: DataFrame, lake_path: str, staging: str,
                           force: bool = False) -> DataFrame:
     """Ingest dump lines so that repeating or resuming the job changes nothing.
