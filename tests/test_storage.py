@@ -112,13 +112,9 @@ def test_history_and_catchup_equal_backfill(spark, sf0001, folder):
     assert {r.date: r.feed_rows for r in report.collect()} == counts
 
 
-def test_ingest_report_and_resumable_rerun(spark, sf0001):
-    report = {r.file_name: r for r in reports.ingest_dump(spark, sf0001).collect()}
-    rerun = {r.file_name: r for r in reports.ingest_dump_rerun(spark, sf0001).collect()}
-    assert set(report) == set(rerun)
-    for name, r in report.items():
+def test_ingest_report_counts_every_record_line(spark, sf0001):
+    for r in reports.ingest_dump(spark, sf0001).collect():
         assert r.parsed_rows + r.rejected_rows == r.record_lines
-        assert (rerun[name].stored_rows, rerun[name].quarantined) == (r.parsed_rows, r.rejected_rows)
 
 
 def test_event_day_partition_counts(spark, sf0001):

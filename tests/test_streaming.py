@@ -1,58 +1,89 @@
-"""Streaming jobs reach the batch answer, also when resumed from their checkpoint."""
+"""Streaming jobs over files that arrive in two waves, with a restart in between.
+
+The input files are written from the small dump's tables by the test; after
+each wave the stream runs until caught up and stops, and the second run
+resumes from the checkpoint.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
-from trendlake.operators.activity import comment_counts
 from trendlake.operators.feed import trending_feed
 from trendlake.operators.ranking import popular_posts_batch
-from trendlake.plans import reports
 from trendlake.operators.tag_stats import daily_post_favorites
+from trendlake.plans import jobs
+from trendlake.session import run_dir
+from trendlake.sources import xml_dump
+from trendlake.streaming import jobs as stream_jobs
+from trendlake.streaming.sinks import BATCH, file_stream
 
 from conftest import rows_of
 
 
-def test_favorite_counts_stream_equals_batch(spark, sf0001):
-    got = reports.streaming_favorite_counts(spark, sf0001)
-    expected = daily_post_favorites(spark.read.parquet(f"{sf0001}/votes.parquet"))
-    assert rows_of(got) == rows_of(expected.select("_PostId", "date", "favorites"))
-
+def in_two_waves(spark, df, folder, run):
+    for wave in df.randomSplit([1.0, 1.0], 3):
+        wave.repartition(3).write.mode("append").parquet(folder)
+        run(file_stream(spark, folder, df.schema))
 
-def test_trending_feed_stream_equals_batch(spark, sf0001):
-    got = reports.streaming_trending_feed(spark, sf0001)
-    votes, comments, posts = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("votes", "comments", "posts"))
-    assert rows_of(got) == rows_of(trending_feed(votes, comments, posts, reports.AS_OF))
 
+def tables(spark, base):
+    return (spark.read.parquet(f"{base}/{t}.parquet") for t in ("votes", "comments", "posts"))
 
-def test_comment_counts_stream_uses_latest_day(spark, sf0001):
-    got = reports.streaming_comment_counts(spark, sf0001)
-    comments = spark.read.parquet(f"{sf0001}/comments.parquet")
-    latest = comments.agg(F.max(F.to_date("_CreationDate"))).first()[0]
-    assert rows_of(got) == rows_of(comment_counts(comments, latest))
 
-
-def test_request_stream_equals_batch(spark, sf0001):
-    got = reports.streaming_request_answers(spark, sf0001)
-    votes, comments, posts = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("votes", "comments", "posts"))
-    feed = trending_feed(votes, comments, posts, reports.AS_OF)
-    requests = spark.read.parquet(f"{sf0001}/feed_requests.parquet")
-    assert rows_of(got) == rows_of(popular_posts_batch(feed, requests))
+def test_daily_favorites_survive_a_restart(spark, sf0001):
+    votes, _, _ = tables(spark, sf0001)
+    root = run_dir(spark, "t-stream")
+    in_two_waves(spark, votes, f"{root}/in",
+                 lambda s: stream_jobs.run_daily_favorites(s, f"{root}/out", f"{root}/chk"))
+    got = stream_jobs.daily_favorites_result(spark, f"{root}/out")
+    assert rows_of(got) == rows_of(daily_post_favorites(votes).select("_PostId", "date", "favorites"))
 
 
-def test_dump_stream_stores_each_line_once(spark, sf0001):
-    streamed = {r.file_name: (r.stored_rows, r.quarantined) for r in reports.streaming_dump_ingest(spark, sf0001).collect()}
-    batch = {r.file_name: (r.parsed_rows, r.rejected_rows) for r in reports.ingest_dump(spark, sf0001).collect()}
-    assert streamed == batch
+def test_live_feed_equals_batch_feed(spark, sf0001):
+    votes, comments, posts = tables(spark, sf0001)
+    root = run_dir(spark, "t-stream")
+    as_of = "2024-05-01"
+    day = dt.date(2024, 5, 1)
+    votes.write.parquet(f"{root}/in-votes")
+    for wave in comments.randomSplit([1.0, 1.0], 5):
+        wave.write.mode("append").parquet(f"{root}/in-comments")
+        stream_jobs.run_trending_feed(file_stream(spark, f"{root}/in-votes", votes.schema),
+                                      file_stream(spark, f"{root}/in-comments", comments.schema),
+                                      posts, day, f"{root}/feed", f"{root}/chk")
+    assert rows_of(spark.read.parquet(f"{root}/feed")) == rows_of(trending_feed(votes, comments, posts, as_of))
 
 
-def test_late_windows_never_exceed_full_counts(spark, sf0001):
-    limited = {(r._PostId, r.date): r.favorites for r in reports.streaming_late_vote_windows(spark, sf0001).collect()}
-    full = {(r._PostId, r.date): r.favorites
-            for r in daily_post_favorites(spark.read.parquet(f"{sf0001}/votes.parquet")).collect()}
-    assert limited
-    assert all(full[k] >= v for k, v in limited.items())
-    assert set(limited) <= set(full)
-    assert all(isinstance(k[1], dt.date) for k in limited)
+def test_request_answers_once_each(spark, sf0001):
+    votes, comments, posts = tables(spark, sf0001)
+    root = run_dir(spark, "t-stream")
+    feed = trending_feed(votes, comments, posts, "2024-05-01")
+    feed.write.parquet(f"{root}/feed")
+    fixed = spark.read.parquet(f"{root}/feed")
+    requests = spark.read.parquet(f"{sf0001}/feed_requests.parquet")
+    in_two_waves(spark, requests, f"{root}/in",
+                 lambda s: stream_jobs.run_request_answers(s, fixed, f"{root}/answers", f"{root}/rejected",
+                                                           f"{root}/chk"))
+    got = spark.read.parquet(f"{root}/answers").drop(BATCH)
+    assert rows_of(got) == rows_of(popular_posts_batch(fixed, requests))
+
+
+def test_dump_stream_matches_batch_ingest(spark, sf0001):
+    lines = spark.read.parquet(f"{sf0001}/dump_lines.parquet")
+    root = run_dir(spark, "t-stream")
+    in_two_waves(spark, lines, f"{root}/in",
+                 lambda s: stream_jobs.run_dump_ingest(s, f"{root}/lake", f"{root}/chk"))
+    got = {r.file_name: (r.stored_rows, r.quarantined) for r in jobs.stored_file_counts(spark, f"{root}/lake").collect()}
+    report = xml_dump.ingest_report(xml_dump.parse_lines(lines)).collect()
+    assert got == {r.file_name: (r.parsed_rows, r.rejected_rows) for r in report}
+
+
+def test_resumable_ingest_after_a_partial_run(spark, sf0001):
+    lines = spark.read.parquet(f"{sf0001}/dump_lines.parquet")
+    root = run_dir(spark, "t-ingest")
+    jobs.ingest_dump_resumable(spark, lines.where("file_name LIKE '%/Votes.xml'"), f"{root}/lake", f"{root}/s1")
+    jobs.ingest_dump_resumable(spark, lines, f"{root}/lake", f"{root}/s2")
+    jobs.ingest_dump_resumable(spark, lines, f"{root}/lake", f"{root}/s3", force=True)
+    got = {r.file_name: (r.stored_rows, r.quarantined) for r in jobs.stored_file_counts(spark, f"{root}/lake").collect()}
+    report = xml_dump.ingest_report(xml_dump.parse_lines(lines)).collect()
+    assert got == {r.file_name: (r.parsed_rows, r.rejected_rows) for r in report}

@@ -21,7 +21,6 @@ from trendlake.operators import (
 from trendlake.plans import jobs
 from trendlake.session import run_dir
 from trendlake.sources import archive, jdbc, lake as lake_io, xml_dump
-from trendlake.streaming import jobs as stream_jobs, sinks as stream_sinks
 from trendlake.tables import load
 
 # Default parameters.  Events span 2024-01-01 to 2024-06-30; the as-of date
@@ -40,8 +39,6 @@ OVERWRITE_LAST = dt.date(2024, 3, 7)
 # Stored vote days to read back.
 RANGE_START = dt.date(2024, 4, 3)
 RANGE_END = dt.date(2024, 4, 30)
-# Posts created before this form the stored snapshot; posts active since form the newer dump.
-UPSERT_CUTOFF = dt.datetime(2024, 1, 1)
 # Training dates for the regression: every date whose following week is inside the span.
 TRAIN_START = dt.date(2024, 1, 29)
 TRAIN_END = dt.date(2024, 6, 23)
@@ -261,17 +258,6 @@ def ingest_dump(spark: SparkSession, base: str) -> DataFrame:
     return jobs.ingest_dump(spark, load(spark, base, "dump_lines"), f"{root}/lake", f"{root}/staging")
 
 
-def ingest_dump_rerun(spark: SparkSession, base: str) -> DataFrame:
-    """Ingest part of the dump (a run stopped early), then all of it twice."""
-    root = run_dir(spark, "ingest-rerun")
-    lines = load(spark, base, "dump_lines")
-    first_part = lines.where(F.col("file_name").endswith("/Votes.xml"))
-    jobs.ingest_dump_resumable(spark, first_part, f"{root}/lake", f"{root}/staging-1")
-    jobs.ingest_dump_resumable(spark, lines, f"{root}/lake", f"{root}/staging-2")
-    jobs.ingest_dump_resumable(spark, lines, f"{root}/lake", f"{root}/staging-3", force=True)
-    return jobs.stored_file_counts(spark, f"{root}/lake")
-
-
 # Lake ------------------------------------------------------------------------
 
 def event_day_partitions(spark: SparkSession, base: str) -> DataFrame:
@@ -300,21 +286,6 @@ def events_in_range(spark: SparkSession, base: str, start: dt.date = RANGE_START
     return stored.select("_Id", "_PostId", "_VoteTypeId", "_UserId", "_BountyAmount", "_CreationDate", "date")
 
 
-def posts_snapshot_upsert(spark: SparkSession, base: str, cutoff: dt.datetime = UPSERT_CUTOFF) -> DataFrame:
-    """Store the posts created before the cutoff, then merge a newer dump twice.
-
-    The newer dump is the posts active since the cutoff with their score
-    raised by one, so every merged row shows which side it came from.
-    """
-    root = run_dir(spark, "snapshot-upsert")
-    posts = load(spark, base, "posts")
-    c = F.lit(cutoff).cast("timestamp_ntz")
-    lake_io.write_snapshot(posts.where(F.col("_CreationDate") < c), f"{root}/posts")
-    update = posts.where(F.col("_LastActivityDate") >= c).withColumn("_Score", F.col("_Score") + 1)
-    jobs.posts_snapshot_upsert(spark, f"{root}/posts", update, f"{root}/staging-1")
-    return jobs.posts_snapshot_upsert(spark, f"{root}/posts", update, f"{root}/staging-2")
-
-
 # Publishing and histories ----------------------------------------------------
 
 def _served(spark: SparkSession) -> tuple[str, str]:
@@ -367,90 +338,6 @@ def archive_site_inventory(spark: SparkSession, base: str) -> DataFrame:
     return archive.archive_site_inventory(load(spark, base, "archive_pages"))
 
 
-# Streaming -------------------------------------------------------------------
-
-ARRIVAL_WAVES = 2
-FILES_PER_WAVE = 4
-
-
-def _arrivals(df: DataFrame, folder: str, seed: int = 7) -> list[DataFrame]:
-    """The table cut into arrival waves (random split, every row in one wave)."""
-    waves = df.randomSplit([1.0] * ARRIVAL_WAVES, seed)
-    return [w.repartition(FILES_PER_WAVE) for w in waves]
-
-
-def _stream_in_waves(spark: SparkSession, sources: dict[str, DataFrame], root: str, run) -> dict:
-    """Deliver each source in waves of files; run the stream after each wave.
-
-    Each run resumes from the same checkpoint, as a restarted job would.
-    """
-    streams = {}
-    waves = {name: _arrivals(df, f"{root}/in-{name}") for name, df in sources.items()}
-    for i in range(ARRIVAL_WAVES):
-        for name, df in sources.items():
-            waves[name][i].write.mode("append").parquet(f"{root}/in-{name}")
-            streams[name] = stream_sinks.file_stream(spark, f"{root}/in-{name}", df.schema)
-        run(streams)
-    return streams
-
-
-def streaming_favorite_counts(spark: SparkSession, base: str) -> DataFrame:
-    root = run_dir(spark, "stream-favorites")
-    _stream_in_waves(spark, {"votes": load(spark, base, "votes")}, root,
-                     lambda s: stream_jobs.run_daily_favorites(s["votes"], f"{root}/out", f"{root}/chk"))
-    return stream_jobs.daily_favorites_result(spark, f"{root}/out")
-
-
-def streaming_late_vote_windows(spark: SparkSession, base: str, lateness: str = "2 days") -> DataFrame:
-    root = run_dir(spark, "stream-late-windows")
-    _stream_in_waves(spark, {"votes": load(spark, base, "votes")}, root,
-                     lambda s: stream_jobs.run_late_limited_favorites(s["votes"], f"{root}/out", f"{root}/chk",
-                                                                      lateness))
-    return spark.read.parquet(f"{root}/out").select("_PostId", "date", "favorites")
-
-
-def streaming_trending_feed(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
-    root = run_dir(spark, "stream-feed")
-    posts = load(spark, base, "posts")
-    sources = {"votes": load(spark, base, "votes"), "comments": load(spark, base, "comments")}
-    _stream_in_waves(spark, sources, root, lambda s: stream_jobs.run_trending_feed(
-        s["votes"], s["comments"], posts, as_of, f"{root}/feed", f"{root}/chk"))
-    return spark.read.parquet(f"{root}/feed")
-
-
-def streaming_comment_counts(spark: SparkSession, base: str) -> DataFrame:
-    root = run_dir(spark, "stream-comments")
-    _stream_in_waves(spark, {"comments": load(spark, base, "comments")}, root,
-                     lambda s: stream_jobs.run_comment_days(s["comments"], f"{root}/out", f"{root}/chk"))
-    return stream_jobs.trailing_comments_for_latest_day(spark, f"{root}/out")
-
-
-def streaming_tag_windows(spark: SparkSession, base: str) -> DataFrame:
-    root = run_dir(spark, "stream-tags")
-    posts = load(spark, base, "posts")
-    _stream_in_waves(spark, {"votes": load(spark, base, "votes")}, root,
-                     lambda s: stream_jobs.run_tag_windows(s["votes"], posts, f"{root}/out", f"{root}/chk"))
-    return stream_sinks.latest_by_key(spark.read.parquet(f"{root}/out"), ["tag", "window_end"]).select(
-        "tag", "window_end", "favorites")
-
-
-def streaming_request_answers(spark: SparkSession, base: str, as_of: dt.date = AS_OF, k: int = 10) -> DataFrame:
-    root = run_dir(spark, "stream-requests")
-    _feed(spark, base, as_of).write.parquet(f"{root}/feed")
-    feed = spark.read.parquet(f"{root}/feed")
-    _stream_in_waves(spark, {"requests": load(spark, base, "feed_requests")}, root,
-                     lambda s: stream_jobs.run_request_answers(s["requests"], feed, f"{root}/answers",
-                                                               f"{root}/rejected", f"{root}/chk", k))
-    return spark.read.parquet(f"{root}/answers").drop(stream_sinks.BATCH)
-
-
-def streaming_dump_ingest(spark: SparkSession, base: str) -> DataFrame:
-    root = run_dir(spark, "stream-ingest")
-    _stream_in_waves(spark, {"lines": load(spark, base, "dump_lines")}, root,
-                     lambda s: stream_jobs.run_dump_ingest(s["lines"], f"{root}/lake", f"{root}/chk"))
-    return jobs.stored_file_counts(spark, f"{root}/lake")
-
-
 # Graphs ----------------------------------------------------------------------
 
 def tag_graph_components(spark: SparkSession, base: str) -> DataFrame:
