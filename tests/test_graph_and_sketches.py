@@ -132,3 +132,12 @@ def test_quantiles_within_rank_error(spark, sf001):
             below = sum(v < p for v in values) / len(values)
             at_most = sum(v <= p for v in values) / len(values)
             assert below <= q + 0.01 and at_most >= q - 0.01
+
+
+def test_graph_queries_on_empty_input(spark):
+    posts = spark.createDataFrame([], "_Id bigint, _PostTypeId bigint, _Tags string")
+    votes = spark.createDataFrame([], "_Id bigint, _PostId bigint, _VoteTypeId bigint, _UserId bigint")
+    assert graph.tag_pagerank(posts).count() == 0
+    assert graph.tag_graph_components(posts).count() == 0
+    assert graph.tag_label_propagation(posts).count() == 0
+    assert graph.favorite_hits(votes).count() == 0

@@ -69,6 +69,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     """
     ensure_checkpoint_dir(edges.sparkSession)
     n = vertices.count()
+    if n == 0:
+        return vertices.select("tag", F.lit(None).cast("double").alias("pagerank")).where(F.lit(False))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_w"))
     links = (edges.join(out_weight, "src")
              .select("src", "dst", (F.col("weight") / F.col("_w")).alias("share")).cache())
@@ -120,7 +122,10 @@ def hits_authorities(edges: DataFrame, tolerance: float = 1e-12, max_iterations:
     auth = None
     for _ in range(max_iterations):
         raw = (edges.join(hubs, "_UserId").groupBy("_PostId").agg(F.sum("hub").alias("a")))
-        norm = raw.agg(F.sqrt(F.sum(F.col("a") * F.col("a")))).first()[0] or 1.0
+        norm = raw.agg(F.sqrt(F.sum(F.col("a") * F.col("a")))).first()[0]
+        if norm is None:
+            auth = raw.select("_PostId", F.col("a").alias("authority"))
+            break
         new_auth = raw.select("_PostId", (F.col("a") / norm).alias("authority"))
         new_auth = new_auth.checkpoint()
         raw_hub = (edges.join(new_auth, "_PostId").groupBy("_UserId").agg(F.sum("authority").alias("h")))
