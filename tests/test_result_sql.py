@@ -56,6 +56,15 @@ CASES = {
     "late_votes": (reports.late_votes, sql.LATE_VOTES_SQL, {"slack": 1}),
     "score_from_votes": (reports.score_from_votes, sql.SCORE_FROM_VOTES_SQL, {}),
     "feed_churn": (reports.feed_churn, sql.FEED_CHURN_SQL, SPAN),
+    "event_day_partitions": (reports.event_day_partitions, sql.EVENT_DAY_PARTITIONS_SQL, {}),
+    "event_day_overwrite": (reports.event_day_overwrite, sql.EVENT_DAY_OVERWRITE_SQL,
+                            {"first": reports.OVERWRITE_FIRST, "last": reports.OVERWRITE_LAST}),
+    "events_in_range": (reports.events_in_range, sql.EVENTS_IN_RANGE_SQL,
+                        {"start": reports.RANGE_START, "end": reports.RANGE_END}),
+    "feed_history_folder": (reports.feed_history_folder, sql.FEED_HISTORY_FOLDER_SQL,
+                            {"start": reports.HISTORY_START, "end": reports.HISTORY_END}),
+    "daily_catchup": (reports.daily_catchup, sql.FEED_BACKFILL_SQL,
+                      {"start": reports.HISTORY_START, "end": reports.HISTORY_END}),
 }
 
 

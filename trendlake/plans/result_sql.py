@@ -428,3 +428,26 @@ SELECT days.date,
           AND EXISTS (SELECT 1 FROM m p WHERE p._PostId = m._PostId AND p.date = days.date - 1)) AS stayed
 FROM days
 """
+
+EVENT_DAY_PARTITIONS_SQL = f"""
+SELECT 'votes' AS table_name, {_DAY} AS date, count(*) AS rows FROM votes GROUP BY {_DAY}
+UNION ALL
+SELECT 'comments', {_DAY}, count(*) FROM comments GROUP BY {_DAY}
+"""
+
+EVENT_DAY_OVERWRITE_SQL = f"""
+SELECT {_DAY} AS date,
+       CASE WHEN {_DAY} BETWEEN DATE '$first' AND DATE '$last' THEN count(DISTINCT _Id) ELSE count(*) END AS rows
+FROM votes GROUP BY {_DAY}
+"""
+
+EVENTS_IN_RANGE_SQL = f"""
+SELECT _Id, _PostId, _VoteTypeId, _UserId, _BountyAmount, _CreationDate, {_DAY} AS date
+FROM votes WHERE {_DAY} BETWEEN DATE '$start' AND DATE '$end'
+"""
+
+FEED_HISTORY_FOLDER_SQL = f"""
+WITH feed AS ({FEED_BACKFILL_SQL})
+SELECT date, count(*) AS feed_rows, CAST(sum(num_favorites_28d) AS BIGINT) AS favorites_28d
+FROM feed GROUP BY date
+"""
