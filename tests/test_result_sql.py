@@ -57,6 +57,7 @@ CASES = {
     "score_from_votes": (reports.score_from_votes, sql.SCORE_FROM_VOTES_SQL, {}),
     "feed_churn": (reports.feed_churn, sql.FEED_CHURN_SQL, SPAN),
     "event_day_partitions": (reports.event_day_partitions, sql.EVENT_DAY_PARTITIONS_SQL, {}),
+    "request_metric_mix": (reports.request_metric_mix, sql.REQUEST_METRIC_MIX_SQL, {}),
     "event_day_overwrite": (reports.event_day_overwrite, sql.EVENT_DAY_OVERWRITE_SQL,
                             {"first": reports.OVERWRITE_FIRST, "last": reports.OVERWRITE_LAST}),
     "events_in_range": (reports.events_in_range, sql.EVENTS_IN_RANGE_SQL,

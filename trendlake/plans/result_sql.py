@@ -451,3 +451,14 @@ WITH feed AS ({FEED_BACKFILL_SQL})
 SELECT date, count(*) AS feed_rows, CAST(sum(num_favorites_28d) AS BIGINT) AS favorites_28d
 FROM feed GROUP BY date
 """
+
+# Unicode white space (the White_Space property), spelled out for regex engines whose \s is ASCII only.
+_WHITE_SPACE_CLASS = r"[\t\n\x{0b}\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+REQUEST_METRIC_MIX_SQL = f"""
+SELECT CAST(submitted_at AS DATE) AS date, metric, count(*) AS requests,
+       count(*) FILTER (WHERE tag_text IS NULL
+                        OR regexp_replace(tag_text, '{_WHITE_SPACE_CLASS}', '', 'g') = '') AS blank_text
+FROM feed_requests
+GROUP BY CAST(submitted_at AS DATE), metric
+"""
