@@ -58,6 +58,10 @@ CASES = {
     "feed_churn": (reports.feed_churn, sql.FEED_CHURN_SQL, SPAN),
     "event_day_partitions": (reports.event_day_partitions, sql.EVENT_DAY_PARTITIONS_SQL, {}),
     "request_metric_mix": (reports.request_metric_mix, sql.REQUEST_METRIC_MIX_SQL, {}),
+    "request_tokens": (reports.request_tokens, sql.REQUEST_TOKENS_SQL, {}),
+    "popular_posts_batch": (reports.popular_posts_batch, sql.POPULAR_POSTS_BATCH_SQL, {"as_of": AS_OF, "k": 10}),
+    "request_tag_demand": (reports.request_tag_demand, sql.REQUEST_TAG_DEMAND_SQL, {}),
+    "request_coverage": (reports.request_coverage, sql.REQUEST_COVERAGE_SQL, {"as_of": AS_OF, "k": 10}),
     "event_day_overwrite": (reports.event_day_overwrite, sql.EVENT_DAY_OVERWRITE_SQL,
                             {"first": reports.OVERWRITE_FIRST, "last": reports.OVERWRITE_LAST}),
     "events_in_range": (reports.events_in_range, sql.EVENTS_IN_RANGE_SQL,

@@ -462,3 +462,51 @@ SELECT CAST(submitted_at AS DATE) AS date, metric, count(*) AS requests,
 FROM feed_requests
 GROUP BY CAST(submitted_at AS DATE), metric
 """
+
+# Request tokens: full Unicode lower-casing (DuckDB's lower maps U+0130 to a plain "i", so the one
+# unconditional special case, U+0130 to "i" + U+0307, is written out), split on white space.
+_TOKENS = (f"list_filter(regexp_split_to_array(lower(replace(coalesce(tag_text, ''), 'İ', 'i̇')), "
+           f"'{_WHITE_SPACE_CLASS}+'), lambda x: x <> '')")
+
+REQUEST_TOKENS_SQL = f"""
+SELECT request_id, {_TOKENS} AS tokens, CAST(len({_TOKENS}) AS INTEGER) AS n_tokens FROM feed_requests
+"""
+
+_VALID_METRICS = ("('7d_favorites', '14d_favorites', '28d_favorites', '7d_comments', '14d_comments', "
+                  "'28d_comments', 'total_votes', 'total_comments')")
+
+_METRIC_VALUE = """CASE r.metric
+      WHEN '7d_favorites' THEN f.num_favorites_7d WHEN '14d_favorites' THEN f.num_favorites_14d
+      WHEN '28d_favorites' THEN f.num_favorites_28d WHEN '7d_comments' THEN f.num_comments_7d
+      WHEN '14d_comments' THEN f.num_comments_14d WHEN '28d_comments' THEN f.num_comments_28d
+      WHEN 'total_votes' THEN f.total_votes ELSE f.total_comments END"""
+
+POPULAR_POSTS_BATCH_SQL = f"""
+WITH feed AS ({TRENDING_FEED_SQL}),
+r AS (SELECT request_id, metric, {_TOKENS} AS tokens FROM feed_requests WHERE metric IN {_VALID_METRICS}),
+m AS (SELECT r.request_id, f.*, {_METRIC_VALUE} AS v
+      FROM r, feed f
+      WHERE len(r.tokens) = 0 OR list_has_all(f.tags, r.tokens)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY v DESC, _PostId) AS rn
+           FROM m WHERE v IS NOT NULL)
+SELECT request_id, CAST(rn AS INTEGER) AS rank, _PostId, _Title, _Body, num_comments_7d, num_comments_14d,
+       num_comments_28d, num_favorites_7d, num_favorites_14d, num_favorites_28d, total_comments, total_votes, tags
+FROM ranked WHERE rn <= $k
+"""
+
+REQUEST_TAG_DEMAND_SQL = f"""
+WITH t AS (SELECT DISTINCT request_id, unnest({_TOKENS}) AS token FROM feed_requests),
+known AS ({_QUESTION_TAGS})
+SELECT token, count(*) AS requests, token IN (SELECT tag FROM known) AS known
+FROM t GROUP BY token
+"""
+
+REQUEST_COVERAGE_SQL = f"""
+WITH answers AS ({POPULAR_POSTS_BATCH_SQL}),
+sizes AS (SELECT request_id, count(*) AS n FROM answers GROUP BY request_id)
+SELECT CAST(q.submitted_at AS DATE) AS date, q.metric, count(*) AS requests, count(s.n) AS answered,
+       count(*) FILTER (WHERE s.n >= $k) AS full
+FROM feed_requests q LEFT JOIN sizes s ON q.request_id = s.request_id
+WHERE q.metric IN {_VALID_METRICS}
+GROUP BY CAST(q.submitted_at AS DATE), q.metric
+"""
