@@ -510,3 +510,15 @@ FROM feed_requests q LEFT JOIN sizes s ON q.request_id = s.request_id
 WHERE q.metric IN {_VALID_METRICS}
 GROUP BY CAST(q.submitted_at AS DATE), q.metric
 """
+
+FEED_RANK_CHANGES_SQL = f"""
+WITH before AS ({TRENDING_FEED_SQL.replace("$as_of", "$before")}),
+after AS ({TRENDING_FEED_SQL.replace("$as_of", "$after")}),
+a AS (SELECT _PostId, CAST(row_number() OVER (ORDER BY $column DESC, _PostId) AS INTEGER) AS rank_before
+      FROM before WHERE $column IS NOT NULL ORDER BY $column DESC, _PostId LIMIT 10),
+b AS (SELECT _PostId, CAST(row_number() OVER (ORDER BY $column DESC, _PostId) AS INTEGER) AS rank_after
+      FROM after WHERE $column IS NOT NULL ORDER BY $column DESC, _PostId LIMIT 10)
+SELECT coalesce(a._PostId, b._PostId) AS _PostId, a.rank_before, b.rank_after,
+       CASE WHEN a._PostId IS NULL THEN 'entered' WHEN b._PostId IS NULL THEN 'left' ELSE 'stayed' END AS status
+FROM a FULL OUTER JOIN b ON a._PostId = b._PostId
+"""
