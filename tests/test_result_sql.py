@@ -59,6 +59,7 @@ CASES = {
     "event_day_partitions": (reports.event_day_partitions, sql.EVENT_DAY_PARTITIONS_SQL, {}),
     "request_metric_mix": (reports.request_metric_mix, sql.REQUEST_METRIC_MIX_SQL, {}),
     "request_tokens": (reports.request_tokens, sql.REQUEST_TOKENS_SQL, {}),
+    "tag_graph_components": (reports.tag_graph_components, sql.TAG_GRAPH_COMPONENTS_SQL, {}),
     "feed_rank_changes": (reports.feed_rank_changes, sql.FEED_RANK_CHANGES_SQL,
                           {"before": reports.PREVIOUS_WEEK, "after": AS_OF, "column": "num_favorites_7d"}),
     "popular_posts_batch": (reports.popular_posts_batch, sql.POPULAR_POSTS_BATCH_SQL, {"as_of": AS_OF, "k": 10}),

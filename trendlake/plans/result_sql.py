@@ -522,3 +522,12 @@ SELECT coalesce(a._PostId, b._PostId) AS _PostId, a.rank_before, b.rank_after,
        CASE WHEN a._PostId IS NULL THEN 'entered' WHEN b._PostId IS NULL THEN 'left' ELSE 'stayed' END AS status
 FROM a FULL OUTER JOIN b ON a._PostId = b._PostId
 """
+
+TAG_GRAPH_COMPONENTS_SQL = f"""
+WITH RECURSIVE qt AS ({_QUESTION_TAGS}),
+e AS (SELECT DISTINCT a.tag AS s, b.tag AS d FROM qt a JOIN qt b ON a._Id = b._Id AND a.tag <> b.tag),
+reach(s, d) AS (SELECT DISTINCT tag, tag FROM qt
+                UNION SELECT reach.s, e.d FROM reach JOIN e ON reach.d = e.s),
+comp AS (SELECT s AS tag, min(d) AS component FROM reach GROUP BY s)
+SELECT tag, component, count(*) OVER (PARTITION BY component) AS size FROM comp
+"""
