@@ -124,3 +124,14 @@ def test_event_day_partition_counts(spark, sf0001):
         expected = {(name, r.d): r.n for r in df.groupBy(F.to_date("_CreationDate").alias("d"))
                     .agg(F.count(F.lit(1)).alias("n")).collect()}
         assert {k: v for k, v in got.items() if k[0] == name} == expected
+
+
+def test_feed_over_the_day_partitioned_lake_prunes_folders(spark, sf0001, folder):
+    votes, comments, posts = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("votes", "comments", "posts"))
+    lake.write_events(votes, f"{folder}/votes")
+    lake.write_events(comments, f"{folder}/comments")
+    stored_votes, stored_comments = lake.read_events(spark, f"{folder}/votes"), lake.read_events(spark, f"{folder}/comments")
+    from_lake = trending_feed(stored_votes, stored_comments, posts, "2024-05-01")
+    plan = from_lake._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("PartitionFilters: [isnotnull(date") == 2
+    assert rows_of(from_lake) == rows_of(trending_feed(votes, comments, posts, "2024-05-01"))
