@@ -147,3 +147,28 @@ def test_request_coverage_counts_answers(spark, sf001):
     got = {(r.date, r.metric): (r.requests, r.answered, r.full)
            for r in monitoring.request_coverage(answers, requests).collect()}
     assert got == expected
+
+
+def test_full_sample_estimate_is_exact(spark, sf001):
+    from trendlake.operators import sketches
+    from trendlake.operators.activity import favorite_counts
+    from trendlake.operators.feed import questions
+
+    votes = spark.read.parquet(f"{sf001}/votes.parquet")
+    posts = spark.read.parquet(f"{sf001}/posts.parquet")
+    as_of = dt.date(2024, 5, 1)
+    est = {r._PostId: (r.est_favorites_7d, r.est_favorites_14d, r.est_favorites_28d)
+           for r in sketches.sampled_feed_estimate(votes, posts, as_of, fraction=1.0).collect()}
+    ids = {r._Id for r in questions(posts).select("_Id").collect()}
+    exact = {r._PostId: (r.num_favorites_7d, r.num_favorites_14d, r.num_favorites_28d)
+             for r in favorite_counts(votes, as_of).collect() if r._PostId in ids}
+    assert est == exact
+
+
+def test_forecast_ranks_and_entering_flags(spark, sf001):
+    rows = reports.trend_forecast(spark, sf001).collect()
+    assert [r.rank for r in sorted(rows, key=lambda r: r.rank)] == list(range(1, len(rows) + 1))
+    assert 0 < len(rows) <= 10
+    assert all(r.entering == (r.current_rank is None) for r in rows)
+    preds = [r.predicted_favorites_7d for r in sorted(rows, key=lambda r: r.rank)]
+    assert preds == sorted(preds, reverse=True)
