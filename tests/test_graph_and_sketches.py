@@ -141,3 +141,10 @@ def test_graph_queries_on_empty_input(spark):
     assert graph.tag_graph_components(posts).count() == 0
     assert graph.tag_label_propagation(posts).count() == 0
     assert graph.favorite_hits(votes).count() == 0
+
+
+def test_label_propagation_ignores_partitioning(spark, sf0001):
+    posts = spark.read.parquet(f"{sf0001}/posts.parquet")
+    one = {r.tag: r.community for r in graph.tag_label_propagation(posts).collect()}
+    other = {r.tag: r.community for r in graph.tag_label_propagation(posts.repartition(7)).collect()}
+    assert one == other
