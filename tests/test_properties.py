@@ -104,3 +104,39 @@ def test_backfill_day_equals_feed(spark, dump, as_of):
     v, c, p = frames(spark, dump)
     days = feed_backfill(v, c, p, as_of - dt.timedelta(days=2), as_of).collect()
     assert as_dict(r for r in days if r.date == as_of) == expected_feed(*dump, as_of)
+
+
+METRIC_NAMES = st.sampled_from(["7d_favorites", "14d_favorites", "28d_favorites", "7d_comments", "14d_comments",
+                                "28d_comments", "total_votes", "total_comments", "Total_Votes", " 7d_favorites"])
+WORDS = st.sampled_from(["a", "A", "b", "c++", "C#", "zz"])
+SPACES = st.sampled_from([" ", "\t", "\n", " ", "　", "  "])
+
+
+@st.composite
+def request_rows(draw):
+    rows = []
+    for i in range(draw(st.integers(1, 8))):
+        words = draw(st.lists(WORDS, max_size=3))
+        text = draw(st.one_of(st.none(), st.just("".join(w + draw(SPACES) for w in words))))
+        rows.append((i, text, draw(st.one_of(st.none(), METRIC_NAMES))))
+    return rows
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(dump=dumps(), as_of=AS_OF, requests=request_rows(), k=st.integers(1, 3))
+def test_batch_answers_equal_single_answers(spark, dump, as_of, requests, k):
+    from trendlake.functions.tags import METRICS
+    from trendlake.operators.ranking import popular_posts, popular_posts_batch
+
+    feed = trending_feed(*frames(spark, dump), as_of).cache()
+    req = spark.createDataFrame(requests, "request_id bigint, tag_text string, metric string")
+    got = {}
+    for r in popular_posts_batch(feed, req, k, materialize=False).collect():
+        got.setdefault(r.request_id, []).append((r.rank, r._PostId))
+    for request_id, text, metric in requests:
+        if metric not in METRICS:
+            assert request_id not in got
+            continue
+        single = [(r.rank, r._PostId) for r in popular_posts(feed, text, metric, k).collect()]
+        assert sorted(got.get(request_id, [])) == single
+    feed.unpersist()
