@@ -41,10 +41,11 @@ def attach_questions(activity: DataFrame, posts: DataFrame) -> DataFrame:
 
     Drops activity on unknown posts, null ids and non-questions (it is not
     credited to a parent).  Only the columns the feed needs are read from
-    posts; the activity side is already partitioned by ``_PostId``, so only
-    posts is shuffled, and adaptive execution broadcasts the activity side
-    when its measured size allows.  Posts is never forced to broadcast: it
-    carries ``_Body`` and grows with the dump.
+    posts.  The activity side is already hash-partitioned by ``_PostId`` from
+    its aggregation, so a sort-merge join shuffles only posts; Spark
+    broadcasts a side instead only when its estimated or measured size is
+    under the broadcast threshold.  Posts is never forced into a broadcast:
+    it carries ``_Body`` and grows with the dump.
     """
     q = questions(posts).select(
         F.col("_Id"), "_Title", "_Body", "_CommentCount", "_FavoriteCount", "_Tags")
