@@ -172,3 +172,11 @@ def test_forecast_ranks_and_entering_flags(spark, sf001):
     assert all(r.entering == (r.current_rank is None) for r in rows)
     preds = [r.predicted_favorites_7d for r in sorted(rows, key=lambda r: r.rank)]
     assert preds == sorted(preds, reverse=True)
+
+
+def test_regression_on_an_empty_range_says_so(spark, sf0001):
+    import pytest
+
+    votes, comments, posts = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("votes", "comments", "posts"))
+    with pytest.raises(ValueError):
+        models.favorite_trend_regression(votes, comments, posts, dt.date(2020, 1, 1), dt.date(2020, 1, 31))
