@@ -1,10 +1,10 @@
 """Structured Streaming versions of the feed's jobs.
 
-Every stream writes through ``foreachBatch`` into a table partitioned by
-micro-batch id, replacing that batch's partition when a batch is replayed
-after a restart.  Together with the query's checkpoint this gives
-exactly-once results: a batch is either committed in the checkpoint and its
-partition is complete, or it is replayed and its partition rewritten.
-Stateful aggregations run in update mode, so each batch writes only the
-keys it changed; the current result is the latest row per key.
+Every stream writes through ``foreachBatch`` with writes that a replayed
+batch repeats exactly, so together with the query's checkpoint results are
+exactly-once.  Append-style outputs (answers, ingested records) go to a
+partition per micro-batch id, replaced on replay.  Running aggregations run
+in update mode and merge the keys each batch changed into a current table
+partitioned by day, rewriting only the day folders the batch touched; the
+feed stream republishes the whole feed each batch.
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -16,13 +17,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partitions: tuple[str,
      .partitionBy(BATCH, *partitions).parquet(path))
 
 
-def latest_by_key(stored: DataFrame, keys: list[str]) -> DataFrame:
-    """The most recent row per key of a batch-partitioned changelog."""
-    values = [c for c in stored.columns if c not in keys and c != BATCH]
-    latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, from the checkpoint, then stop."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -36,3 +30,30 @@ def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(path))
 
+
+
+def merge_into_partitions(batch: DataFrame, path: str, staging: str, keys: list[str], partition: str) -> None:
+    """Merge a micro-batch of updated rows into a table partitioned by ``partition``.
+
+    Only the partitions the batch touches are rewritten: their stored rows
+    minus the updated keys, plus the updated rows, are staged (Spark cannot
+    overwrite a table it is reading) and written back with dynamic partition
+    overwrite.  The rows carry running totals, not increments, so replaying
+    a batch after a restart writes the same partitions again.
+    """
+    spark = batch.sparkSession
+    batch = batch.persist()
+    try:
+        touched = [r[0] for r in batch.select(partition).distinct().collect()]
+        if not touched:
+            return
+        try:
+            stored = spark.read.parquet(path).where(F.col(partition).isin(touched))
+            merged = stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+        except AnalysisException:
+            merged = batch
+        merged.write.mode("overwrite").parquet(staging)
+        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition).parquet(path))
+    finally:
+        batch.unpersist()
