@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import simhash, token_counts, token_files, url_filters
+from trendlake.llm import (piece_codec, quality_rules, simhash, suffix_sort, suffix_trees, token_counts,
+                           token_files, url_filters)
 from trendlake.session import run_dir
 from trendlake.tables import load
 
@@ -45,3 +46,26 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     """Group of near-duplicates that every document belongs to."""
     return simhash.near_duplicate_groups(load(spark, base, "documents"), shingle_words=3, radius=3)
+
+
+def document_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Measures of every document's text, and whether it is worth keeping."""
+    return quality_rules.judge_documents(load(spark, base, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without passages of 35 words that occur elsewhere."""
+    cut = suffix_trees.remove_repeated_passages(load(spark, base, "documents"), window=35)
+    return cut.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", "kept_sha256")
+
+
+def repeated_bytes_removed(spark: SparkSession, base: str) -> DataFrame:
+    """Every document without strings of 200 bytes that occur elsewhere."""
+    cut = suffix_sort.remove_repeated_bytes(load(spark, base, "documents"), window=200)
+    return cut.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256")
+
+
+def piece_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Piece ids of every document, and the text that they decode to."""
+    docs = load(spark, base, "documents").select("doc_id", "text")
+    return piece_codec.encode_texts(docs, tokenizer_path("piece_bpe_32k.model"), decoded="decoded").drop("text")
