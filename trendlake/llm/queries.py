@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import (piece_codec, quality_rules, simhash, suffix_sort, suffix_trees, token_counts,
-                           token_files, url_filters)
+from trendlake.llm import (decontamination, piece_codec, quality_rules, secret_scans, simhash, suffix_sort, suffix_trees,
+                           token_counts, token_files, url_filters)
 from trendlake.session import run_dir
 from trendlake.tables import load
 
@@ -69,3 +69,14 @@ def piece_ids(spark: SparkSession, base: str) -> DataFrame:
     """Piece ids of every document, and the text that they decode to."""
     docs = load(spark, base, "documents").select("doc_id", "text")
     return piece_codec.encode_texts(docs, tokenizer_path("piece_bpe_32k.model"), decoded="decoded").drop("text")
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Benchmark items that stand in documents, with the number of edits."""
+    found = decontamination.find_items(load(spark, base, "documents"), load(spark, base, "benchmark"))
+    return found.select("doc_id", "item_id", "edits")
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Everything in documents that looks like a secret, and whether it is one."""
+    return secret_scans.scan_secrets(load(spark, base, "documents")).drop("text_hash")
