@@ -82,15 +82,17 @@ class ItemIndex:
         self.hashes = hashes[order]
         self.item = np.repeat(np.array(numbers, np.int64), list(map(len, found)))[order]
         self.at = np.concatenate([np.empty(0, np.int64), *map(np.arange, map(len, found))]).astype(np.int64)[order]
-        self.seen = np.zeros(1 << 24, bool)
-        self.seen[self.hashes >> np.uint64(40)] = True
+        # A small table of hash prefixes answers for most q-grams of a text that no item has them.
+        self.shift = np.uint64(64 - max(16, len(hashes).bit_length() + 4))
+        self.seen = np.zeros(1 << (64 - int(self.shift)), bool)
+        self.seen[self.hashes >> self.shift] = True
 
     def candidates(self, chars: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
         """(text, item, start) of regions with enough shared q-grams; start is where the item's first character would be."""
         if len(chars) < self.gram:
             return set()
         values = grams(chars, self.gram)
-        places = np.flatnonzero(self.seen[values >> np.uint64(40)])
+        places = np.flatnonzero(self.seen[values >> self.shift])
         low = np.searchsorted(self.hashes, values[places], side="left")
         n = np.searchsorted(self.hashes, values[places], side="right") - low
         hit = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
@@ -163,14 +165,15 @@ def find_items(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_S
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = ItemIndex(items, edit_share, gram)
             for batch in batches:
-                at = 0
-                for some in portions((x.as_py() or "" for x in batch.column("text")), 1_000_000):
-                    ids, hashes = (batch.column(k).slice(at, len(some)) for k in ("doc_id", "text_hash"))
+                at, rows = 0, []
+                for some in portions((x.as_py() or "" for x in batch.column("text")), 60_000):
+                    rows += [(at + text, item, edits) for text, item, edits in index.find([characters(t) for t in some])]
                     at += len(some)
-                    if found := index.find([characters(t) for t in some]):
-                        of, item, edits = zip(*found)
-                        yield pa.RecordBatch.from_arrays([ids.take(pa.array(of)), hashes.take(pa.array(of)), pa.array(item, pa.int64()),
-                                                          pa.array(edits, pa.int32())], ["doc_id", "text_hash", "item_id", "edits"])
+                if rows:
+                    of, item, edits = zip(*rows)
+                    ids, hashes = (batch.column(k).take(pa.array(of)) for k in ("doc_id", "text_hash"))
+                    yield pa.RecordBatch.from_arrays([ids, hashes, pa.array(item, pa.int64()), pa.array(edits, pa.int32())],
+                                                     ["doc_id", "text_hash", "item_id", "edits"])
 
         return run
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import ahocorasick
 import numpy as np
@@ -25,6 +26,9 @@ from trendlake.llm.words import WordTable, portions
 
 SPACE = "▁"
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
+_LETTER = "[A-Za-z0-9À-ÖØ-öø-ÿ]"
+#: A stop that doesn't follow a letter.
+_LOOSE_STOP = re.compile(f"[.,](?<!{_LETTER}.)", re.DOTALL)
 #: What a unigram model charges for a character it doesn't know, besides its lowest score.
 UNKNOWN_PENALTY = 10.0
 
@@ -68,6 +72,9 @@ class PieceCodec:
             self.scores.append(p.score)
             self.octets.append(octets)
         automaton.make_automaton()
+        self.characters = {p for p in self.ids if len(p) == 1}
+        # Then a stop after a letter, and a line's end, start a run of their own.
+        self.parts_stops = not any(re.search(f"{_LETTER}[.,]|\n.|.\n", p) for p in self.ids)
         self.automaton = automaton
         self.unknown_score = min((self.scores[i] for i in self.ids.values()), default=0.0) - UNKNOWN_PENALTY
         self.agree: dict[tuple[int, int], bool] = {}
@@ -83,72 +90,76 @@ class PieceCodec:
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
 
     def _fits(self, before: int, piece: int) -> bool:
-        """Whether BPE leaves `piece` whole after `before`; after an unknown character or nothing, that is -1."""
-        key = before, piece
-        if (known := self.agree.get(key)) is None:
-            if len(self.agree) > 500_000:
-                self.agree.clear()
-            parts = ([self.texts[before]] if before >= 0 else []) + [self.texts[piece]]
-            known = self.agree[key] = self.merge("".join(parts)) == parts
+        """Whether BPE leaves `piece` whole after the piece `before`; at a start, that is -1."""
+        if len(self.agree) > 500_000:
+            self.agree.clear()
+        parts = ([self.texts[before]] if before >= 0 else []) + [self.texts[piece]]
+        known = self.agree[before, piece] = self.merge("".join(parts)) == parts
         return known
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of a run of characters that no piece crosses."""
-        n, low = len(word), float("-inf")
-        best, last, size = [0.0] + [low] * n, [-1] * (n + 1), [1] * (n + 1)
-        done = 0
-
-        def unknown(end: int) -> None:
-            if word[end - 1] not in self.ids:
-                best[end], last[end], size[end] = best[end - 1] + self.unknown_score, -1, 1
-
+        if self.unigram:
+            return self._best_scored(word)
+        if self.characters.issuperset(word):
+            return self._only_unmerged(word)
+        runs = ("".join(run) for _, run in groupby(word, self.characters.__contains__))
+        return [i for run in runs for i in (self._only_unmerged(run) if run[0] in self.characters else self._spell(run))]
+
+    def _only_unmerged(self, word: str) -> list[int]:
+        """The one way to cut a word of known characters that BPE would leave as it is."""
+        last: list[int | None] = [-1] + [None] * len(word)
+        size, agree = [0] * (len(word) + 1), self.agree
         for at, (piece, length) in self.automaton.iter(word):
             end = at + 1
-            while done < at:
-                done += 1
-                unknown(done)
-            start = end - length
-            if best[start] == low:
-                continue
-            if self.unigram:
-                if (score := best[start] + self.scores[piece]) > best[end]:
+            if last[end] is None and (before := last[end - length]) is not None:
+                fits = agree.get((before, piece))
+                if self._fits(before, piece) if fits is None else fits:
+                    last[end], size[end] = piece, length
+        if last[-1] is None:  # merges of equal score can leave no such way
+            return [self.ids[p] for p in self.merge(word)]
+        out, end = [], len(word)
+        while end:
+            out.append(last[end])
+            end -= size[end]
+        return out[::-1]
+
+    def _best_scored(self, word: str) -> list[int]:
+        """The way to cut a word that has the highest sum of scores; of equal ones, that with the longer last piece."""
+        n, low = len(word), float("-inf")
+        best, last, size = [0.0] + [low] * n, [-1] * (n + 1), [1] * (n + 1)
+        ending: list[list] = [[] for _ in range(n + 1)]
+        for at, found in self.automaton.iter(word):
+            ending[at + 1].append(found)
+        for end in range(1, n + 1):
+            if word[end - 1] not in self.characters:
+                best[end] = best[end - 1] + self.unknown_score
+            for piece, length in ending[end]:
+                if (score := best[end - length] + self.scores[piece]) > best[end]:
                     best[end], last[end], size[end] = score, piece, length
-            elif best[end] == low and self._fits(last[start], piece):
-                best[end], last[end], size[end] = 0.0, piece, length
-        while done < n:
-            done += 1
-            unknown(done)
-        if best[n] == low:  # merges of equal score can leave no such way
-            return [i for p in self.merge(word) for i in self._spell(p)]
-        pieces, end = [], n
+        out, end = [], n
         while end:
-            pieces.append((last[end], end - size[end], end))
+            out.append(self._spell(word[end - 1]) if last[end] < 0 else [last[end]])
             end -= size[end]
-        out: list[int] = []
-        for piece, a, b in reversed(pieces):
-            out += [piece] if piece >= 0 else self._spell(word[a:b])
-        return out
-
-    def _spell(self, piece: str) -> list[int]:
-        if piece in self.ids:
-            return [self.ids[piece]]
-        return [self.unknown] if None in self.byte_ids else [self.byte_ids[b] for b in piece.encode()]
-
-    @staticmethod
-    def words(text: str) -> list[str]:
-        """Runs that no piece crosses, each without the space that it begins with."""
-        if not text:
-            return []
-        if "  " in text or text[0] == " " or text[-1] == " ":
-            return [w[1:] for w in _WORD.findall(SPACE + text.replace(" ", SPACE))]
-        return text.split(" ")
+        return [i for ids in reversed(out) for i in ids]
+
+    def _spell(self, unknown: str) -> list[int]:
+        """Characters that no piece holds, as bytes, or as one unknown piece if the model has none for bytes."""
+        return [self.unknown] if None in self.byte_ids else [self.byte_ids[b] for b in unknown.encode()]
+
+    def words(self, text: str) -> list[str]:
+        """Runs that no piece crosses, in turn; empty ones stand for nothing."""
+        text = SPACE + text.replace(" ", SPACE) if text else ""
+        if self.parts_stops and SPACE * 2 not in text and not _LOOSE_STOP.search(text):
+            return text.replace(SPACE, " " + SPACE).replace(".", " .").replace(",", " ,").replace("\n", " \n ").split(" ")
+        return _WORD.findall(text)
 
     def table(self) -> WordTable:
         """Ids by word, as ``words`` gives them."""
-        return WordTable(lambda words: (self.encode_word(SPACE + w.replace(" ", SPACE)) for w in words), np.int32)
+        return WordTable(lambda words: map(self.encode_word, words), np.int32, max_words=900_000)
 
     def encode(self, text: str) -> list[int]:
-        return [i for w in self.words(text) for i in self.encode_word(SPACE + w)]
+        return [i for w in self.words(text) for i in self.encode_word(w)]
 
     def decode(self, ids: list[int]) -> str:
         """The text that the ids stand for, without the space in front; bytes that are no UTF-8 become U+FFFD."""
