@@ -15,8 +15,8 @@ import numpy as np
 _POSITION_BITS = np.uint64(26)
 _POSITIONS = np.uint64((1 << 26) - 1)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-#: Units handled together; bounds the memory of the arrays below.
-CHUNK_UNITS = 1 << 21
+#: Units handled together, few enough that the arrays below stay in a core's cache.
+CHUNK_UNITS = 1 << 16
 
 
 def mix(values: np.ndarray) -> np.ndarray:

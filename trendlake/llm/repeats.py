@@ -18,7 +18,8 @@ Step 3 is where the ways to search differ; it is passed in as ``search``.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from trendlake.session import ensure_checkpoint_dir
 #: Classes of one anchor that a task searches together; beyond it their windows are counted by digest.
 MAX_CLASSES = 20_000
 #: Bytes of segments searched together.
-SEARCH_BYTES = 1_500_000
+SEARCH_BYTES = 200_000
 _BYTE_VALUES = np.random.default_rng(7).integers(0, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -78,12 +79,12 @@ class WordUnits:
         return b" ".join([w for w, k in zip(units, kept.tolist()) if k])
 
 
-def _segments(units, texts: list, window: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _segments(units, texts: Iterable, window: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Per portion of texts: text number, first window, windows, units before the anchor, anchor, digest."""
     pieces = ((i, at, x[at : at + CHUNK_UNITS + window - 1]) for i, x in enumerate(texts)
               for at in range(0, max(1, len(x) - window + 1), CHUNK_UNITS))
     held, size = [], 0
-    for piece in [*pieces, None]:
+    for piece in chain(pieces, [None]):
         if held and (piece is None or size + len(piece[2]) > CHUNK_UNITS):
             values = np.concatenate([units.values(x) for _, _, x in held])
             bounds = np.cumsum([0] + [len(x) for _, _, x in held])
@@ -105,17 +106,20 @@ def _occurrences(units_type: type, window: int, collapse: bool):
         units = units_type()
         for batch in batches:
             at = 0
-            for texts in portions((x.as_py() or b"" for x in batch.column("text").cast(pa.binary())), 4 * CHUNK_UNITS):
+            for texts in portions((x.as_py() or b"" for x in batch.column("text").cast(pa.binary())), 8_000_000):
                 ids, marks = (batch.column(k).slice(at, len(texts)).to_numpy() for k in ("id", "mark"))
                 at += len(texts)
-                for of, first, n_windows, lead, anchor, digest in _segments(units, [units.split(t) for t in texts], window):
-                    n, shape = np.ones(len(of), np.int64), n_windows << 16 | lead
-                    if collapse:
-                        _, keep, n = np.unique(anchor ^ (digest * 31), return_index=True, return_counts=True)
-                        of, first, shape, anchor, digest = (x[keep] for x in (of, first, shape, anchor, digest))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(x) for x in (anchor, digest, ids[of], marks[of], first, shape, n)],
-                        ["anchor", "digest", "id", "mark", "first", "shape", "n"])
+                found = list(_segments(units, map(units.split, texts), window))
+                if not found:
+                    continue
+                of, first, n_windows, lead, anchor, digest = (np.concatenate(x) for x in zip(*found))
+                n, shape = np.ones(len(of), np.int64), n_windows << 16 | lead
+                if collapse:
+                    _, keep, n = np.unique(anchor ^ (digest * 31), return_index=True, return_counts=True)
+                    of, first, shape, anchor, digest = (x[keep] for x in (of, first, shape, anchor, digest))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (anchor, digest, ids[of], marks[of], first, shape, n)],
+                    ["anchor", "digest", "id", "mark", "first", "shape", "n"])
 
     return run
 
