@@ -120,42 +120,38 @@ def decode_segment(symbols: bytes, frequencies: bytes, blocks: list[dict]) -> np
     return np.concatenate(parts)
 
 
-#: Latin letters whose lower case and composition don't depend on what surrounds them, perhaps with one stop.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+#: Beyond these, lower case and composition of letters can depend on what surrounds them.
+_NOT_LATIN = re.compile("[^\\x00-\\x1b\\x20-\\u012f\\u0131-\\u017f]")
+#: A stop in a run of punctuation, which is encoded as a whole.
+_STOP_IN_RUN = re.compile(r"[.,](?<![^\W_].)(?<!\s.)", re.DOTALL)
 
 
-@lru_cache(maxsize=2)
-def lowercase_word_table(tokenizer_file: str) -> WordTable:
-    """Ids by word for a tokenizer that drops white space, lowers case and splits letters from stops.
+def separate_words(text: str) -> list[str]:
+    """Words whose ids make up the text's, for a tokenizer that drops white space, lowers case and parts letters from stops."""
+    if _NOT_LATIN.search(text) or "<|" in text or _STOP_IN_RUN.search(text):
+        return text.split(" ")
+    return text.lower().replace(".", " .").replace(",", " ,").split()
 
-    Under such a tokenizer a text's ids are those of its words in turn, and a
-    plain word's are those of its lower-case letters, then of its stop.  The
-    table lives as long as the Python worker, so tasks share it.
-    """
+
+@lru_cache(maxsize=2)
+def word_ids(tokenizer_file: str) -> WordTable:
+    """Ids by word; it lives as long as the Python worker, so tasks share it."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    cores: dict[str, list[int]] = {}
 
     def encode(words: list[str]) -> Iterator[list[int]]:
-        if len(cores) > 400_000:
-            cores.clear()
-        parts = [m.groups() if (m := _PLAIN_WORD.fullmatch(w)) else (w, "") for w in words]
-        keys = [(a.lower() if _PLAIN_WORD.fullmatch(a) else a, b) for a, b in parts]
-        new = [k for k in {k for pair in keys for k in pair} if k not in cores]
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            cores.update(zip(some, (e.ids for e in tokenizer.encode_batch_fast(some, add_special_tokens=False))))
-        return (cores[a] + cores[b] if b else cores[a] for a, b in keys)
+        for at in range(0, len(words), 10_000):
+            yield from (e.ids for e in tokenizer.encode_batch_fast(words[at : at + 10_000], add_special_tokens=False))
 
-    return WordTable(encode, np.uint32)
+    return WordTable(encode, np.uint32, max_words=900_000)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
     """Encode every text, end it with ``end_id``, and store all in order of doc_id at ``path``.
 
-    For tokenizers as ``lowercase_word_table`` describes them.  A null text is
+    For tokenizers as ``separate_words`` describes them.  A null text is
     empty: only ``end_id`` stands for it.  Null ids come first; rows with equal
     ids follow each other in order of text.  The file has to be readable under the same
     path on every executor.
@@ -164,7 +160,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         from pyspark import TaskContext
 
         part, number = TaskContext.get().partitionId(), 0
-        table = lowercase_word_table(tokenizer_file)
+        table = word_ids(tokenizer_file)
         ids, sizes, parts, held = [], [], [], 0
 
         def segment() -> pa.RecordBatch:
@@ -174,7 +170,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         for batch in batches:
             at = 0
             for texts in portions(x.as_py() or "" for x in batch.column(1)):
-                values, lengths = table.expand([t.split(" ") for t in texts])
+                values, lengths = table.expand(map(separate_words, texts))
                 ends = np.cumsum(lengths)
                 values = np.insert(values, ends, end_id)
                 lengths, ends = lengths + 1, ends + np.arange(1, len(ends) + 1)

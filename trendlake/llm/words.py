@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from itertools import chain
 
 import numpy as np
 
@@ -37,7 +38,7 @@ class WordTable(dict):
         if self.new:
             found = list(self.encode(self.new))
             sizes = np.fromiter(map(len, found), np.int64, len(found))
-            values = np.fromiter((x for ids in found for x in ids), self.dtype, int(sizes.sum()))
+            values = np.fromiter(chain.from_iterable(found), self.dtype, int(sizes.sum()))
             self.starts = np.append(self.starts, len(self.values) + np.cumsum(sizes) - sizes)
             self.sizes = np.append(self.sizes, sizes)
             self.values = np.append(self.values, values)
@@ -58,7 +59,7 @@ class WordTable(dict):
         return self.values[at], np.diff(ends[bounds])
 
 
-def portions(texts: Iterable, limit: int = 4_000_000, most: int = 30_000) -> Iterable[list]:
+def portions(texts: Iterable, limit: int = 400_000, most: int = 30_000) -> Iterable[list]:
     """Texts in turn, in lists of at most ``limit`` characters or bytes and ``most`` texts; a longer text stands alone."""
     held, size = [], 0
     for text in texts:
