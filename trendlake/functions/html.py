@@ -20,11 +20,15 @@ from pyspark.sql import functions as F
 # Comments (an unclosed one runs to the end), and script or style elements.
 _NOT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\z)"
 
-# An <a ...> start tag; quoted attribute values may contain ">".
-_ANCHOR = r"""(?i)<a(?=[\s/>])((?:[^>"']|"[^"]*"|'[^']*')*)>"""
+# An <a ...> start tag; quoted attribute values may contain ">".  Possessive
+# quantifiers keep long tags from recursing once per character.
+_ANCHOR = r"""(?i)<a(?=[\s/>])((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
 
-# The href attribute inside a start tag: double-quoted, single-quoted or bare.
-_HREF = r"""(?i)(?:^|[\s/])href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'=<>`]+))"""
+# One attribute of a start tag: its name, then perhaps a value in double quotes,
+# in single quotes or bare.
+_NAME = r"""[^\s/>=][^\s/>=]*+"""
+_ATTRIBUTE = rf"""({_NAME}(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+))?+)"""
+_HREF = r"""(?is)^href\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(.*+))$"""
 
 
 def unescape_all(values: Column) -> Column:
@@ -47,7 +51,9 @@ def anchor_hrefs(html_col: str | Column = "html") -> Column:
     page = F.col(html_col) if isinstance(html_col, str) else html_col
     markup = F.regexp_replace(page, _NOT_MARKUP, " ")
     tags = F.regexp_extract_all(markup, F.lit(_ANCHOR), 1)
-    with_href = F.filter(tags, lambda t: t.rlike(_HREF))
-    raw = F.transform(with_href, lambda t: F.concat(
-        F.regexp_extract(t, _HREF, 1), F.regexp_extract(t, _HREF, 2), F.regexp_extract(t, _HREF, 3)))
+    # The first attribute named href counts; text like it inside another value doesn't.
+    hrefs = F.transform(tags, lambda t: F.get(F.filter(
+        F.regexp_extract_all(t, F.lit(_ATTRIBUTE), 1), lambda x: x.rlike(_HREF)), 0))
+    raw = F.transform(F.filter(hrefs, lambda x: x.isNotNull()), lambda x: F.concat(
+        *[F.regexp_extract(x, _HREF, i) for i in (1, 2, 3)]))
     return unescape_all(raw)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.operators.components import linked_components
 from trendlake.operators.tag_stats import question_tag_rows, tag_cooccurrence
 from trendlake.session import ensure_checkpoint_dir
 
@@ -31,31 +32,11 @@ def tag_edges(cooccurrence: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Label each vertex with the least vertex reachable from it.
-
-    Labels spread along edges, each vertex keeping the least label it has
-    seen, until no label changes.
-    """
-    ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.select("src", "dst").cache()
-    labels = vertices.select(F.col("tag"), F.col("tag").alias("label"))
-    for _ in range(max_iterations):
-        sent = edges.join(labels, edges["src"] == labels["tag"]).select(F.col("dst").alias("tag"), "label")
-        updated = labels.unionByName(sent).groupBy("tag").agg(F.min("label").alias("label"))
-        updated = (updated.join(labels.withColumnRenamed("label", "_old"), "tag")
-                   .withColumn("_changed", F.col("label") != F.col("_old")).drop("_old").checkpoint())
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    edges.unpersist()
-    return labels
-
-
 def tag_graph_components(posts: DataFrame) -> DataFrame:
     """Connected topic clusters of tags: component (least tag) and its size."""
-    labels = connected_components(tag_vertices(posts), tag_edges(tag_cooccurrence(posts)))
+    linked = linked_components(tag_cooccurrence(posts).select("tag_a", "tag_b"))
+    labels = (tag_vertices(posts).join(linked.withColumnRenamed("node", "tag"), "tag", "left")
+              .select("tag", F.coalesce("component", "tag").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("tag", F.col("label").alias("component"), "size")
 
@@ -65,7 +46,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     """Weighted PageRank with dangling mass spread evenly; ranks sum to 1.
 
     Iterates r(v) = (1-d)/N + d * (sum_u r(u) w(u,v) / W(u) + D/N) until the
-    total change is below ``tolerance``.
+    total change is below ``tolerance``; raises RuntimeError if that takes
+    more than ``max_iterations`` rounds.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     n = vertices.count()
@@ -94,6 +76,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
         ranks = updated.drop("_old")
         if delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_iterations} rounds")
     links.unpersist()
     return ranks.select("tag", F.col("rank").alias("pagerank"))
 
@@ -114,7 +98,8 @@ def hits_authorities(edges: DataFrame, tolerance: float = 1e-12, max_iterations:
 
     Hubs start at 1; authorities sum their users' hubs, hubs sum their
     posts' authorities, and both are scaled to unit Euclidean length each
-    round until the authorities stop changing.
+    round until the authorities stop changing; raises RuntimeError if that
+    takes more than ``max_iterations`` rounds.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.cache()
@@ -139,6 +124,8 @@ def hits_authorities(edges: DataFrame, tolerance: float = 1e-12, max_iterations:
                 auth = new_auth
                 break
         auth = new_auth
+    else:
+        raise RuntimeError(f"authorities still change by {delta} after {max_iterations} rounds")
     edges.unpersist()
     return auth.select("_PostId", F.when(F.col("authority") < 1e-12, 0.0)
                        .otherwise(F.col("authority")).alias("authority"))

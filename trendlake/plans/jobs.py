@@ -56,8 +56,17 @@ def ingest_dump(spark: SparkSession, lines: DataFrame, lake_path: str, staging:
     for kind in xml_dump.EVENT_KINDS:
         lake.write_events(xml_dump.records_of(parsed, kind, keep_line=False), f"{lake_path}/{kind}")
     xml_dump.rejected_lines(parsed).write.mode("append").parquet(f"{lake_path}/rejected")
-    return xml_dump.ingest_report(parsed).select(
-        "file_name", "site", "kind", "record_lines", "parsed_rows", "rejected_rows")
+    return _report_every_file(lines, parsed)
+
+
+def _report_every_file(lines: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Counts per dump file, zeros for a file without record lines."""
+    counts = xml_dump.ingest_report(parsed).drop("site", "kind")
+    file_name = F.substring_index("file_name", "/", -1)
+    kind = F.coalesce(*[F.when(file_name == name, kind) for kind, name in KIND_FILES.items()])
+    return (lines.select("file_name").distinct().join(counts, "file_name", "left")
+            .select("file_name", xml_dump.site_of("file_name").alias("site"), kind.alias("kind"),
+                    *[F.coalesce(c, F.lit(0)).alias(c) for c in ("record_lines", "parsed_rows", "rejected_rows")]))
 
 
 def ingest_dump_files(spark: SparkSession, dump_path: str, lake_path: str, staging: str) -> DataFrame:
@@ -89,8 +98,9 @@ def ingest_dump_resumable(spark: SparkSession, lines: DataFrame, lake_path: str,
     for kind in xml_dump.EVENT_KINDS:
         lake.write_events(xml_dump.records_of(parsed, kind, keep_line=False), f"{lake_path}/{kind}",
                           mode="overwrite", extra_partitions=("site",))
-    (xml_dump.rejected_lines(parsed).withColumn("site", xml_dump.site_of("file_name"))
-     .write.mode("overwrite").options(**dyn).partitionBy("site").parquet(f"{lake_path}/rejected"))
+    # One folder per file, so that files of a site ingested earlier keep their lines.
+    (xml_dump.rejected_lines(parsed).withColumns({"site": xml_dump.site_of("file_name"), "file": F.substring_index("file_name", "/", -1)})
+     .write.mode("overwrite").options(**dyn).partitionBy("site", "file").parquet(f"{lake_path}/rejected"))
     report = xml_dump.ingest_report(parsed)
     report.select("file_name", F.current_timestamp().alias("ingested_at")).write.mode("append").parquet(manifest)
     return report
@@ -104,7 +114,8 @@ def stored_file_counts(spark: SparkSession, lake_path: str) -> DataFrame:
         parts.append(stored.groupBy(F.concat(F.col("site"), F.lit("/" + base)).alias("file_name"))
                      .agg(F.count(F.lit(1)).alias("stored_rows")))
     stored_rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    rejected = (spark.read.parquet(f"{lake_path}/rejected").groupBy("file_name")
+    # A clean dump leaves no file to take the schema from.
+    rejected = (spark.read.schema("file_name string").parquet(f"{lake_path}/rejected").groupBy("file_name")
                 .agg(F.count(F.lit(1)).alias("quarantined")))
     return (stored_rows.join(rejected, "file_name", "full")
             .select("file_name", F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"),
