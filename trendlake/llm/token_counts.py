@@ -75,7 +75,7 @@ def _postings(codes: np.ndarray, docs: np.ndarray, n_docs: int) -> tuple[np.ndar
 
 
 def _frequencies(tokenizer_file: str):
-    """Documents to rows of (block, pretoken, postings), and one row of (block, doc_ids, n_bytes)."""
+    """Documents to rows of (block, pretoken, postings), and one row per block that has its ids and sizes instead."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
@@ -100,17 +100,15 @@ def _frequencies(tokenizer_file: str):
                 of, postings, sizes = _postings(values.astype(np.int64), docs, len(texts))
                 bounds = np.append(0, np.cumsum(2 * sizes)).astype(np.int32)
                 words = pa.array(list(codes), pa.string()).take(pa.array(of))
-                n, none = len(of), pa.nulls
+                n = len(of)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(n, block)), words, pa.Array.from_buffers(
-                        pa.binary(), n, [None, pa.py_buffer(bounds), pa.py_buffer(postings.tobytes())]),
-                     none(n, pa.list_(pa.int64())), none(n, pa.list_(pa.int64()))],
-                    ["block", "pretoken", "postings", "doc_ids", "n_bytes"])
+                        pa.binary(), n, [None, pa.py_buffer(bounds), pa.py_buffer(postings.tobytes())])],
+                    ["block", "pretoken", "postings"])
+                ids = batch.column(0).slice(at, len(texts)).to_pylist()
+                head = np.array([[i or 0, i is None, len(t.encode())] for i, t in zip(ids, texts)], "<i8")
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([block]), none(1, pa.string()), none(1, pa.binary()),
-                     pa.array([batch.column(0).slice(at, len(texts)).to_pylist()], pa.list_(pa.int64())),
-                     pa.array([[len(t.encode()) for t in texts]], pa.list_(pa.int64()))],
-                    ["block", "pretoken", "postings", "doc_ids", "n_bytes"])
+                    [pa.array([block]), pa.nulls(1, pa.string()), pa.array([head.tobytes()], pa.binary())], ["block", "pretoken", "postings"])
                 at += len(texts)
                 block += 1
 
@@ -140,7 +138,10 @@ def _count_pieces(tokenizer_file: str):
             head = batch.filter(batch.column(1).is_null())
             if head.num_rows:
                 none = pa.nulls(head.num_rows, pa.binary())
-                yield pa.RecordBatch.from_arrays([head.column(0), none, none, head.column(3), head.column(4)],
+                ids, missing, sizes = zip(*(np.frombuffer(x.as_py(), "<i8").reshape(-1, 3).T for x in head.column(2)))
+                ids = [[None if m else i for i, m in zip(a.tolist(), b.tolist())] for a, b in zip(ids, missing)]
+                yield pa.RecordBatch.from_arrays([head.column(0), none, none, pa.array(ids, pa.list_(pa.int64())),
+                                                  pa.array([x.tolist() for x in sizes], pa.list_(pa.int64()))],
                                                  ["block", "docs", "pieces", "doc_ids", "n_bytes"])
             rows = batch.filter(batch.column(1).is_valid())
             if not rows.num_rows:
@@ -187,7 +188,7 @@ def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         _frequencies(tokenizer_file),
-        "block long, pretoken string, postings binary, doc_ids array<long>, n_bytes array<long>")
+        "block long, pretoken string, postings binary")
     alone = F.when(F.col("pretoken").isNull() | (F.length("postings") > 2 * COMMON), F.col("block"))
     return (rows.repartition("pretoken", alone)
             .mapInArrow(_count_pieces(tokenizer_file), "block long, docs binary, pieces binary, doc_ids array<long>, n_bytes array<long>")
