@@ -53,6 +53,8 @@ def test_no_python_evaluation_in_core_plans(spark, sf001, name):
 def test_single_request_top_k_avoids_a_global_sort(spark, sf001):
     plan = plan_of(reports.popular_posts(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+    ranked = next(line for line in plan.splitlines() if "TakeOrderedAndProject" in line)
+    assert "_PostId" in ranked and "_Body" not in ranked
 
 
 @pytest.mark.parametrize("name", ["popular_posts_batch", "tag_leaderboard", "related_tags"])

@@ -112,6 +112,28 @@ def test_history_and_catchup_equal_backfill(spark, sf0001, folder):
     assert {r.date: r.feed_rows for r in report.collect()} == counts
 
 
+def test_a_date_computed_again_to_nothing_loses_its_rows(spark, sf0001, folder):
+    votes, comments, posts = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("votes", "comments", "posts"))
+    days = [dt.date(2024, 4, d) for d in (5, 6, 7)]
+    before = rows_of(jobs.daily_catchup(spark, votes, comments, posts, days[0], days[-1], folder))
+    after = jobs.daily_catchup(spark, votes.limit(0), comments.limit(0), posts, days[0], days[-1], folder, recompute=(days[1],))
+    assert rows_of(after) == [r for r in before if r[-1] != days[1]]
+
+
+def test_backfill_of_chosen_dates(spark, sf0001):
+    votes, comments, posts = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("votes", "comments", "posts"))
+    chosen = [dt.date(2024, 4, 2), dt.date(2024, 4, 9)]
+    every = rows_of(feed_backfill(votes, comments, posts, *chosen))
+    assert rows_of(feed_backfill(votes, comments, posts, *chosen, chosen)) == [r for r in every if r[-1] in chosen]
+
+
+def test_a_day_has_few_files(spark, sf0001, folder):
+    votes = spark.read.parquet(f"{sf0001}/votes.parquet").repartition(16)
+    lake.write_events(votes, folder)
+    files = lake.read_events(spark, folder).select("date", F.input_file_name().alias("file")).distinct()
+    assert files.groupBy("date").count().agg(F.max("count")).first()[0] == 1
+
+
 def test_ingest_report_counts_every_record_line(spark, sf0001):
     for r in reports.ingest_dump(spark, sf0001).collect():
         assert r.parsed_rows + r.rejected_rows == r.record_lines

@@ -73,11 +73,6 @@ def with_event_date(df: DataFrame, ts: str = "_CreationDate", name: str = "date"
     return df.withColumn(name, event_day(ts))
 
 
-def stamp(df: DataFrame, as_of: dt.date, name: str = "date") -> DataFrame:
-    """Label every row with the run's as-of date."""
-    return df.withColumn(name, F.lit(parse_day(as_of)))
-
-
 def horizon_start(as_of: dt.date, days: int) -> Column:
     """Exclusive lower bound of an N-day horizon ending on ``as_of``."""
     return F.date_sub(F.lit(as_of), days)

@@ -85,7 +85,7 @@ def daily_activity(votes: DataFrame, comments: DataFrame,
 
 def backfill_activity(votes: DataFrame, comments: DataFrame,
                       start: dt.date, end: dt.date,
-                      horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
+                      horizons: tuple[int, ...] = HORIZONS, dates: list[dt.date] | None = None) -> DataFrame:
     """Per post and as-of date in ``[start, end]``, the counts of every horizon.
 
     Events are first reduced to one row per post and day (partial
@@ -94,13 +94,15 @@ def backfill_activity(votes: DataFrame, comments: DataFrame,
     dates clipped to the range, and a second aggregation sums them.  The
     daily rows are hash-partitioned by ``_PostId`` before the fan-out, so the
     second aggregation and the join to posts need no further shuffle of the
-    activity side.
+    activity side.  With ``dates`` given, only these as-of dates are computed.
     """
     longest = max(horizons)
     daily = daily_activity(votes, comments, start - dt.timedelta(days=longest - 1), end)
     targets = F.sequence(
         F.greatest(F.col("day"), F.lit(start)),
         F.least(F.date_add(F.col("day"), longest - 1), F.lit(end)))
+    if dates is not None:
+        targets = F.array_intersect(targets, F.array(*map(F.lit, dates)))
     fanned = (daily.repartition("_PostId")
               .select("_PostId", "day", "favorites", "comments",
                       F.explode(targets).alias("date"))
@@ -119,14 +121,14 @@ def backfill_activity(votes: DataFrame, comments: DataFrame,
 
 
 def feed_backfill(votes: DataFrame, comments: DataFrame, posts: DataFrame,
-                  start: str | dt.date, end: str | dt.date) -> DataFrame:
+                  start: str | dt.date, end: str | dt.date, dates: list[dt.date] | None = None) -> DataFrame:
     """The feed of every as-of date in ``[start, end]``, computed in one job.
 
     Equals the union of ``trending_feed(a)`` over the range; an empty range
-    (``end < start``) gives no rows.
+    (``end < start``) gives no rows.  With ``dates`` given, only these are computed.
     """
     first, last = parse_day(start), parse_day(end)
-    activity = backfill_activity(votes, comments, first, last)
+    activity = backfill_activity(votes, comments, first, last, dates=dates)
     if last < first:
         activity = activity.where(F.lit(False))
     return project_feed(attach_questions(activity, posts))

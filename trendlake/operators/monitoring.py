@@ -262,7 +262,7 @@ def feed_churn(votes: DataFrame, comments: DataFrame, posts: DataFrame,
 def request_coverage(answers: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
     """Per submission day and valid metric: requests, those answered, those with a full k rows.
 
-    ``answers`` is the result of ``popular_posts_batch`` for ``requests``;
+    ``answers`` has a row per request and answer, as ``ranking.answer_ranks`` gives;
     requests with an invalid metric are left to ``rejected_requests``.
     """
     sizes = answers.groupBy("request_id").agg(F.count(F.lit(1)).alias("_rows"))

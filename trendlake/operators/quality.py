@@ -7,14 +7,13 @@ that share an ``_Id`` are copies.  Where a check counts votes or comments
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.dates import event_day
 from trendlake.operators.activity import favorites
 from trendlake.operators.feed import questions
+from trendlake.session import ensure_checkpoint_dir
 
 UP, DOWN = 2, 3
 
@@ -80,13 +79,20 @@ def orphan_events(votes: DataFrame, comments: DataFrame, posts: DataFrame) -> Da
 
 
 def duplicate_event_rows(votes: DataFrame, comments: DataFrame) -> DataFrame:
-    """Ids held by more than one row, with whether all their rows are identical."""
+    """Ids held by more than one row, with whether all their rows are identical.
+
+    Rows are compared by two 64-bit hashes of their content, so texts are
+    hashed where they are read and never shuffled.
+    """
     parts = []
     for name, events in (("votes", votes), ("comments", comments)):
-        variants = events.groupBy(*events.columns).agg(F.count(F.lit(1)).alias("_n"))
-        per_id = variants.groupBy("_Id").agg(
-            F.sum("_n").cast("bigint").alias("copies"),
-            (F.count(F.lit(1)) == 1).alias("identical"))
+        # JSON names each field and leaves out nulls, so different rows give different text.
+        content = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in events.columns]))
+        rows = events.select("_Id", content.alias("_c")).select(
+            "_Id", F.xxhash64("_c").alias("_a"), F.xxhash64(F.lit(1), "_c").alias("_b"))
+        per_id = rows.groupBy("_Id").agg(
+            F.count(F.lit(1)).alias("copies"),
+            ((F.min("_a") == F.max("_a")) & (F.min("_b") == F.max("_b"))).alias("identical"))
         parts.append(per_id.where(F.col("copies") > 1)
                      .select(F.lit(name).alias("table_name"), "_Id", "copies", "identical"))
     return parts[0].unionByName(parts[1])
@@ -139,9 +145,12 @@ def late_votes(votes: DataFrame, slack_days: int = 1, block: int = ARRIVAL_BLOCK
     Arrival order is ``_Id`` order; copies of a vote count once and votes
     without a day are ignored.  The latest earlier day comes from
     ``latest_day_before``, so no task orders more than one block of votes.
+    Three of its branches read the votes without copies, which are therefore checkpointed once.
     """
-    dedup = dedup_votes(votes).select("_Id", "_PostId", event_day("_CreationDate").alias("date"))
-    scanned = latest_day_before(dedup.where(F.col("date").isNotNull()), block)
+    ensure_checkpoint_dir(votes.sparkSession)
+    dated = (dedup_votes(votes).select("_Id", "_PostId", event_day("_CreationDate").alias("date"))
+             .where(F.col("date").isNotNull()).checkpoint())
+    scanned = latest_day_before(dated, block)
     late = scanned.where(F.col("prior_max").isNotNull()
                          & (F.col("date") < F.date_sub(F.col("prior_max"), slack_days)))
     return late.select("_Id", "_PostId", "date", "prior_max",
@@ -158,8 +167,3 @@ def score_from_votes(votes: DataFrame, posts: DataFrame) -> DataFrame:
                           counted["_PostId"] == F.col("_Id"))
     return joined.select("_Id", "up", "down", (F.col("up") - F.col("down")).alias("net"), "snapshot",
                          (F.col("snapshot") - (F.col("up") - F.col("down"))).alias("gap"))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """Union by column name."""
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -24,6 +24,7 @@ from trendlake.operators.feed import FEED_COLUMNS
 from trendlake.session import ensure_checkpoint_dir
 
 RESULT_COLUMNS = FEED_COLUMNS[:12]
+TEXT_COLUMNS = ("_Title", "_Body")
 
 
 def _order(value: str | Column = "metric_value") -> list[Column]:
@@ -44,17 +45,26 @@ def top_k_per_group(df: DataFrame, groups: list[str], value: str | Column = "met
     return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def with_metric(feed: DataFrame, metric: str) -> DataFrame:
-    """Rows whose metric value is not null; zeros stay."""
-    return feed.where(metric_column(metric).isNotNull())
+def with_texts(answers: DataFrame, posts: DataFrame) -> DataFrame:
+    """Add title and body to ranked answers."""
+    return answers.join(posts.select(F.col("_Id").alias("_PostId"), *TEXT_COLUMNS), "_PostId")
 
 
-def popular_posts(feed: DataFrame, tag_text: str | None, metric: str, k: int = 10) -> DataFrame:
-    """Answer one request on one feed: rank, then the feed's first 12 columns."""
+def popular_posts(feed: DataFrame, tag_text: str | None, metric: str, k: int = 10,
+                  posts: DataFrame | None = None) -> DataFrame:
+    """Answer one request on one feed: rank, then the feed's first 12 columns.
+
+    With ``posts`` given, only the k winners take their texts from it, so a
+    feed built for this request never moves the bodies of all its questions.
+    """
     col = metric_column(metric)
     tokens = query_tokens(F.lit(tag_text).cast("string"))
+    if posts is not None:
+        feed = feed.drop(*TEXT_COLUMNS)
     matches = feed.where(has_all_tags("tags", tokens) & col.isNotNull())
     ranked = top_k(matches.withColumn("metric_value", col), "metric_value", k)
+    if posts is not None:
+        ranked = with_texts(ranked, posts)
     return ranked.select(F.col("rank").cast("int"), *RESULT_COLUMNS)
 
 
@@ -107,13 +117,20 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
         F.when(F.col("metric").isNull(), "missing").otherwise("unknown").alias("reason"))
 
 
-def popular_posts_batch(feed: DataFrame, requests: DataFrame, k: int = 10,
-                        materialize: bool = True) -> DataFrame:
-    """Answer every request at once, as ``popular_posts`` answers each alone.
+def _valid_requests(requests: DataFrame) -> DataFrame:
+    """Requests with a valid metric, each with the key of its query.
+
+    Equal requests give equal answers, so answers are found per distinct
+    query: the sorted distinct tokens plus the metric.
+    """
+    reqs = (requests.where(is_valid_metric("metric"))
+            .select("request_id", "metric", F.array_sort(F.array_distinct(query_tokens("tag_text"))).alias("tokens")))
+    # Tokens hold no white space, so joining them with a space is a lossless key.
+    return reqs.withColumn("query_key", F.concat_ws(" ", "tokens"))
 
-    Requests with an invalid metric yield nothing (see ``rejected_requests``).
-    Equal requests give equal answers, so requests are first reduced to
-    distinct queries: the sorted distinct tokens plus the metric.
+
+def _rank_queries(feed: DataFrame, reqs: DataFrame, k: int) -> DataFrame:
+    """The top k of every distinct query: ``query_key, metric, rank, _PostId``.
 
     * A query with tokens probes the feed through its rarest token (fewest
       feed rows carry it), an equi-join on one tag instead of a join on a
@@ -121,22 +138,8 @@ def popular_posts_batch(feed: DataFrame, requests: DataFrame, k: int = 10,
       Candidates are checked for the remaining tokens and ranked per query.
     * A query without tokens is the unfiltered top-k of its metric, computed
       once per metric.
-
-    Answers are joined back to request ids and then to the feed's columns;
-    only k rows per query reach those joins.  The feed is read by several
-    branches, so unless ``materialize`` is off it is checkpointed once to
-    the shared checkpoint folder instead of being recomputed per branch.
     """
-    tokens = query_tokens("tag_text")
-    reqs = (requests.where(is_valid_metric("metric"))
-            .select("request_id", "metric", F.array_sort(F.array_distinct(tokens)).alias("tokens")))
-    # Tokens hold no white space, so joining them with a space is a lossless key.
-    reqs = reqs.withColumn("query_key", F.concat_ws(" ", "tokens"))
     queries = reqs.select("query_key", "tokens", "metric").distinct()
-
-    if materialize:
-        ensure_checkpoint_dir(feed.sparkSession)
-        feed = feed.select(*RESULT_COLUMNS).checkpoint()
     rows = feed.select("_PostId", "tags", *METRICS.values())
     feed_tags = rows.select("_PostId", "tags", *METRICS.values(),
                             F.explode(distinct_tags("tags")).alias("tag"))
@@ -159,10 +162,42 @@ def popular_posts_batch(feed: DataFrame, requests: DataFrame, k: int = 10,
     untagged = queries.where(F.size("tokens") == 0).select("query_key", "metric")
     metric_top = top_k_per_group(unpivot_metrics(rows), ["metric"], "metric_value", k)
     untagged_top = untagged.join(metric_top, "metric")
+    return (tagged_top.select("query_key", "metric", "rank", "_PostId")
+            .unionByName(untagged_top.select("query_key", "metric", "rank", "_PostId")))
+
+
+def _stored_once(feed: DataFrame, columns: list[str]) -> DataFrame:
+    ensure_checkpoint_dir(feed.sparkSession)
+    return feed.select(*columns).checkpoint()
+
+
+def answer_ranks(feed: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
+    """Which posts answer each request, without their columns: ``request_id, rank, _PostId``."""
+    reqs = _valid_requests(requests)
+    feed = _stored_once(feed, ["_PostId", "tags", *METRICS.values()])
+    answers = _rank_queries(feed, reqs, k)
+    return (reqs.select("request_id", "query_key", "metric").join(answers, ["query_key", "metric"])
+            .select("request_id", F.col("rank").cast("int"), "_PostId"))
 
-    answers = (tagged_top.select("query_key", "metric", "rank", "_PostId")
-               .unionByName(untagged_top.select("query_key", "metric", "rank", "_PostId")))
-    per_request = reqs.select("request_id", "query_key", "metric").join(answers, ["query_key", "metric"])
-    details = feed.select(*RESULT_COLUMNS)
-    return (per_request.join(details, "_PostId")
+
+def popular_posts_batch(feed: DataFrame, requests: DataFrame, k: int = 10,
+                        materialize: bool = True, posts: DataFrame | None = None) -> DataFrame:
+    """Answer every request at once, as ``popular_posts`` answers each alone.
+
+    Requests with an invalid metric yield nothing (see ``rejected_requests``).
+    Several branches read the feed, so unless ``materialize`` is off (for a
+    feed that is stored already) it is checkpointed once to the shared
+    checkpoint folder.  With ``posts`` given, texts are left out of that copy
+    and only winners take theirs from it.  Answers get their columns per
+    distinct query, before they meet the requests, of which very many may ask the same.
+    """
+    reqs = _valid_requests(requests)
+    if posts is not None:
+        feed = feed.drop(*TEXT_COLUMNS)
+    columns = [c for c in RESULT_COLUMNS if c in feed.columns]
+    feed = _stored_once(feed, columns) if materialize else feed.select(*columns)
+    answers = _rank_queries(feed, reqs, k).join(feed, "_PostId")
+    if posts is not None:
+        answers = with_texts(answers, posts)
+    return (reqs.select("request_id", "query_key", "metric").join(answers, ["query_key", "metric"])
             .select("request_id", F.col("rank").cast("int"), *RESULT_COLUMNS))

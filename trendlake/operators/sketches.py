@@ -25,6 +25,7 @@ from trendlake.operators.activity import favorites
 from trendlake.operators.feed import questions
 from trendlake.operators.ranking import unpivot_metrics
 from trendlake.operators.tag_stats import question_tag_rows
+from trendlake.session import ensure_checkpoint_dir
 
 HLL_LG_K = 14
 
@@ -48,16 +49,17 @@ def approx_daily_active_posts(votes: DataFrame, comments: DataFrame, lg_k: int =
 
 
 def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary of weighted ``(item, weight)`` rows."""
+    """Per-partition Misra-Gries summary of weighted ``(item, weight)`` rows; the null item holds the partition's total."""
     def summarize(batches):
-        summary = pd.Series(dtype="float64")
+        summary, total = pd.Series(dtype="float64"), 0.0
         for batch in batches:
+            total += batch["weight"].sum()
             counts = batch.groupby("item")["weight"].sum()
             summary = summary.add(counts, fill_value=0.0)
             if len(summary) > counters:
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"item": summary.index.astype(str), "weight": summary.values})
+        yield pd.DataFrame({"item": [*summary.index.astype(str), None], "weight": [*summary.values, total]})
     return summarize
 
 
@@ -67,16 +69,18 @@ def heavy_hitters(items: DataFrame, phi: float, eps: float) -> DataFrame:
     ``items`` has ``item`` (string) and ``weight`` columns.  Every item with
     weight >= phi * total is returned, none below (phi - eps) * total, and
     each estimate is within eps * total of the true weight (from below).
+    The input is read once; what is checkpointed has at most ``1 / eps`` rows a partition.
     """
     counters = math.ceil(1.0 / eps)
-    total = items.agg(F.sum("weight")).first()[0] or 0.0
-    local = items.select("item", F.col("weight").cast("double")).mapInPandas(
-        _misra_gries(counters), "item string, weight double")
-    merged = local.groupBy("item").agg(F.sum("weight").alias("weight"))
-    kept = merged.orderBy(F.col("weight").desc()).limit(counters + 1)
-    cut_row = kept.orderBy("weight").limit(1).collect() if kept.count() > counters else []
-    cut = cut_row[0].weight if cut_row else 0.0
-    summary = merged.withColumn("weight", F.col("weight") - F.lit(cut)).where(F.col("weight") > 0)
+    ensure_checkpoint_dir(items.sparkSession)
+    merged = (items.select("item", F.col("weight").cast("double"))
+              .mapInPandas(_misra_gries(counters), "item string, weight double")
+              .groupBy("item").agg(F.sum("weight").alias("weight")).checkpoint())
+    totals, counts = merged.where(F.col("item").isNull()).collect(), merged.where(F.col("item").isNotNull())
+    total = totals[0].weight if totals else 0.0
+    beyond = counts.orderBy(F.col("weight").desc()).offset(counters).limit(1).collect()
+    cut = beyond[0].weight if beyond else 0.0
+    summary = counts.withColumn("weight", F.col("weight") - F.lit(cut)).where(F.col("weight") > 0)
     return summary.where(F.col("weight") >= (phi - eps) * total)
 
 

@@ -9,10 +9,13 @@ folder), which also cuts the lineage a lost executor would otherwise replay.
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import StringType, StructField, StructType
 
 from trendlake.functions.dates import days_in, parse_day
 from trendlake.operators.feed import feed_backfill, trending_feed
@@ -143,19 +146,46 @@ def refresh_feed(spark: SparkSession, votes_path: str, comments_path: str, posts
 
 # Histories -------------------------------------------------------------------
 
-def write_feed_history(feed: DataFrame, path: str) -> None:
-    """Store feed rows in one folder per as-of date, replacing only those dates."""
-    (feed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(path))
+def write_feed_history(feed: DataFrame, path: str, dates: list[dt.date]) -> None:
+    """Make ``feed`` the stored feed of ``dates``, leaving all other dates as they are.
+
+    Rows go beside older versions of their date (``date=<day>/version=<run>``).
+    Only then ``_current`` gets a row per date, which makes the new version
+    the one that ``read_feed_history`` returns.  So a run stopped at any point
+    changes nothing, and a date whose feed is now empty shows no old rows.
+    """
+    version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    (feed.withColumn("version", F.lit(version)).hint("rebalance", "date")
+     .write.mode("append").partitionBy("date", "version").parquet(path))
+    (feed.sparkSession.createDataFrame([(d, version) for d in dates], "date date, version string").coalesce(1)
+     .write.mode("append").parquet(f"{path}/_current"))
+
+
+def _current_versions(spark: SparkSession, path: str, first: dt.date, last: dt.date) -> DataFrame:
+    """The current version of each stored date in ``[first, last]``."""
+    found = (spark.read.parquet(f"{path}/_current") if _exists(spark, f"{path}/_current")
+             else spark.createDataFrame([], "date date, version string"))
+    return (found.where((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(last)))
+            .groupBy("date").agg(F.max("version").alias("version")))
+
+
+def read_feed_history(spark: SparkSession, path: str, first: dt.date, last: dt.date, schema: StructType) -> DataFrame:
+    """Stored feeds of ``[first, last]``, with the columns of ``schema``; dates never stored give no rows."""
+    current = _current_versions(spark, path, first, last)
+    if current.isEmpty():
+        return spark.createDataFrame([], schema)
+    stored = spark.read.schema(StructType([*schema.fields, StructField("version", StringType())])).parquet(path)
+    return (stored.where((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(last)))
+            .join(current, ["date", "version"], "left_semi").select(*schema.names))
 
 
 def feed_history_folder(spark: SparkSession, votes: DataFrame, comments: DataFrame, posts: DataFrame,
                         start: str | dt.date, end: str | dt.date, path: str) -> DataFrame:
     """Write the feeds of ``[start, end]`` by as-of date; report rows per date."""
-    write_feed_history(feed_backfill(votes, comments, posts, start, end), path)
-    stored = spark.read.parquet(path)
     first, last = parse_day(start), parse_day(end)
-    return (stored.where((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(last)))
+    feed = feed_backfill(votes, comments, posts, first, last)
+    write_feed_history(feed, path, days_in(first, last))
+    return (read_feed_history(spark, path, first, last, feed.schema)
             .groupBy("date").agg(F.count(F.lit(1)).alias("feed_rows"),
                                  F.sum("num_favorites_28d").cast("bigint").alias("favorites_28d")))
 
@@ -165,29 +195,17 @@ def daily_catchup(spark: SparkSession, votes: DataFrame, comments: DataFrame, po
                   recompute: tuple[dt.date, ...] = ()) -> DataFrame:
     """Fill every missing as-of date of ``[start, end]`` into a dated feed history.
 
-    Completed dates are listed in ``<path>/_complete``, written only after
-    their rows are committed.  Missing dates (plus any in ``recompute``) are
-    built in one backfill job and written with dynamic partition overwrite,
-    so a date computed again replaces its rows and a run stopped at any
-    point can simply be started again.  Returns the history for the range.
+    Missing dates (plus any in ``recompute``), and no others, are built in one
+    backfill job.  A date counts as complete once its rows are committed, so
+    a run stopped at any point can simply be started again.  Returns the
+    history for the range.
     """
     first, last = parse_day(start), parse_day(end)
-    marker = f"{path}/_complete"
-    done: set[dt.date] = set()
-    if _exists(spark, marker):
-        done = {r.date for r in spark.read.parquet(marker)
-                .where((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(last)))
-                .select("date").distinct().collect()}
-    wanted = [d for d in days_in(first, last) if d not in done or d in set(recompute)]
+    done = {r.date for r in _current_versions(spark, path, first, last).collect()} - set(recompute)
+    wanted = [d for d in days_in(first, last) if d not in done]
     if wanted:
-        feed = feed_backfill(votes, comments, posts, min(wanted), max(wanted))
-        feed = feed.where(F.col("date").isin(wanted))
-        write_feed_history(feed, path)
-        spark.createDataFrame([(d,) for d in wanted], "date date").write.mode("append").parquet(marker)
-    if not _exists(spark, path):
-        return feed_backfill(votes, comments, posts, first, last).where(F.lit(False))
-    stored = spark.read.parquet(path)
-    return stored.where((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(last)))
+        write_feed_history(feed_backfill(votes, comments, posts, min(wanted), max(wanted), wanted), path, wanted)
+    return read_feed_history(spark, path, first, last, feed_backfill(votes, comments, posts, first, last).schema)
 
 
 # Lake maintenance ------------------------------------------------------------

@@ -18,7 +18,7 @@ from trendlake.functions.dates import days_in
 from trendlake.operators import (
     activity, feed as feed_ops, graph, models, monitoring, quality, ranking, sketches, tag_stats,
 )
-from trendlake.plans import jobs
+from trendlake.plans import jobs, sql_views
 from trendlake.session import run_dir
 from trendlake.sources import archive, jdbc, lake as lake_io, xml_dump
 from trendlake.tables import load
@@ -74,6 +74,10 @@ def trending_feed(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> Dat
     return _feed(spark, base, as_of)
 
 
+def trending_feed_sql(spark: SparkSession, base: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return sql_views.trending_feed_sql(spark, *_events(spark, base), as_of)
+
+
 def feed_backfill(spark: SparkSession, base: str, start: dt.date = SPAN_START,
                   end: dt.date = SPAN_END) -> DataFrame:
     votes, comments, posts = _events(spark, base)
@@ -82,7 +86,7 @@ def feed_backfill(spark: SparkSession, base: str, start: dt.date = SPAN_START,
 
 def popular_posts(spark: SparkSession, base: str, as_of: dt.date = AS_OF,
                   tag_text: str = TAG_TEXT, metric: str = METRIC, k: int = 10) -> DataFrame:
-    return ranking.popular_posts(_feed(spark, base, as_of), tag_text, metric, k)
+    return ranking.popular_posts(_feed(spark, base, as_of), tag_text, metric, k, load(spark, base, "posts"))
 
 
 def popular_posts_all_metrics(spark: SparkSession, base: str, as_of: dt.date = AS_OF,
@@ -91,7 +95,8 @@ def popular_posts_all_metrics(spark: SparkSession, base: str, as_of: dt.date = A
 
 
 def popular_posts_batch(spark: SparkSession, base: str, as_of: dt.date = AS_OF, k: int = 10) -> DataFrame:
-    return ranking.popular_posts_batch(_feed(spark, base, as_of), load(spark, base, "feed_requests"), k)
+    return ranking.popular_posts_batch(_feed(spark, base, as_of), load(spark, base, "feed_requests"), k,
+                                       posts=load(spark, base, "posts"))
 
 
 def tag_leaderboard(spark: SparkSession, base: str, as_of: dt.date = AS_OF,
@@ -293,9 +298,12 @@ def _served(spark: SparkSession) -> tuple[str, str]:
 
 
 def refresh_feed(spark: SparkSession, base: str, as_of: str = AS_OF.isoformat()) -> DataFrame:
+    """The daily job on events stored by day, of which it reads only the days it needs."""
     url, table = _served(spark)
-    return jobs.refresh_feed(spark, f"{base}/votes.parquet", f"{base}/comments.parquet",
-                             f"{base}/posts.parquet", as_of, url, table)
+    events = run_dir(spark, "refresh-events")
+    for name in ("votes", "comments"):
+        jobs.store_events_by_day(load(spark, base, name), f"{events}/{name}")
+    return jobs.refresh_feed(spark, f"{events}/votes", f"{events}/comments", f"{base}/posts.parquet", as_of, url, table)
 
 
 def feed_publish_roundtrip(spark: SparkSession, base: str, first: dt.date = PREVIOUS_WEEK,
@@ -414,5 +422,5 @@ def feed_churn(spark: SparkSession, base: str, start: dt.date = SPAN_START,
 
 def request_coverage(spark: SparkSession, base: str, as_of: dt.date = AS_OF, k: int = 10) -> DataFrame:
     requests = load(spark, base, "feed_requests")
-    answers = ranking.popular_posts_batch(_feed(spark, base, as_of), requests, k)
+    answers = ranking.answer_ranks(_feed(spark, base, as_of), requests, k)
     return monitoring.request_coverage(answers, requests, k)

@@ -164,13 +164,13 @@ def run_tag_windows(votes: DataFrame, posts: DataFrame, sink: str, checkpoint: s
 
 def run_request_answers(requests: DataFrame, feed: DataFrame, answers: str, rejected: str,
                         checkpoint: str, k: int = 10) -> None:
-    """Answer each arriving request against a fixed feed, once.
+    """Answer each arriving request against a fixed, stored feed, once.
 
     Requests with an invalid metric go to the ``rejected`` side output and
     do not stop the stream.
     """
     def answer(batch: DataFrame, batch_id: int) -> None:
-        write_batch(popular_posts_batch(feed, batch, k), answers, batch_id)
+        write_batch(popular_posts_batch(feed, batch, k, materialize=False), answers, batch_id)
         write_batch(rejected_requests(batch), rejected, batch_id)
 
     run_until_caught_up(requests.writeStream.foreachBatch(answer), checkpoint)
