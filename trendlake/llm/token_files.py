@@ -145,7 +145,7 @@ def word_ids(tokenizer_file: str) -> WordTable:
         for at in range(0, len(words), 10_000):
             yield from (e.ids for e in tokenizer.encode_batch_fast(words[at : at + 10_000], add_special_tokens=False))
 
-    return WordTable(encode, np.uint32, max_words=900_000)
+    return WordTable(encode, np.uint32, max_words=340_000)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
