@@ -40,6 +40,17 @@ def test_daily_favorites_survive_a_restart(spark, sf0001):
     assert rows_of(got) == rows_of(daily_post_favorites(votes).select("_PostId", "date", "favorites"))
 
 
+def test_a_comment_without_post_sets_the_latest_day(spark):
+    # Made-up comments; the last one names no post.
+    comments = spark.createDataFrame(
+        [(1, 10, dt.datetime(2024, 3, 1)), (2, 10, dt.datetime(2024, 2, 25)), (3, None, dt.datetime(2024, 3, 5))],
+        "_Id bigint, _PostId bigint, _CreationDate timestamp_ntz")
+    root = run_dir(spark, "t-stream")
+    in_two_waves(spark, comments, f"{root}/in", lambda s: stream_jobs.run_comment_days(s, f"{root}/out", f"{root}/chk"))
+    got = stream_jobs.trailing_comments_for_latest_day(spark, f"{root}/out").collect()
+    assert [tuple(r) for r in got] == [(10, 1, 2, 2, dt.date(2024, 3, 5))]
+
+
 def test_live_feed_equals_batch_feed(spark, sf0001):
     votes, comments, posts = tables(spark, sf0001)
     root = run_dir(spark, "t-stream")

@@ -110,10 +110,10 @@ def run_comment_days(comments: DataFrame, sink: str, checkpoint: str, horizon_da
 
     Only days within the longest horizon of the latest day seen can ever
     count, so a watermark of that length drops older rows and evicts their
-    state without changing the result.
+    state without changing the result.  Comments without a post stay, since
+    they too can set the latest day.
     """
-    rows = (comments.where(F.col("_PostId").isNotNull() & F.col("_CreationDate").isNotNull())
-            .withColumn("_at", event_instant("_CreationDate")))
+    rows = comments.where(F.col("_CreationDate").isNotNull()).withColumn("_at", event_instant("_CreationDate"))
     counts = (rows.withWatermark("_at", f"{horizon_days} days")
               .groupBy("_PostId", F.window("_at", "1 day").alias("day"))
               .agg(F.count(F.lit(1)).alias("comments"))
@@ -132,7 +132,8 @@ def trailing_comments_for_latest_day(spark: SparkSession, sink: str,
         return daily.select("_PostId", *[F.lit(0).cast("bigint").alias(f"num_comments_{n}d")
                                          for n in sorted(horizons)], "date").where(F.lit(False))
     longest = max(horizons)
-    recent = daily.where((F.col("date") > F.lit(latest - dt.timedelta(days=longest)))
+    recent = daily.where(F.col("_PostId").isNotNull()
+                         & (F.col("date") > F.lit(latest - dt.timedelta(days=longest)))
                          & (F.col("date") <= F.lit(latest)))
     aggs = [F.sum(F.when(F.col("date") > F.lit(latest - dt.timedelta(days=n)), F.col("comments"))
                   .otherwise(0)).cast("bigint").alias(f"num_comments_{n}d") for n in sorted(horizons)]

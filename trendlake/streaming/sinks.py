@@ -49,8 +49,12 @@ def merge_into_partitions(batch: DataFrame, path: str, staging: str, keys: list[
             return
         try:
             stored = spark.read.parquet(path).where(F.col(partition).isin(touched))
-            merged = stored.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        except AnalysisException:
+            updated = batch.select(*[F.col(k).alias(f"_updated{k}") for k in keys])
+            same_key = [F.col(k).eqNullSafe(F.col(f"_updated{k}")) for k in keys]
+            merged = stored.join(updated, same_key, "left_anti").unionByName(batch)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             merged = batch
         merged.write.mode("overwrite").parquet(staging)
         (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
