@@ -14,7 +14,8 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
-TABLES = ("posts", "votes", "comments", "dump_lines", "archive_pages", "feed_requests", "vote_types")
+TABLES = ("posts", "votes", "comments", "dump_lines", "archive_pages", "feed_requests", "vote_types",
+          "topic_questions", "topic_favorites")
 
 
 @pytest.fixture(scope="session")

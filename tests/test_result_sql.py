@@ -71,6 +71,8 @@ CASES = {
                         {"start": reports.RANGE_START, "end": reports.RANGE_END}),
     "feed_history_folder": (reports.feed_history_folder, sql.FEED_HISTORY_FOLDER_SQL,
                             {"start": reports.HISTORY_START, "end": reports.HISTORY_END}),
+    "also_favorited": (reports.also_favorited, sql.ALSO_FAVORITED_SQL, {"k": 10}),
+    "personal_feed": (reports.personal_feed, sql.PERSONAL_FEED_SQL, {"as_of": AS_OF, "k": 10}),
     "daily_catchup": (reports.daily_catchup, sql.FEED_BACKFILL_SQL,
                       {"start": reports.HISTORY_START, "end": reports.HISTORY_END}),
 }

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.dates import days_in
 from trendlake.operators import (
-    activity, feed as feed_ops, graph, models, monitoring, quality, ranking, sketches, tag_stats,
+    activity, feed as feed_ops, graph, models, monitoring, personal, quality, ranking, sketches, tag_stats,
 )
 from trendlake.plans import jobs, sql_views
 from trendlake.session import run_dir
@@ -424,3 +424,13 @@ def request_coverage(spark: SparkSession, base: str, as_of: dt.date = AS_OF, k:
     requests = load(spark, base, "feed_requests")
     answers = ranking.answer_ranks(_feed(spark, base, as_of), requests, k)
     return monitoring.request_coverage(answers, requests, k)
+
+
+# Questions for a reader ------------------------------------------------------
+
+def also_favorited(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    return personal.also_favorited(load(spark, base, "topic_favorites"), k)
+
+
+def personal_feed(spark: SparkSession, base: str, as_of: dt.date = AS_OF, k: int = 10) -> DataFrame:
+    return personal.personal_feed(load(spark, base, "votes"), load(spark, base, "posts"), _feed(spark, base, as_of), as_of, k)

@@ -531,3 +531,39 @@ reach(s, d) AS (SELECT DISTINCT tag, tag FROM qt
 comp AS (SELECT s AS tag, min(d) AS component FROM reach GROUP BY s)
 SELECT tag, component, count(*) OVER (PARTITION BY component) AS size FROM comp
 """
+
+ALSO_FAVORITED_SQL = """
+WITH p AS (SELECT DISTINCT _UserId, _PostId FROM topic_favorites WHERE _UserId IS NOT NULL AND _PostId IS NOT NULL),
+u AS (SELECT _PostId, count(*) AS users FROM p GROUP BY _PostId),
+s AS (
+  SELECT a._PostId, b._PostId AS companion_id, count(*) AS shared
+  FROM p a JOIN p b ON a._UserId = b._UserId AND a._PostId <> b._PostId
+  GROUP BY a._PostId, b._PostId),
+r AS (
+  SELECT s._PostId,
+         CAST(row_number() OVER (PARTITION BY s._PostId ORDER BY shared DESC, users, companion_id) AS INTEGER) AS rank,
+         companion_id, shared, users
+  FROM s JOIN u ON u._PostId = companion_id)
+SELECT * FROM r WHERE rank <= $k
+"""
+
+PERSONAL_FEED_SQL = f"""
+WITH feed AS ({TRENDING_FEED_SQL}), qt AS ({_QUESTION_TAGS}),
+seen AS (
+  SELECT DISTINCT v._UserId, v._PostId FROM votes v JOIN posts p ON v._PostId = p._Id AND p._PostTypeId = 1
+  WHERE v._VoteTypeId = 5 AND v._UserId IS NOT NULL AND CAST(v._CreationDate AS DATE) <= DATE '$as_of'),
+ranked AS (
+  SELECT _UserId, tag, row_number() OVER (PARTITION BY _UserId ORDER BY count(*) DESC, tag COLLATE C) AS place
+  FROM seen JOIN qt ON seen._PostId = qt._Id GROUP BY _UserId, tag),
+candidates AS (
+  SELECT i._UserId, f._PostId, f.num_favorites_7d, CAST(count(*) AS INTEGER) AS matched_tags
+  FROM ranked i JOIN qt ON i.tag = qt.tag JOIN feed f ON f._PostId = qt._Id
+  WHERE i.place <= 3 AND f.num_favorites_7d IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM seen s WHERE s._UserId = i._UserId AND s._PostId = f._PostId)
+  GROUP BY i._UserId, f._PostId, f.num_favorites_7d),
+r AS (
+  SELECT _UserId, CAST(row_number() OVER (PARTITION BY _UserId ORDER BY num_favorites_7d DESC, _PostId) AS INTEGER) AS rank,
+         _PostId, num_favorites_7d, matched_tags
+  FROM candidates)
+SELECT * FROM r WHERE rank <= $k
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("posts", "votes", "comments", "dump_lines", "archive_pages",
-          "feed_requests", "vote_types")
+          "feed_requests", "vote_types", "topic_questions", "topic_favorites")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
