@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 from pyspark.sql.types import StringType, StructField, StructType
 
-from trendlake.functions.dates import days_in, parse_day
-from trendlake.operators.feed import feed_backfill, trending_feed
+from trendlake.functions.dates import HORIZONS, days_in, event_day, parse_day
+from trendlake.operators.activity import favorites
+from trendlake.operators.feed import COUNT_COLUMNS, feed_backfill, trending_feed
 from trendlake.operators.quality import dedup_votes
 from trendlake.session import ensure_checkpoint_dir
 from trendlake.sources import jdbc, lake, xml_dump
@@ -144,6 +145,39 @@ def refresh_feed(spark: SparkSession, votes_path: str, comments_path: str, posts
     return jdbc.read_published(spark, url, table, properties)
 
 
+def _read_stored(spark: SparkSession, lake_path: str, kind: str) -> DataFrame:
+    """A table written by ``ingest_dump``; a dump without such records leaves no file to take the schema from."""
+    fields = ["site string", *[f"_{name} {t}" for name, t in xml_dump.FIELDS[kind]]]
+    return spark.read.schema(", ".join([*fields, "date date"] if kind in xml_dump.EVENT_KINDS else fields)).parquet(f"{lake_path}/{kind}")
+
+
+def site_feeds(votes: DataFrame, comments: DataFrame, posts: DataFrame, as_of: dt.date) -> DataFrame:
+    """The trending feed of every site at once.
+
+    Ids are local to a site, so posts are counted and joined by site and id together.
+    """
+    def with_site(df: DataFrame, name: str) -> DataFrame:
+        key = F.struct("site", F.col(name).alias("id"))
+        return df.withColumn(name, F.when(F.col(name).isNotNull(), key))
+
+    feed = trending_feed(with_site(votes, "_PostId"), with_site(comments, "_PostId"), with_site(posts, "_Id"), as_of)
+    return feed.select("_PostId.site", F.col("_PostId.id").alias("_PostId"), *[c for c in feed.columns if c != "_PostId"])
+
+
+def multi_site_feed(spark: SparkSession, dump_path: str, lake_path: str, staging: str,
+                    served_path: str, as_of: str | dt.date) -> DataFrame:
+    """Ingest all sites' dump files, then serve the feed of every site for one date.
+
+    The feed is built from the stored tables, of whose event folders only the
+    last 28 days are read.  It becomes current for all sites at the same moment.
+    """
+    day = parse_day(as_of)
+    ingest_dump_files(spark, dump_path, lake_path, staging)
+    feed = site_feeds(*(_read_stored(spark, lake_path, kind) for kind in ("votes", "comments", "posts")), day)
+    write_feed_history(feed, served_path, [day])
+    return read_feed_history(spark, served_path, day, day, feed.schema)
+
+
 # Histories -------------------------------------------------------------------
 
 def write_feed_history(feed: DataFrame, path: str, dates: list[dt.date]) -> None:
@@ -169,9 +203,13 @@ def _current_versions(spark: SparkSession, path: str, first: dt.date, last: dt.d
             .groupBy("date").agg(F.max("version").alias("version")))
 
 
-def read_feed_history(spark: SparkSession, path: str, first: dt.date, last: dt.date, schema: StructType) -> DataFrame:
-    """Stored feeds of ``[first, last]``, with the columns of ``schema``; dates never stored give no rows."""
-    current = _current_versions(spark, path, first, last)
+def read_feed_history(spark: SparkSession, path: str, first: dt.date, last: dt.date, schema: StructType,
+                      current: DataFrame | None = None) -> DataFrame:
+    """Stored feeds of ``[first, last]``, with the columns of ``schema``; dates never stored give no rows.
+
+    ``current`` (``date, version``) asks for these versions instead of the latest ones.
+    """
+    current = _current_versions(spark, path, first, last) if current is None else current
     if current.isEmpty():
         return spark.createDataFrame([], schema)
     stored = spark.read.schema(StructType([*schema.fields, StructField("version", StringType())])).parquet(path)
@@ -208,6 +246,36 @@ def daily_catchup(spark: SparkSession, votes: DataFrame, comments: DataFrame, po
     return read_feed_history(spark, path, first, last, feed_backfill(votes, comments, posts, first, last).schema)
 
 
+def repair_feed_history(spark: SparkSession, votes: DataFrame, comments: DataFrame, posts: DataFrame,
+                        late_votes: DataFrame, late_comments: DataFrame,
+                        start: str | dt.date, end: str | dt.date, path: str) -> DataFrame:
+    """Correct the stored feeds of ``[start, end]`` after late events; return added and changed rows.
+
+    ``votes`` and ``comments`` hold all events, the late ones included.  An event
+    counts in the feeds of its own day and the 27 after it, so only these dates are
+    computed and replaced.  Both versions of a date stay stored, and the result
+    compares them: a repair that finds nothing new returns nothing.
+    """
+    first, last = parse_day(start), parse_day(end)
+    days = (favorites(late_votes).select(event_day("_CreationDate").alias("day"))
+            .unionByName(late_comments.select(event_day("_CreationDate").alias("day"))))
+    reach = F.sequence("day", F.date_add("day", max(HORIZONS) - 1))
+    touched = days.where(F.col("day").between(F.date_sub(F.lit(first), max(HORIZONS) - 1), F.lit(last))).distinct()
+    wanted = sorted({r[0] for r in touched.select(F.explode(reach)).distinct().collect()} & set(days_in(first, last)))
+    feed = feed_backfill(votes, comments, posts, first, last, wanted or None)
+    before = spark.createDataFrame(_current_versions(spark, path, first, last).where(F.col("date").isin(wanted)).collect(),
+                                   "date date, version string")
+    if wanted:
+        write_feed_history(feed, path, wanted)
+    now = _current_versions(spark, path, first, last).where(F.col("date").isin(wanted))
+    old = read_feed_history(spark, path, first, last, feed.schema, before).select(
+        "_PostId", "date", F.struct(*COUNT_COLUMNS).alias("_old"))
+    new = read_feed_history(spark, path, first, last, feed.schema, now)
+    return (new.join(old, ["_PostId", "date"], "left")
+            .where(F.col("_old").isNull() | ~F.struct(*COUNT_COLUMNS).eqNullSafe(F.col("_old")))
+            .select("_PostId", "date", F.when(F.col("_old").isNull(), "added").otherwise("changed").alias("change"), *COUNT_COLUMNS))
+
+
 # Lake maintenance ------------------------------------------------------------
 
 def store_events_by_day(events: DataFrame, path: str) -> None:

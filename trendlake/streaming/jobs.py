@@ -43,6 +43,8 @@ def run_late_limited_favorites(votes: DataFrame, sink: str, checkpoint: str,
 
     Votes that arrive after their day is closed are dropped, and closed
     days leave the state store, so state stays bounded by the lateness.
+    Each micro-batch stores the running counts it changed, those of open
+    days included; ``late_limited_result`` reads the latest of each.
     """
     fav = (favorites(votes).where(F.col("_PostId").isNotNull() & F.col("_CreationDate").isNotNull())
            .withColumn("_at", event_instant("_CreationDate")))
@@ -50,11 +52,16 @@ def run_late_limited_favorites(votes: DataFrame, sink: str, checkpoint: str,
               .groupBy("_PostId", F.window("_at", "1 day").alias("day"))
               .agg(F.count(F.lit(1)).alias("favorites"))
               .select("_PostId", instant_day("day.start").alias("date"), "favorites"))
-    writer = counts.writeStream.outputMode("append").foreachBatch(
+    writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: write_batch(df, sink, batch_id))
     run_until_caught_up(writer, checkpoint)
 
 
+def late_limited_result(spark: SparkSession, sink: str) -> DataFrame:
+    """Favorites per post and day as of the last micro-batch; counts only grow, so the greatest is the latest."""
+    return spark.read.parquet(sink).groupBy("_PostId", "date").agg(F.max("favorites").alias("favorites"))
+
+
 # The live feed ---------------------------------------------------------------
 
 def activity_stream(votes: DataFrame, comments: DataFrame, as_of: dt.date,
