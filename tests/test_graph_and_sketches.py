@@ -148,3 +148,15 @@ def test_label_propagation_ignores_partitioning(spark, sf0001):
     one = {r.tag: r.community for r in graph.tag_label_propagation(posts).collect()}
     other = {r.tag: r.community for r in graph.tag_label_propagation(posts.repartition(7)).collect()}
     assert one == other
+
+
+def test_label_propagation_ends_on_swinging_and_long_graphs(spark):
+    # Made-up graphs: a pair that swaps labels forever, two cliques joined by one light edge, a chain of 40.
+    pairs = [("x", "y", 1)]
+    pairs += [(g + str(i), g + str(j), 5) for g in "pq" for i in range(4) for j in range(i)] + [("p0", "q0", 1)]
+    pairs += [(f"z{i:02}", f"z{i + 1:02}", 1) for i in range(39)]
+    edges = graph.tag_edges(spark.createDataFrame(pairs, "tag_a string, tag_b string, questions bigint"))
+    labels = {r.tag: r.label for r in graph.label_propagation(edges.select(F.col("src").alias("tag")).distinct(), edges).collect()}
+    assert len(labels) == 2 + 8 + 40
+    assert labels["x"] == labels["y"] == "x"
+    assert {labels[f"p{i}"] for i in range(4)} == {labels["p0"]} != {labels["q0"]} == {labels[f"q{i}"] for i in range(4)}

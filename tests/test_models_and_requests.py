@@ -78,6 +78,21 @@ def test_tag_suggestion_is_no_worse_than_the_prior_on_held_out_questions(spark,
     assert hits >= 0.9 * prior_hits
 
 
+def test_tag_suggestion_beats_the_prior_where_text_follows_tags(spark, sf0001):
+    site = spark.read.parquet(f"{sf0001}/topic_questions.parquet").withColumn("_PostTypeId", F.lit(1))
+    train, test = site.where("_Id % 5 <> 0"), site.where("_Id % 5 = 0")
+    truth = {}
+    for r in tag_stats.question_tag_rows(test).collect():
+        truth.setdefault(r._Id, set()).add(r.tag)
+    common = tag_stats.question_tag_rows(train).groupBy("tag").count().orderBy(F.desc("count")).first().tag
+    got = {r._Id: r.tag for r in models.tag_suggestion(train, test, k=1).collect()}
+    assert len(got) == test.count()
+    hits = sum(got[i] in tags for i, tags in truth.items()) / len(truth)
+    prior_hits = sum(common in tags for tags in truth.values()) / len(truth)
+    print("held-out precision", hits, "most common tag", prior_hits)
+    assert hits > 2 * prior_hits
+
+
 def test_request_tokens(spark):
     # Made-up request texts with mixed white space, case and punctuation.
     requests = spark.createDataFrame([

@@ -136,37 +136,34 @@ def favorite_hits(votes: DataFrame) -> DataFrame:
     return hits_authorities(favorite_edges(votes))
 
 
-def label_propagation(vertices: DataFrame, edges: DataFrame, iterations: int = 10) -> DataFrame:
+def label_propagation(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Weighted label propagation: each vertex adopts its neighbors' heaviest label.
 
-    Updates are synchronous; ties go to the least label, and a vertex
-    without neighbors keeps its own.  Runs a fixed number of rounds or
-    until no label changes.
+    All vertices update at once; ties go to the least label, and a vertex
+    without neighbors keeps its own.  As edges weigh the same both ways, this
+    always ends in labels that stay or that swing between two states, so it
+    runs until a round repeats the last state or the one before; a vertex that
+    swings takes the lesser of its two labels.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.cache()
-    labels = vertices.select("tag", F.col("tag").alias("label"))
-    for _ in range(iterations):
+    labels = vertices.select("tag", F.col("tag").alias("label"), F.lit(None).cast("string").alias("_old"))
+    moving = swinging = True
+    while moving and swinging:
         votes = (edges.join(labels, edges["src"] == labels["tag"])
                  .groupBy(F.col("dst").alias("tag"), "label").agg(F.sum("weight").alias("w")))
-        best = votes.groupBy("tag").agg(F.max("w").alias("_top"))
-        chosen = (votes.join(best, "tag")
-                  .where(F.col("w") == F.col("_top"))
-                  .groupBy("tag").agg(F.min("label").alias("label")))
-        updated = (labels.join(chosen.withColumnRenamed("label", "_new"), "tag", "left")
-                   .select("tag", F.coalesce("_new", "label").alias("label"), F.col("label").alias("_old")))
-        updated = updated.checkpoint()
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
-        if changed == 0:
-            break
+        heaviest = votes.groupBy("tag").agg(F.min(F.struct((-F.col("w")).alias("w"), "label"))["label"].alias("_new"))
+        updated = labels.join(heaviest, "tag", "left").select(
+            "tag", F.coalesce("_new", "label").alias("label"), F.col("label").alias("_old"), F.col("_old").alias("_older")).checkpoint()
+        moving, swinging = updated.agg(F.count_if(F.col("label") != F.col("_old")),
+                                       F.count_if(~F.col("label").eqNullSafe(F.col("_older")))).first()
+        labels = updated.drop("_older")
     edges.unpersist()
-    return labels
+    return labels.select("tag", F.least("label", "_old").alias("label"))
 
 
-def tag_label_propagation(posts: DataFrame, iterations: int = 10) -> DataFrame:
+def tag_label_propagation(posts: DataFrame) -> DataFrame:
     """Topic communities of tags: tag, community label and community size."""
-    labels = label_propagation(tag_vertices(posts), tag_edges(tag_cooccurrence(posts)), iterations)
+    labels = label_propagation(tag_vertices(posts), tag_edges(tag_cooccurrence(posts)))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("tag", F.col("label").alias("community"), "size")
-

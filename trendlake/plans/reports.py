@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.functions.dates import days_in
+from trendlake.functions.tags import distinct_tags, parse_tags
 from trendlake.operators import (
     activity, feed as feed_ops, graph, models, monitoring, personal, quality, ranking, sketches, tag_stats,
 )
@@ -408,8 +409,10 @@ def favorite_recommendations(spark: SparkSession, base: str, k: int = 5) -> Data
 
 
 def tag_suggestion(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """Tags for the questions that have none."""
     posts = load(spark, base, "posts")
-    return models.tag_suggestion(posts, posts, k)
+    untagged = F.coalesce(F.size(distinct_tags(parse_tags("_Tags"))), F.lit(0)) <= 0
+    return models.tag_suggestion(posts, posts.where(untagged), k)
 
 
 # Added monitoring ------------------------------------------------------------
