@@ -195,3 +195,13 @@ def test_regression_on_an_empty_range_says_so(spark, sf0001):
     votes, comments, posts = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("votes", "comments", "posts"))
     with pytest.raises(ValueError):
         models.favorite_trend_regression(votes, comments, posts, dt.date(2020, 1, 1), dt.date(2020, 1, 31))
+
+
+def test_answering_requests_lists_the_rejected_ones(spark, sf0001, tmp_path):
+    from trendlake.plans import jobs
+
+    requests = spark.read.parquet(f"{sf0001}/feed_requests.parquet")
+    jobs.answer_requests(reports.trending_feed(spark, sf0001), requests, spark.read.parquet(f"{sf0001}/posts.parquet"),
+                         f"{tmp_path}/rejected")
+    rejected = {r.request_id for r in spark.read.parquet(f"{tmp_path}/rejected").collect()}
+    assert rejected == {r.request_id for r in requests.collect() if r.metric not in ranking.METRICS}

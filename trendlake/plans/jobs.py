@@ -21,6 +21,7 @@ from trendlake.functions.dates import HORIZONS, days_in, event_day, parse_day
 from trendlake.operators.activity import favorites
 from trendlake.operators.feed import COUNT_COLUMNS, feed_backfill, trending_feed
 from trendlake.operators.quality import dedup_votes
+from trendlake.operators.ranking import popular_posts_batch, rejected_requests
 from trendlake.session import ensure_checkpoint_dir
 from trendlake.sources import jdbc, lake, xml_dump
 
@@ -145,6 +146,12 @@ def refresh_feed(spark: SparkSession, votes_path: str, comments_path: str, posts
     return jdbc.read_published(spark, url, table, properties)
 
 
+def answer_requests(feed: DataFrame, requests: DataFrame, posts: DataFrame, rejected_path: str, k: int = 10) -> DataFrame:
+    """Answer all requests; those with an unknown or missing metric are listed at ``rejected_path``."""
+    rejected_requests(requests).write.mode("errorifexists").parquet(rejected_path)
+    return popular_posts_batch(feed, requests, k, posts=posts)
+
+
 def _read_stored(spark: SparkSession, lake_path: str, kind: str) -> DataFrame:
     """A table written by ``ingest_dump``; a dump without such records leaves no file to take the schema from."""
     fields = ["site string", *[f"_{name} {t}" for name, t in xml_dump.FIELDS[kind]]]

@@ -96,8 +96,8 @@ def popular_posts_all_metrics(spark: SparkSession, base: str, as_of: dt.date = A
 
 
 def popular_posts_batch(spark: SparkSession, base: str, as_of: dt.date = AS_OF, k: int = 10) -> DataFrame:
-    return ranking.popular_posts_batch(_feed(spark, base, as_of), load(spark, base, "feed_requests"), k,
-                                       posts=load(spark, base, "posts"))
+    return jobs.answer_requests(_feed(spark, base, as_of), load(spark, base, "feed_requests"), load(spark, base, "posts"),
+                                f"{run_dir(spark, 'request-answers')}/rejected", k)
 
 
 def tag_leaderboard(spark: SparkSession, base: str, as_of: dt.date = AS_OF,
