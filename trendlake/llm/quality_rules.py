@@ -3,8 +3,8 @@
 Besides plain counts of words, symbols and repeats, a document is judged by what
 is its own: lines that many documents of one host share are its navigation,
 notices and headers.  They are removed, and a document of little else is
-rejected.  Copies of one text share lines too, but always the same ones
-together; a line counts as the host's only if its documents are otherwise different.
+rejected.  Copies of one text share lines too, so pages with the same set of
+lines count once, however many there are.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ BLANKS = b" \t\n\x0b\x0c\r"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-_MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-_LINES = "array<struct<line: long, words: long, beside: long>>"
+_MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, page long"
+_LINES = "array<struct<line: long, words: long>>"
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
@@ -44,7 +44,7 @@ def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
 
 
 def measure(text: bytes | None) -> tuple:
-    """The counts of one text, and for each distinct line its words and another line that stands beside it."""
+    """The counts of one text, a hash of its set of lines, and each distinct line with its words."""
     text = text or b""
     words = text.split()
     lines = [x for x in text.split(b"\n") if x.strip()]
@@ -53,20 +53,20 @@ def measure(text: bytes | None) -> tuple:
         parts = line.split()
         key = xxhash.xxh64_intdigest(b" ".join(parts).lower()) - (1 << 63)
         own[key] = own.get(key, 0) + len(parts)
-    least = sorted(own)[:2]
-    rows = [{"line": k, "words": n, "beside": next((x for x in least if x != k), None)} for k, n in own.items()]
+    page = xxhash.xxh64_intdigest(np.array(sorted(own), np.int64).tobytes()) - (1 << 63)
+    rows = [{"line": k, "words": n} for k, n in own.items()]
     chars = len(text.decode("utf-8", "replace")) - sum(map(text.count, BLANKS))
-    return (len(words), chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(words), rows)
+    return (len(words), chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(words), page, rows)
 
 
 def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [x.split()[0] for x in _MEASURES.split(", ")]
-    of_line = pa.struct([("line", pa.int64()), ("words", pa.int64()), ("beside", pa.int64())])
+    of_line = pa.struct([("line", pa.int64()), ("words", pa.int64())])
     for batch in batches:
-        found = list(zip(*(measure(x.as_py()) for x in batch.column("text").cast(pa.binary())))) or [()] * 6
+        found = list(zip(*(measure(x.as_py()) for x in batch.column("text").cast(pa.binary())))) or [()] * 7
         yield pa.RecordBatch.from_arrays(
             [batch.column(k) for k in ("doc_id", "host", "text_hash")]
-            + [pa.array(x, pa.int64()) for x in found[:5]] + [pa.array(found[5], pa.list_(of_line))],
+            + [pa.array(x, pa.int64()) for x in found[:6]] + [pa.array(found[6], pa.list_(of_line))],
             ["doc_id", "host", "text_hash", *names, "lines"])
 
 
@@ -77,7 +77,7 @@ def judge_documents(docs: DataFrame, host: str = "source", max_line_share: float
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, kept``.  A line belongs to its host if over
     ``max_line_share`` of the host's documents and over ``min_line_documents``
-    have it, and no other line stands beside it in more than half of these.
+    have it, where documents with the same set of lines count as one.
     Lines are compared in lower case with single spaces.  ``kept`` is false if
     ``base_failed``, or if less than ``min_own_share`` of the words are in other lines.
 
@@ -89,12 +89,11 @@ def judge_documents(docs: DataFrame, host: str = "source", max_line_share: float
                        F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
     measured = rows.mapInArrow(_measure_batches, f"doc_id long, host string, text_hash long, {_MEASURES}, lines {_LINES}").checkpoint()
 
-    lines = measured.select("doc_id", "host", "text_hash", "n_words", F.explode("lines").alias("of")).select(
-        "doc_id", "host", "text_hash", "of.*")
-    hosts = measured.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
-    together = lines.groupBy("host", "line", "beside").agg(F.count(F.lit(1)).alias("documents"))
-    common = (together.groupBy("host", "line").agg(F.sum("documents").alias("documents"), F.max("documents").alias("alike"))
-              .where((F.col("documents") > min_line_documents) & (2 * F.col("alike") <= F.col("documents")))
+    lines = measured.select("doc_id", "host", "text_hash", "page", F.explode("lines").alias("of")).select(
+        "doc_id", "host", "text_hash", "page", "of.*")
+    hosts = measured.groupBy("host").agg(F.count_distinct("page").alias("host_documents"))
+    common = (lines.groupBy("host", "line").agg(F.count_distinct("page").alias("documents"))
+              .where(F.col("documents") > min_line_documents)
               .join(hosts, "host").where(F.col("documents") > max_line_share * F.col("host_documents"))
               .select("host", "line"))
     key = [F.coalesce("doc_id", F.lit(0)).alias("_id"), F.col("text_hash").alias("_text"), F.col("host").alias("_host")]
