@@ -1,6 +1,7 @@
 """Secrets in texts: candidates by form, false positives removed by a random forest.
 
-A candidate is a long run of letters, digits and signs with a digit in it.  Most
+A candidate is a long run of letters, digits and signs with a digit in it, or a
+shorter one that is assigned to the name of a secret.  Most
 are harmless: addresses, numbers, file names.  A forest trained from labelled
 findings tells them apart by their length, how often the kind of character
 changes, how much of them is made of known words, whether they are part of a
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from trendlake.session import ensure_checkpoint_dir
 
 MIN_LENGTH = 12
+#: Enough for a value assigned to a secret's name; anything shorter is as common as plain numbers.
+MIN_NAMED_LENGTH = 4
 #: The forest is fitted on at most this many labelled findings, chosen by hash.
 MAX_TRAINING_ROWS = 20_000
 #: A word counts as known if this many documents have it.
@@ -26,34 +29,52 @@ SECRET_NAMES = r"(?i)(pass(word|wd|phrase)?|secret|token|api[_-]?key|access[_-]?
 FEATURES = ["length", "changes", "digit_share", "upper_share", "hex", "known_share", "slashes", "dots", "at_sign", "in_url", "named",
             "assigned", "word_before", "word_after"]
 REDACTED = "[secret]"
-_CANDIDATE = f"[A-Za-z0-9_+/=.@~-]{{{MIN_LENGTH},}}"
+_SIGNS = "A-Za-z0-9_+/.@~-"
+#: What stands before a run, and the run; "=" belongs to it only as padding at its end.
+_RUN = f"([^{_SIGNS}]*)([{_SIGNS}]+(?:={{1,2}}(?![={_SIGNS}]))?)"
+#: The name at the end of a text that assigns what follows.
+_NAME = r"([A-Za-z0-9_.-]+)[\\\"'`\])]*\s*[:=]{1,2}>?\s*[\\\"'`\[({]*$"
+#: Signs that no name and no address goes across.
+_BREAKS = "[,;<>{}|]+"
+#: Characters kept of the words around a candidate.
+_AROUND = 64
+
+
+def _is_named() -> Column:
+    """Whether a value is assigned to a secret's name; a number assigned to a plural, as in max_tokens=4096, is a count."""
+    return F.col("name").rlike(SECRET_NAMES) & ~(F.col("name").rlike("(?i)s$") & F.col("value").rlike(r"^[0-9.]+$"))
 
 
 def findings(docs: DataFrame) -> DataFrame:
-    """Every candidate in every text, as ``doc_id, text_hash, word_no, value, before, name, after, word``.
+    """Every candidate in every text, as ``doc_id, text_hash, word_no, before, after, in_link, value, name``.
 
-    ``value`` is what may be secret, ``name`` what it is assigned to in the same
-    word, ``before`` and ``after`` the words around it; they are empty where there are none.
+    ``value`` is what may be secret, ``name`` what it is assigned to, ``before`` and
+    ``after`` the words around its own; they are empty where there are none.  A word
+    without blanks, such as an address or a line of JSON, can have many candidates.
     """
-    words = F.split("text", r"\s+")
     rows = (docs.where(F.col("text").rlike("[0-9]"))
-            .select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), words.alias("words"))
+            .select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.split("text", r"\s+").alias("words"))
             .select("doc_id", "text_hash", "words", F.explode(F.filter(
                 F.sequence(F.lit(1), F.size("words")),
-                lambda i: (F.length(F.get("words", i - 1)) >= MIN_LENGTH) & F.get("words", i - 1).rlike(f"(?=.*[0-9]).*{_CANDIDATE}"))).alias("word_no")))
+                lambda i: (F.length(F.get("words", i - 1)) >= MIN_NAMED_LENGTH) & F.get("words", i - 1).rlike("[0-9]"))).alias("word_no")))
 
     def word(i: Column) -> Column:
         return F.coalesce(F.get("words", i), F.lit(""))
 
-    at = F.col("word_no") - 1
-    # "a = b" is an assignment in three words: then the name stands two words before.
-    back = F.when(word(at - 1).isin("=", ":", ":=", "=>"), 2).otherwise(1)
-    run = F.regexp_extract("word", _CANDIDATE, 0)
-    return (rows.select("doc_id", "text_hash", "word_no", word(at).alias("word"), word(at - back).alias("before"), word(at + 1).alias("after"),
-                        (back == 2).alias("spaced"))
-            .withColumn("value", F.regexp_replace(F.regexp_replace(run, r"^[A-Za-z_.-]+=(?=[^=])", ""), r"[.]+$", ""))
-            .withColumn("name", F.regexp_extract("word", r"^([\"']?[A-Za-z_.-]+)[\"']?[=:](?!//)", 1))
-            .where((F.length("value") >= MIN_LENGTH) & F.col("value").rlike("[0-9]")))
+    at, around = F.col("word_no") - 1, F.lit(_AROUND)
+    # Only the ends of neighbours are kept, since each candidate of a word gets its own copy.
+    parts = rows.select("doc_id", "text_hash", "word_no", F.right(word(at - 2), around).alias("second"), F.right(word(at - 1), around).alias("before"),
+                        F.left(word(at + 1), around).alias("after"), F.posexplode(F.split(word(at), _BREAKS)).alias("part_no", "part"))
+    runs = parts.where(F.col("part").rlike("[0-9]")).select(
+        "doc_id", "text_hash", "word_no", "before", "after", F.contains("part", F.lit("://")).alias("in_link"),
+        F.when(F.col("part_no") == 0, F.concat_ws(" ", "second", "before", F.lit(""))).otherwise("").alias("lead"),
+        F.regexp_extract_all("part", F.lit(_RUN), F.lit(1)).alias("gaps"), F.regexp_extract_all("part", F.lit(_RUN), F.lit(2)).alias("runs"))
+    found = runs.select("doc_id", "text_hash", "word_no", "before", "after", "in_link", F.explode(F.transform("runs", lambda run, i: F.struct(
+        run.alias("run"), F.concat(F.right(F.coalesce(F.get("runs", i - 1), "lead"), F.lit(3 * _AROUND)), F.get("gaps", i)).alias("lead")))).alias("of"))
+    return (found.where(F.col("of.run").rlike("[0-9]") & (F.length("of.run") >= MIN_NAMED_LENGTH))
+            .withColumn("value", F.regexp_replace("of.run", r"[.]+$", ""))
+            .withColumn("name", F.when(F.startswith("value", F.lit("//")), "").otherwise(F.regexp_extract("of.lead", _NAME, 1))).drop("of")
+            .where((F.length("value") >= MIN_LENGTH) | ((F.length("value") >= MIN_NAMED_LENGTH) & _is_named())))
 
 
 def known_words(docs: DataFrame) -> DataFrame:
@@ -81,9 +102,8 @@ def with_features(found: DataFrame, known: DataFrame) -> DataFrame:
         "hex": value.rlike("^([0-9a-f]+|[0-9A-F]+)$").cast("double"),
         "known_share": F.coalesce("known_chars", F.lit(0)) / length,
         "slashes": count("/"), "dots": count("[.]"), "at_sign": F.contains("value", F.lit("@")).cast("double"),
-        "in_url": F.contains("word", F.lit("://")).cast("double"),
-        "named": (F.col("name").rlike(SECRET_NAMES) | (F.col("spaced") & F.col("before").rlike(SECRET_NAMES))).cast("double"),
-        "assigned": (F.col("spaced") | (F.col("name") != "")).cast("double"),
+        "in_url": F.col("in_link").cast("double"),
+        "named": _is_named().cast("double"), "assigned": (F.col("name") != "").cast("double"),
         "word_before": F.col("before").rlike(r"^\p{L}+$").cast("double"), "word_after": F.col("after").rlike(r"^\p{L}+").cast("double")})
 
 
@@ -94,9 +114,8 @@ def certain_labels(found: DataFrame) -> DataFrame:
     Mail and network addresses, plain numbers and dates are not.
     """
     value = F.col("value")
-    secret = (value.rlike(r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[0-9A-Za-z]{36}$|^xox[abpr]-[0-9A-Za-z-]{10,}$")
-              | (F.col("name").rlike(SECRET_NAMES) | (F.col("spaced") & F.col("before").rlike(SECRET_NAMES))))
-    harmless = value.rlike(r"^[^@]+@[^@]+[.][A-Za-z]+$|^[0-9.:/-]+$") | F.contains("word", F.lit("://"))
+    secret = value.rlike(r"^(AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[0-9A-Za-z]{36}$|^xox[abpr]-[0-9A-Za-z-]{10,}$") | _is_named()
+    harmless = value.rlike(r"^[^@]+@[^@]+[.][A-Za-z]+$|^[0-9.:/-]+$") | F.col("in_link")
     return found.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0))
 
 
@@ -137,10 +156,19 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
 
 
 def redact_secrets(docs: DataFrame, scanned: DataFrame) -> DataFrame:
-    """The same documents with ``[secret]`` in place of each secret found in them."""
+    """The same documents with ``[secret]`` in place of each secret found in them.
+
+    A short one is replaced only where it stands alone, not within other words.
+    """
     secrets = (scanned.where("is_secret").select(F.coalesce("doc_id", F.lit(0)).alias("_id"), F.col("text_hash").alias("_text"), "value")
                .groupBy("_id", "_text").agg(F.array_sort(F.collect_set("value"), lambda a, b: F.length(b) - F.length(a)).alias("_secrets")))
-    clean = F.aggregate("_secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(REDACTED)))
+
+    def replaced(text: Column, secret: Column) -> Column:
+        alone = F.concat(F.lit(r"(?<![A-Za-z0-9])\Q"), secret, F.lit(r"\E(?![A-Za-z0-9])"))
+        return F.when(F.length(secret) < MIN_LENGTH, F.regexp_replace(text, alone, F.lit(REDACTED))).otherwise(
+            F.replace(text, secret, F.lit(REDACTED)))
+
+    clean = F.aggregate("_secrets", F.col("text"), replaced)
     joined = docs.join(secrets, (F.coalesce(docs["doc_id"].cast("long"), F.lit(0)) == secrets["_id"])
                        & (F.xxhash64(docs["text"]) == secrets["_text"]), "left")
     return joined.select(*[F.coalesce(clean, F.col("text")).alias("text") if c == "text" else docs[c] for c in docs.columns])
