@@ -17,20 +17,31 @@ from trendlake.session import run_dir
 from trendlake.tables import load
 
 
-def _with(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id is in ``kept``; those without an id are left out, since nothing tells them apart."""
-    return docs.join(kept.select(F.col("doc_id").alias("_kept")).distinct(), F.col("doc_id").cast("long") == F.col("_kept"), "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with ``_key``, which tells them apart even if their ids are null or repeated."""
+    return docs.withColumn("_key", F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.coalesce("source", F.lit("")), "text"))
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """Keyed documents with the key in place of the id."""
+    return docs.withColumn("doc_id", F.col("_key")).drop("_key")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Leave out documents that the quality rules reject."""
-    return _with(docs, quality_rules.judge_documents(docs).where("kept"))
+    keyed = _keyed(docs)
+    kept = quality_rules.judge_documents(_by_key(keyed)).where("kept").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(kept, "_key", "left_semi").select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Of each group of near-duplicates, keep the document with the smallest id."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=3, radius=3)
-    return _with(docs, groups.where("doc_id = component_id")).dropDuplicates(["doc_id"])
+    """Of each group of near-duplicates, keep the document with the smallest id; one without an id only if none has any."""
+    keyed = _keyed(docs)
+    groups = simhash.near_duplicate_groups(_by_key(keyed), shingle_words=3, radius=3).select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("_key"))
+    first = (keyed.select("_key", "doc_id").distinct().join(groups, "_key")
+             .groupBy("component_id").agg(F.min(order).alias("first")).select(F.col("first._key").alias("_key")))
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -32,6 +32,22 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     assert all(kept[i].text == rows[i][1] for i in range(20))
 
 
+def test_documents_with_null_or_shared_ids_are_judged_by_their_own_text(spark):
+    # All texts are made up for this test.
+    chance = random.Random(5)
+    texts = [" ".join("".join(chance.choices("abcdefgilmnorst", k=6)) for _ in range(60)) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, "too short"), (5, texts[2]), (5, "also short"), (7, texts[3]), (7, texts[4]),
+            (None, texts[5]), (9, texts[5]), (8, texts[5]), (8, texts[5])]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+
+    good = corpus_pipeline.good_documents(spark, docs, "")
+    assert sorted(r.text for r in good.collect()) == sorted(t for _, t in rows if len(t) > 20)
+    first = corpus_pipeline.one_of_each(spark, good, "")
+    assert first.columns == docs.columns
+    want = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (7, texts[3]), (7, texts[4]), (8, texts[5])]
+    assert sorted(((r.doc_id, r.text) for r in first.collect()), key=repr) == sorted(want, key=repr)
+
+
 def test_every_stage_takes_an_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     spark.createDataFrame([(1, "a b c")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
