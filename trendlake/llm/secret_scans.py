@@ -21,7 +21,7 @@ from trendlake.session import ensure_checkpoint_dir
 MIN_LENGTH = 12
 #: Enough for a value assigned to a secret's name; anything shorter is as common as plain numbers.
 MIN_NAMED_LENGTH = 4
-#: The forest is fitted on at most this many labelled findings, chosen by hash.
+#: The forest is fitted on at most this many different labelled findings, half of them for each label, chosen by hash.
 MAX_TRAINING_ROWS = 20_000
 #: A word counts as known if this many documents have it.
 MIN_WORD_DOCUMENTS = 3
@@ -126,14 +126,17 @@ def judge_findings(found: DataFrame, labelled: DataFrame, max_training_rows: int
     has no rows of one of the labels, nothing can be learned: the probability is
     then the share of secrets in it, or one half if it is empty.
     """
-    rows = (labelled.where("label IS NOT NULL").select("label", *FEATURES)
-            .orderBy(F.xxhash64(*FEATURES, F.col("label")), "label").limit(max_training_rows))
-    rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows).select("label", "features").checkpoint()
+    # Equal findings are one row with their number as weight, so a frequent kind can't crowd out the others.
+    kinds = labelled.groupBy("label", *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    harmless, secret = (kinds.where(F.col("label") == label).orderBy(F.xxhash64(*FEATURES)).limit(max_training_rows // 2) for label in (0, 1))
+    rows = (VectorAssembler(inputCols=FEATURES, outputCol="features").transform(harmless.union(secret))
+            .select("label", "weight", "features").checkpoint())
     n, share = rows.agg(F.count(F.lit(1)), F.avg("label")).first()
     if not n or share in (0.0, 1.0):
         judged = found.withColumn("probability", F.lit(0.5 if share is None else share))
     else:
-        model = RandomForestClassifier(numTrees=30, maxDepth=8, seed=seed, probabilityCol="chances", featuresCol="features").fit(rows)
+        model = RandomForestClassifier(numTrees=30, maxDepth=8, seed=seed, probabilityCol="chances", featuresCol="features",
+                                       weightCol="weight", bootstrap=False).fit(rows)
         judged = (model.transform(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found))
                   .withColumn("probability", vector_to_array("chances")[1]).drop("features", "chances", "rawPrediction", "prediction"))
     return judged.withColumn("is_secret", F.col("probability") > 0.5)
