@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import (decontamination, piece_codec, quality_rules, secret_scans, simhash, suffix_sort, suffix_trees,
-                           token_counts, token_files, url_filters)
+from trendlake.llm import (decontamination, filter_audit, piece_codec, quality_rules, secret_scans, sharding, simhash,
+                           spelling_variants, suffix_sort, suffix_trees, token_counts, token_files, url_filters)
 from trendlake.session import run_dir
 from trendlake.tables import load
 
@@ -80,3 +80,21 @@ def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     """Everything in documents that looks like a secret, and whether it is one."""
     return secret_scans.scan_secrets(load(spark, base, "documents")).drop("text_hash")
+
+
+def spelling_forms(spark: SparkSession, base: str) -> DataFrame:
+    """Every word of the documents, with the common form it may be a variant of."""
+    return spelling_variants.spelling_variants(load(spark, base, "documents"))
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Shard of every document and its place there; shards hold near equal bytes."""
+    docs = load(spark, base, "documents").select("doc_id", "text")
+    return sharding.assign_shards(docs, shards=40).select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"), "shard",
+        F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What each quality filter removes at each step of every order, by source."""
+    return filter_audit.audit_filters(load(spark, base, "documents"), load(spark, base, "labels"))
