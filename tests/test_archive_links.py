@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 from html.parser import HTMLParser
 
+from trendlake.functions.html import anchor_hrefs
 from trendlake.sources.archive import archive_manifest, archive_new_links, archive_site_inventory
 
 BASE = "https://example.org/dump/"
@@ -67,6 +69,40 @@ def test_manifest_agrees_with_html_parser(spark, sf001):
     assert sorted(got) == sorted(expected)
 
 
+def _random_page(chance: random.Random) -> str:
+    """A made-up page of tags, comments and scripts that hold pieces of each other."""
+    bits = ["<!-- b", "-->", "<a href=x.7z>", "</a>", "</div>", "<script>", "a > b", "it is", "&amp;", "&lt;a", "= ", "/", "é\n"]
+
+    def value() -> str:
+        text = "".join(chance.choices(bits, k=chance.randint(0, 3)))
+        plain = "".join(c for c in text if c not in "<>\"'= \n/&") or "v"
+        return chance.choice([f'"{text}"', f"'{text}'", plain])
+
+    def tag() -> str:
+        names = ["href", "HREF", "title", "data-href", "class", "hre"]
+        attributes = "".join(f"{chance.choice([' ', chr(10), '  '])}{chance.choice(names)}{chance.choice(['=', ' = ', '= '])}{value()}"
+                             for _ in range(chance.randint(0, 3)))
+        return f"<{chance.choice(['a', 'A', 'abbr', 'div', 'img', 'a'])}{attributes}{chance.choice(['', ' ', ' flag'])}>"
+
+    def piece() -> str:
+        inner = "".join(chance.choices([b for b in bits if "--" not in b and "script" not in b], k=2))
+        return chance.choice([tag, tag, tag, lambda: f"<!-- {inner}{tag()} -->".replace("--> -->", "-->"), lambda: f"<script>{inner}{tag()}</script>",
+                              lambda: f"<style type='a>b'>{inner}</STYLE>", lambda: "</a>", lambda: "<!doctype html>", lambda: " 1 < 2 & 3 > 2 "])()
+
+    return "".join(piece() for _ in range(chance.randint(1, 12)))
+
+
+def test_random_pages_agree_with_html_parser(spark):
+    chance = random.Random(11)
+    pages = ['<a title="a <!-- b" href="a.7z">one</a><a href="b.7z">two</a>', *[_random_page(chance) for _ in range(5000)]]
+    got = spark.createDataFrame(list(enumerate(pages)), "i int, html string").select("i", anchor_hrefs("html").alias("hrefs")).collect()
+    for i, hrefs in got:
+        parser = _Anchors()
+        parser.feed(pages[i])
+        parser.close()
+        assert hrefs == [h for h in parser.hrefs if h is not None], pages[i]
+
+
 def test_new_links_and_inventory(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/archive_pages.parquet")
     links = archive_manifest(pages).collect()

@@ -37,8 +37,8 @@ def test_read_dump_files_in_both_modes(spark):
     assert [(r.site, r._Id, r._Title, r._Body, r._Tags) for r in by_line] == [
         ("s1", 1, "a & b", "<p>x</p>\n", "<c++><.net>"), ("s1", 2, None, "", None)]
     rejected = xml_dump.rejected_lines(xml_dump.parse_lines(xml_dump.read_dump_lines(spark, root))).collect()
-    # The text reader ends lines at CRLF, so the stored line has no carriage return.
-    assert [(r.line_no, r.line) for r in rejected] == [(5, '  <row Id="3 />')]
+    # A rejected line is kept as it stands in the file, its carriage return included.
+    assert [(r.line_no, r.line) for r in rejected] == [(5, '  <row Id="3 />\r')]
 
 
 def test_read_dump_whole_documents(spark):
