@@ -81,13 +81,14 @@ def test_publish_replaces_the_served_table(spark, sf0001):
     jdbc.publish_feed(second, url, table)
     back = jdbc.read_published(spark, url, table)
     assert rows_of(back) == rows_of(second)
-    split = jdbc.read_published(spark, url, table, partitions=4, lower=10_000_000, upper=10_000_200)
+    split = jdbc.read_published(spark, url, table, rows=50)
     assert rows_of(split) == rows_of(second)
 
 
-def test_refresh_rejects_bad_dates_before_writing(spark, sf0001):
+def test_refresh_rejects_bad_dates_before_writing(spark, sf0001, folder):
     url, table = jdbc.embedded_url(f"t{uuid.uuid4().hex}"), "served"
-    paths = [f"{sf0001}/{t}.parquet" for t in ("votes", "comments", "posts")]
+    jobs.load_events(spark, *[spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("votes", "comments")], folder, "all")
+    paths = [folder, f"{sf0001}/posts.parquet"]
     first = jobs.refresh_feed(spark, *paths, "2024-05-01", url, table)
     before = rows_of(first)
     for bad in ("2024-02-30", "", "2024/05/01"):

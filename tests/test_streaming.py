@@ -84,7 +84,7 @@ def test_dump_stream_matches_batch_ingest(spark, sf0001):
     root = run_dir(spark, "t-stream")
     in_two_waves(spark, lines, f"{root}/in",
                  lambda s: stream_jobs.run_dump_ingest(s, f"{root}/lake", f"{root}/chk"))
-    got = {r.file_name: (r.stored_rows, r.quarantined) for r in jobs.stored_file_counts(spark, f"{root}/lake").collect()}
+    got = {r.file_name: (r.stored_rows, r.quarantined) for r in stream_jobs.ingested_file_counts(spark, f"{root}/lake").collect()}
     report = xml_dump.ingest_report(xml_dump.parse_lines(lines)).collect()
     assert got == {r.file_name: (r.parsed_rows, r.rejected_rows) for r in report}
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.dates import HORIZONS, event_day, in_days, parse_day
@@ -71,18 +71,33 @@ def trending_feed(votes: DataFrame, comments: DataFrame, posts: DataFrame,
 
 
 def daily_activity(votes: DataFrame, comments: DataFrame,
-                   first: dt.date, last: dt.date) -> DataFrame:
-    """Favorites and comments per post and event day within ``[first, last]``."""
-    fav = in_days(favorites(votes), first, last).select(
-        "_PostId", event_day("_CreationDate").alias("day"), F.lit(True).alias("_fav"))
-    com = in_days(comments, first, last).select(
-        "_PostId", event_day("_CreationDate").alias("day"), F.lit(False).alias("_fav"))
+                   first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
+    """Favorites and comments per post and event day, within ``[first, last]`` if given."""
+    fav, com = favorites(votes), comments
+    if first is not None:
+        fav, com = in_days(fav, first, last), in_days(com, first, last)
+    fav = fav.select("_PostId", event_day("_CreationDate").alias("day"), F.lit(True).alias("_fav"))
+    com = com.select("_PostId", event_day("_CreationDate").alias("day"), F.lit(False).alias("_fav"))
     events = fav.unionByName(com).where(F.col("_PostId").isNotNull() & F.col("day").isNotNull())
     return events.groupBy("_PostId", "day").agg(
         F.count(F.when(F.col("_fav"), 1)).alias("favorites"),
         F.count(F.when(~F.col("_fav"), 1)).alias("comments"))
 
 
+def activity_of_days(daily: DataFrame, as_of: dt.date, horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
+    """The counts of ``activity_counts`` from those per post and day (``daily_activity``)."""
+    age, longest = F.datediff(F.lit(as_of), F.col("day")), max(horizons)
+    sums = [F.sum(F.when(age < n, F.col(kind)).otherwise(0)).alias(f"_{kind}_{n}") for kind in ("favorites", "comments") for n in sorted(horizons)]
+    counts = daily.where((age >= 0) & (age < longest)).groupBy("_PostId").agg(*sums)
+    return counts.select("_PostId", *_count_columns(horizons), F.lit(as_of).alias("date"))
+
+
+def _count_columns(horizons: tuple[int, ...]) -> list[Column]:
+    """Counts of every horizon; a kind without any event in the longest one has nulls."""
+    return [F.when(F.col(f"_{kind}_{max(horizons)}") > 0, F.col(f"_{kind}_{n}")).cast("bigint").alias(f"num_{kind}_{n}d")
+            for kind in ("favorites", "comments") for n in sorted(horizons)]
+
+
 def backfill_activity(votes: DataFrame, comments: DataFrame,
                       start: dt.date, end: dt.date,
                       horizons: tuple[int, ...] = HORIZONS, dates: list[dt.date] | None = None) -> DataFrame:
@@ -112,12 +127,7 @@ def backfill_activity(votes: DataFrame, comments: DataFrame,
         for n in sorted(horizons):
             aggs.append(F.sum(F.when(F.col("_age") < n, F.col(kind)).otherwise(0)).alias(f"_{kind}_{n}"))
     counts = fanned.groupBy("_PostId", "date").agg(*aggs)
-    out = [F.col("_PostId")]
-    for kind in ("favorites", "comments"):
-        present = F.col(f"_{kind}_{longest}") > 0
-        out += [F.when(present, F.col(f"_{kind}_{n}")).cast("bigint").alias(f"num_{kind}_{n}d")
-                for n in sorted(horizons)]
-    return counts.select(*out, "date")
+    return counts.select("_PostId", *_count_columns(horizons), "date")
 
 
 def feed_backfill(votes: DataFrame, comments: DataFrame, posts: DataFrame,
@@ -132,3 +142,22 @@ def feed_backfill(votes: DataFrame, comments: DataFrame, posts: DataFrame,
     if last < first:
         activity = activity.where(F.lit(False))
     return project_feed(attach_questions(activity, posts))
+
+
+def feed_intervals(votes: DataFrame, comments: DataFrame, posts: DataFrame,
+                   start: str | dt.date, end: str | dt.date) -> DataFrame:
+    """The feeds of ``[start, end]`` with one row per question and run of days on which its counts stay the same.
+
+    ``valid_from`` and ``valid_to`` are the first and last day of the run; a day on which
+    the question is in no feed ends it.  The counts arrive grouped by post, so finding
+    the runs needs no further shuffle, and a post has at most one row per day.
+    """
+    first, last = parse_day(start), parse_day(end)
+    activity = backfill_activity(votes, comments, first, last).where(F.lit(first <= last))
+    counts, by_day = F.struct(*COUNT_COLUMNS), Window.partitionBy("_PostId").orderBy("date")
+    same = counts.eqNullSafe(F.lag(counts).over(by_day)) & (F.lag("date").over(by_day) == F.date_sub("date", 1))
+    runs = activity.withColumn("_new", F.when(F.coalesce(same, F.lit(False)), 0).otherwise(1)).withColumn("_run", F.sum("_new").over(by_day))
+    intervals = runs.groupBy("_PostId", "_run").agg(F.min("date").alias("valid_from"), F.max("date").alias("valid_to"),
+                                                    *[F.first(c).alias(c) for c in COUNT_COLUMNS])
+    known = questions(posts).select(F.col("_Id").alias("_PostId"))
+    return intervals.join(known, "_PostId", "left_semi").select("_PostId", "valid_from", "valid_to", *COUNT_COLUMNS)

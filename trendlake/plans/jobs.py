@@ -15,15 +15,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
-from trendlake.functions.dates import HORIZONS, days_in, event_day, parse_day
+from trendlake.functions.dates import HORIZONS, days_in, event_day, parse_day, with_event_date
 from trendlake.operators.activity import favorites
-from trendlake.operators.feed import COUNT_COLUMNS, feed_backfill, trending_feed
+from trendlake.operators.feed import (COUNT_COLUMNS, activity_of_days, attach_questions, daily_activity, feed_backfill,
+                                       feed_intervals, project_feed, trending_feed)
 from trendlake.operators.quality import dedup_votes
 from trendlake.operators.ranking import popular_posts_batch, rejected_requests
 from trendlake.session import ensure_checkpoint_dir
-from trendlake.sources import jdbc, lake, xml_dump
+from trendlake.sources import jdbc, lake, versions, xml_dump
 
 KIND_FILES = {kind: name for name, kind in xml_dump.FILE_KINDS.items()}
 
@@ -39,8 +40,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _stage_parsed(spark: SparkSession, lines: DataFrame, staging: str) -> DataFrame:
     """Parse dump lines once and keep the result at ``staging``, split by kind."""
-    xml_dump.parse_lines(lines).write.mode("errorifexists").partitionBy("kind").parquet(staging)
-    return spark.read.parquet(staging)
+    parsed = xml_dump.parse_lines(lines)
+    parsed.write.mode("errorifexists").partitionBy("kind").parquet(staging)
+    return spark.read.schema(parsed.schema).parquet(staging)
 
 
 # Ingestion -------------------------------------------------------------------
@@ -79,70 +81,111 @@ def ingest_dump_files(spark: SparkSession, dump_path: str, lake_path: str, stagi
     return ingest_dump(spark, xml_dump.read_dump_lines(spark, dump_path), lake_path, staging)
 
 
+def stored_schema(kind: str) -> StructType:
+    """Columns of the table that holds one kind's records; a dump without such records leaves no file to take them from."""
+    fields = ["file_name string", "site string", *[f"_{name} {t}" for name, t in xml_dump.FIELDS[kind]]]
+    return StructType.fromDDL(", ".join([*fields, "date date"] if kind in xml_dump.EVENT_KINDS else fields))
+
+
 def ingest_dump_resumable(spark: SparkSession, lines: DataFrame, lake_path: str, staging: str,
                           force: bool = False) -> DataFrame:
     """Ingest dump lines so that repeating or resuming the job changes nothing.
 
-    Stored tables are partitioned by site (and day for events) and written
-    with dynamic partition overwrite, so ingesting a file again replaces its
-    rows instead of adding copies; rejected lines are replaced the same way.
-    A manifest (``<lake>/_ingested``) records each file once all its rows
-    are committed; files already listed are skipped unless ``force``.  A run
-    stopped before the manifest write simply redoes those files.  Returns
-    the files ingested by this run with their counts.
+    Each file's records and rejected lines replace those of its earlier versions as
+    a whole, all files of a run at the same moment.  Files already ingested are skipped
+    unless ``force``, which is for corrected files.  ``staging`` gets a folder for each
+    run.  Returns the files ingested by this run with their counts.
     """
-    manifest = f"{lake_path}/_ingested"
-    todo = lines
-    if not force and _exists(spark, manifest):
-        done = spark.read.parquet(manifest).select("file_name").distinct()
-        todo = lines.join(done, "file_name", "left_anti")
-    parsed = _stage_parsed(spark, todo, staging)
-    dyn = {"partitionOverwriteMode": "dynamic"}
-    (xml_dump.records_of(parsed, "posts", keep_line=False)
-     .write.mode("overwrite").options(**dyn).partitionBy("site").parquet(f"{lake_path}/posts"))
-    for kind in xml_dump.EVENT_KINDS:
-        lake.write_events(xml_dump.records_of(parsed, kind, keep_line=False), f"{lake_path}/{kind}",
-                          mode="overwrite", extra_partitions=("site",))
-    # One folder per file, so that files of a site ingested earlier keep their lines.
-    (xml_dump.rejected_lines(parsed).withColumns({"site": xml_dump.site_of("file_name"), "file": F.substring_index("file_name", "/", -1)})
-     .write.mode("overwrite").options(**dyn).partitionBy("site", "file").parquet(f"{lake_path}/rejected"))
-    report = xml_dump.ingest_report(parsed)
-    report.select("file_name", F.current_timestamp().alias("ingested_at")).write.mode("append").parquet(manifest)
-    return report
+    version, manifest = versions.new_version(), f"{lake_path}/manifest"
+    done = versions.current_parts(spark, manifest, ["file_name"])
+    todo = lines if force or done is None else lines.join(done.select("file_name"), "file_name", "left_anti")
+    parsed = _stage_parsed(spark, todo, f"{staging}/{version}")
+    for kind in xml_dump.FIELDS:
+        versions.write_version(xml_dump.records_of(parsed, kind, keep_line=False, keep_file=True), f"{lake_path}/{kind}", version,
+                               ("date",) if kind in xml_dump.EVENT_KINDS else ())
+    versions.write_version(xml_dump.rejected_lines(parsed), f"{lake_path}/rejected", version)
+    report = _report_every_file(todo, parsed)
+    versions.make_current(report, manifest, version)
+    made = spark.read.parquet(manifest).where(F.col("version") == version)
+    return made.drop("version")
+
+
+def read_ingested(spark: SparkSession, lake_path: str, kind: str) -> DataFrame:
+    """Records of one kind from the current version of every file (``ingest_dump_resumable``)."""
+    files = versions.current_parts(spark, f"{lake_path}/manifest", ["file_name"])
+    return versions.read_current(spark, f"{lake_path}/{kind}", files, ["file_name"], stored_schema(kind))
+
+
+def read_rejected(spark: SparkSession, lake_path: str) -> DataFrame:
+    """Rejected lines of the current version of every file."""
+    files = versions.current_parts(spark, f"{lake_path}/manifest", ["file_name"])
+    schema = StructType.fromDDL("file_name string, line_no bigint, line string")
+    return versions.read_current(spark, f"{lake_path}/rejected", files, ["file_name"], schema)
 
 
 def stored_file_counts(spark: SparkSession, lake_path: str) -> DataFrame:
-    """Per dump file: rows held in the stored tables and lines in quarantine."""
-    parts = []
-    for kind, base in KIND_FILES.items():
-        stored = spark.read.parquet(f"{lake_path}/{kind}")
-        parts.append(stored.groupBy(F.concat(F.col("site"), F.lit("/" + base)).alias("file_name"))
-                     .agg(F.count(F.lit(1)).alias("stored_rows")))
-    stored_rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    # A clean dump leaves no file to take the schema from.
-    rejected = (spark.read.schema("file_name string").parquet(f"{lake_path}/rejected").groupBy("file_name")
-                .agg(F.count(F.lit(1)).alias("quarantined")))
-    return (stored_rows.join(rejected, "file_name", "full")
-            .select("file_name", F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"),
-                    F.coalesce("quarantined", F.lit(0)).alias("quarantined")))
+    """Per ingested file: rows held in the stored tables and lines in quarantine (``ingest_dump_resumable``)."""
+    files = versions.current_parts(spark, f"{lake_path}/manifest", ["file_name"])
+    return xml_dump.count_by_file(files, [read_ingested(spark, lake_path, kind) for kind in xml_dump.FIELDS], read_rejected(spark, lake_path))
+
+
+# Events and their daily counts -----------------------------------------------
+
+# Columns of the stored counts.
+DAILY_COUNTS = StructType([StructField(name, LongType()) for name in ("_PostId", "favorites", "comments")]).add("day", DateType())
+
+
+def load_events(spark: SparkSession, votes: DataFrame, comments: DataFrame, lake_path: str, name: str) -> None:
+    """Add a delivery of events to the lake and to the stored counts per post and day.
+
+    Only the days that the delivery touches get new counts: their stored ones plus
+    its own, so no event is read twice, late ones included.  Events and counts become
+    visible together.  A delivery whose ``name`` was loaded before changes nothing.
+    """
+    manifest, version = f"{lake_path}/manifest", versions.new_version()
+    days = versions.current_parts(spark, manifest, ["day"])
+    if days is not None and not spark.read.parquet(manifest).where(F.col("name") == name).isEmpty():
+        return
+    for kind, events in (("votes", votes), ("comments", comments)):
+        versions.write_version(with_event_date(events), f"{lake_path}/{kind}", version, ("date",))
+    ensure_checkpoint_dir(spark)
+    added = daily_activity(votes, comments).select(*DAILY_COUNTS.names).checkpoint()
+    touched = [r[0] for r in added.select("day").distinct().collect()]
+    before = versions.read_current(spark, f"{lake_path}/daily_counts", days, ["day"], DAILY_COUNTS).where(F.col("day").isin(touched))
+    renewed = before.unionByName(added).groupBy("_PostId", "day").agg(F.sum("favorites").alias("favorites"), F.sum("comments").alias("comments"))
+    versions.write_version(renewed, f"{lake_path}/daily_counts", version, ("day",))
+    # A delivery without dated events still gets a row.
+    versions.make_current(spark.createDataFrame([(d, name) for d in [*touched, None]], "day date, name string"), manifest, version)
+
+
+def loaded_events(spark: SparkSession, lake_path: str, kind: str, schema: StructType) -> DataFrame:
+    """Votes or comments of all deliveries, with the columns of ``schema`` and ``date``."""
+    loads = [r[0] for r in spark.read.parquet(f"{lake_path}/manifest").select("version").distinct().collect()]
+    dated = StructType([f for f in schema.fields if f.name != "date"]).add("date", "date")
+    return versions.read_versions(spark, f"{lake_path}/{kind}", loads, dated).drop("version")
+
+
+def stored_daily_counts(spark: SparkSession, lake_path: str, first: dt.date, last: dt.date) -> DataFrame:
+    """Favorites and comments per post and day of ``[first, last]``; only these days' folders are read."""
+    days = versions.current_parts(spark, f"{lake_path}/manifest", ["day"]).where(F.col("day").between(F.lit(first), F.lit(last)))
+    return versions.read_current(spark, f"{lake_path}/daily_counts", days, ["day"], DAILY_COUNTS).where(
+        F.col("day").between(F.lit(first), F.lit(last)))
 
 
 # Publishing ------------------------------------------------------------------
 
-def refresh_feed(spark: SparkSession, votes_path: str, comments_path: str, posts_path: str,
-                 as_of: str | dt.date, url: str, table: str,
+def refresh_feed(spark: SparkSession, lake_path: str, posts_path: str, as_of: str | dt.date, url: str, table: str,
                  properties: dict[str, str] | None = None) -> DataFrame:
     """The daily job: build the feed for ``as_of`` and replace the served table.
 
     The date is validated before anything is read or written, so a bad date
-    leaves the served table as it was.  Only event days inside the 28-day
-    horizon are read (folder pruning on a day-partitioned lake, row-group
-    skipping otherwise).  Returns the served table as read back.
+    leaves the served table as it was.  The feed adds up the stored counts of 28 days
+    (``load_events``) and reads no events.  Returns the served table as read back.
     """
     day = parse_day(as_of)
-    votes, comments = spark.read.parquet(votes_path), spark.read.parquet(comments_path)
-    posts = spark.read.parquet(posts_path)
-    jdbc.publish_feed(trending_feed(votes, comments, posts, day), url, table, properties)
+    counts = stored_daily_counts(spark, lake_path, day - dt.timedelta(days=max(HORIZONS) - 1), day)
+    feed = project_feed(attach_questions(activity_of_days(counts, day), spark.read.parquet(posts_path)))
+    jdbc.publish_feed(feed, url, table, properties)
     return jdbc.read_published(spark, url, table, properties)
 
 
@@ -152,12 +195,6 @@ def answer_requests(feed: DataFrame, requests: DataFrame, posts: DataFrame, reje
     return popular_posts_batch(feed, requests, k, posts=posts)
 
 
-def _read_stored(spark: SparkSession, lake_path: str, kind: str) -> DataFrame:
-    """A table written by ``ingest_dump``; a dump without such records leaves no file to take the schema from."""
-    fields = ["site string", *[f"_{name} {t}" for name, t in xml_dump.FIELDS[kind]]]
-    return spark.read.schema(", ".join([*fields, "date date"] if kind in xml_dump.EVENT_KINDS else fields)).parquet(f"{lake_path}/{kind}")
-
-
 def site_feeds(votes: DataFrame, comments: DataFrame, posts: DataFrame, as_of: dt.date) -> DataFrame:
     """The trending feed of every site at once.
 
@@ -176,11 +213,12 @@ def multi_site_feed(spark: SparkSession, dump_path: str, lake_path: str, staging
     """Ingest all sites' dump files, then serve the feed of every site for one date.
 
     The feed is built from the stored tables, of whose event folders only the
-    last 28 days are read.  It becomes current for all sites at the same moment.
+    last 28 days are read.  It becomes current for all sites at the same moment.  A
+    rerun ingests only new files and leaves the same feed.
     """
     day = parse_day(as_of)
-    ingest_dump_files(spark, dump_path, lake_path, staging)
-    feed = site_feeds(*(_read_stored(spark, lake_path, kind) for kind in ("votes", "comments", "posts")), day)
+    ingest_dump_resumable(spark, xml_dump.read_dump_lines(spark, dump_path), lake_path, staging)
+    feed = site_feeds(*(read_ingested(spark, lake_path, kind) for kind in ("votes", "comments", "posts")), day)
     write_feed_history(feed, served_path, [day])
     return read_feed_history(spark, served_path, day, day, feed.schema)
 
@@ -283,6 +321,28 @@ def repair_feed_history(spark: SparkSession, votes: DataFrame, comments: DataFra
             .select("_PostId", "date", F.when(F.col("_old").isNull(), "added").otherwise("changed").alias("change"), *COUNT_COLUMNS))
 
 
+def store_feed_intervals(spark: SparkSession, votes: DataFrame, comments: DataFrame, posts: DataFrame,
+                         start: str | dt.date, end: str | dt.date, path: str) -> DataFrame:
+    """Store the feeds of a range compactly: counts per run of days, title, body and tags once per question.
+
+    Returns the stored intervals; ``feed_from_intervals`` gives the whole feed of any day.
+    """
+    (feed_intervals(votes, comments, posts, start, end).sortWithinPartitions("valid_from")
+     .write.mode("errorifexists").parquet(f"{path}/intervals"))
+    stored = spark.read.parquet(f"{path}/intervals")
+    details = ["_Id", "_PostTypeId", "_Title", "_Body", "_CommentCount", "_FavoriteCount", "_Tags"]
+    (posts.select(*details).join(stored.select(F.col("_PostId").alias("_Id")).distinct(), "_Id", "left_semi")
+     .write.mode("errorifexists").parquet(f"{path}/questions"))
+    return stored
+
+
+def feed_from_intervals(spark: SparkSession, path: str, as_of: str | dt.date) -> DataFrame:
+    """The trending feed of one day from what ``store_feed_intervals`` stored."""
+    day = F.lit(parse_day(as_of))
+    active = spark.read.parquet(f"{path}/intervals").where((F.col("valid_from") <= day) & (F.col("valid_to") >= day))
+    return project_feed(attach_questions(active.withColumn("date", day), spark.read.parquet(f"{path}/questions")))
+
+
 # Lake maintenance ------------------------------------------------------------
 
 def store_events_by_day(events: DataFrame, path: str) -> None:
@@ -290,6 +350,33 @@ def store_events_by_day(events: DataFrame, path: str) -> None:
     lake.write_events(events, path, mode="append")
 
 
+def store_votes(votes: DataFrame, path: str) -> None:
+    """Store votes by day in a form that single days can be replaced in (``replace_repeated_votes``)."""
+    version, dated = versions.new_version(), with_event_date(votes)
+    versions.write_version(dated, f"{path}/rows", version, ("date",))
+    versions.make_current(dated.select("date").distinct(), f"{path}/manifest", version)
+
+
+def read_votes(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The stored votes, each day as it was last written."""
+    days = versions.current_parts(spark, f"{path}/manifest", ["date"])
+    dated = StructType([f for f in schema.fields if f.name != "date"]).add("date", "date")
+    return versions.read_current(spark, f"{path}/rows", days, ["date"], dated)
+
+
+def replace_repeated_votes(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Keep one row per vote id in the stored votes, rewriting only days that hold a repeated one; return all votes."""
+    stored = read_votes(spark, path, schema)
+    repeated = stored.groupBy("_Id").count().where("count > 1")
+    days = spark.createDataFrame(stored.join(repeated, "_Id", "left_semi").select("date").distinct().collect(), "date date")
+    if not days.isEmpty():
+        affected = stored.join(days.withColumnRenamed("date", "_day"), F.col("date").eqNullSafe(F.col("_day")), "left_semi")
+        version = versions.new_version()
+        versions.write_version(with_event_date(dedup_votes(affected.drop("date"))), f"{path}/rows", version, ("date",))
+        versions.make_current(days, f"{path}/manifest", version)
+    return read_votes(spark, path, schema).select(*schema.names)
+
+
 def rewrite_days_deduplicated(spark: SparkSession, path: str, days: list[dt.date]) -> None:
     """Replace the chosen day folders of stored votes with one row per vote id.
 

@@ -230,7 +230,10 @@ def duplicate_event_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedup_votes(spark: SparkSession, base: str) -> DataFrame:
-    return quality.dedup_votes(load(spark, base, "votes"))
+    """Store the votes by day, then replace the days that hold repeated ones."""
+    votes, path = load(spark, base, "votes"), run_dir(spark, "dedup-votes")
+    jobs.store_votes(votes, path)
+    return jobs.replace_repeated_votes(spark, path, votes.schema)
 
 
 def late_votes(spark: SparkSession, base: str, slack_days: int = 1) -> DataFrame:
@@ -299,12 +302,11 @@ def _served(spark: SparkSession) -> tuple[str, str]:
 
 
 def refresh_feed(spark: SparkSession, base: str, as_of: str = AS_OF.isoformat()) -> DataFrame:
-    """The daily job on events stored by day, of which it reads only the days it needs."""
+    """The daily job on stored events and their daily counts."""
     url, table = _served(spark)
-    events = run_dir(spark, "refresh-events")
-    for name in ("votes", "comments"):
-        jobs.store_events_by_day(load(spark, base, name), f"{events}/{name}")
-    return jobs.refresh_feed(spark, f"{events}/votes", f"{events}/comments", f"{base}/posts.parquet", as_of, url, table)
+    lake = run_dir(spark, "refresh-events")
+    jobs.load_events(spark, load(spark, base, "votes"), load(spark, base, "comments"), lake, "all events")
+    return jobs.refresh_feed(spark, lake, f"{base}/posts.parquet", as_of, url, table)
 
 
 def feed_publish_roundtrip(spark: SparkSession, base: str, first: dt.date = PREVIOUS_WEEK,

@@ -192,10 +192,19 @@ def run_dump_ingest(lines: DataFrame, lake_path: str, checkpoint: str) -> None:
         parsed = xml_dump.parse_lines(batch).persist()
         try:
             for kind in xml_dump.FIELDS:
-                write_batch(xml_dump.records_of(parsed, kind, keep_line=False),
+                write_batch(xml_dump.records_of(parsed, kind, keep_line=False, keep_file=True),
                             f"{lake_path}/{kind}", batch_id)
             write_batch(xml_dump.rejected_lines(parsed), f"{lake_path}/rejected", batch_id)
+            write_batch(batch.select("file_name").distinct(), f"{lake_path}/files", batch_id)
         finally:
             parsed.unpersist()
 
     run_until_caught_up(lines.writeStream.foreachBatch(store), checkpoint)
+
+
+def ingested_file_counts(spark: SparkSession, lake_path: str) -> DataFrame:
+    """Per file that has arrived: rows held in the stored tables and lines in quarantine."""
+    def stored(name: str) -> DataFrame:
+        return spark.read.schema("file_name string").parquet(f"{lake_path}/{name}")
+
+    return xml_dump.count_by_file(stored("files"), [stored(kind) for kind in xml_dump.FIELDS], stored("rejected"))
