@@ -93,3 +93,12 @@ def test_a_site_feed_is_the_same_after_a_rerun(spark, tmp_path, root):
     paths = [str(tmp_path), f"{root}/lake", f"{root}/staging", f"{root}/served", "2024-03-02"]
     first = rows_of(jobs.multi_site_feed(spark, *paths))
     assert [r[0] for r in first] == ["a", "b"] and rows_of(jobs.multi_site_feed(spark, *paths)) == first
+
+
+def test_any_day_of_stored_intervals_gives_its_feed(spark, sf0001, root):
+    votes, comments, posts = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("votes", "comments", "posts"))
+    jobs.store_feed_intervals(spark, votes, comments, posts, "2024-03-01", "2024-04-10", root)
+    for day in ("2024-03-01", "2024-03-20", "2024-04-10"):
+        assert rows_of(jobs.feed_from_intervals(spark, root, day)) == rows_of(trending_feed(votes, comments, posts, day))
+    assert jobs.feed_from_intervals(spark, root, "2024-04-11").count() == 0
+    assert jobs.store_feed_intervals(spark, votes, comments, posts, "2024-03-02", "2024-03-01", f"{root}/none").count() == 0

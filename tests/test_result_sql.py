@@ -73,6 +73,8 @@ CASES = {
                             {"start": reports.HISTORY_START, "end": reports.HISTORY_END}),
     "also_favorited": (reports.also_favorited, sql.ALSO_FAVORITED_SQL, {"k": 10}),
     "personal_feed": (reports.personal_feed, sql.PERSONAL_FEED_SQL, {"as_of": AS_OF, "k": 10}),
+    "feed_validity_intervals": (reports.feed_validity_intervals, sql.FEED_VALIDITY_INTERVALS_SQL, SPAN),
+    "answerer_routing": (reports.answerer_routing, sql.ANSWERER_ROUTING_SQL, {"as_of": AS_OF, "k": 5}),
     "daily_catchup": (reports.daily_catchup, sql.FEED_BACKFILL_SQL,
                       {"start": reports.HISTORY_START, "end": reports.HISTORY_END}),
 }

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.dates import event_day
-from trendlake.functions.tags import distinct_tags
+from trendlake.functions.tags import distinct_tags, parse_tags
 from trendlake.operators.activity import favorites
 from trendlake.operators.feed import questions
 from trendlake.operators.ranking import top_k_per_group
 from trendlake.operators.tag_stats import question_tag_rows
 from trendlake.session import ensure_checkpoint_dir
 
+ANSWER = 2
+
 
 def also_favorited(favorite_events: DataFrame, k: int = 10) -> DataFrame:
     """For every question, the k questions most often favorited by the same users.
@@ -67,3 +69,36 @@ def personal_feed(votes: DataFrame, posts: DataFrame, feed: DataFrame, as_of: dt
              .distinct().join(seen, ["_UserId", "_PostId"], "left_anti"))
     return (top_k_per_group(found, ["_UserId"], "num_favorites_7d", k)
             .select("_UserId", F.col("rank").cast("int"), "_PostId", "num_favorites_7d", "matched_tags"))
+
+
+def answerer_routing(feed: DataFrame, posts: DataFrame, k: int = 5) -> DataFrame:
+    """For every feed question without an answer, the k users whose answers under its tags scored most.
+
+    An answer counts once, however many tags its question shares with the open one.
+    So users' answers are summed for each set of tags that a question carries together,
+    and those that share a tag are found by inclusion and exclusion: add the sums of
+    single tags, subtract those of pairs, and so on.  Questions and answers thus
+    never meet one by one; open questions with the same tags are answered together.
+    A question with n tags has 2^n - 1 sets, which suits sites that allow a few tags.
+    """
+    tags = F.array_sort(distinct_tags(parse_tags("_Tags")))
+    sets = F.filter(F.aggregate("all_tags", F.array(F.array().cast("array<string>")),
+                                lambda made, tag: F.concat(made, F.transform(made, lambda s: F.concat(s, F.array(tag))))), lambda s: F.size(s) > 0)
+    asked = questions(posts).select(F.col("_Id").alias("_ParentId"), tags.alias("all_tags"))
+    answers = posts.where((F.col("_PostTypeId") == ANSWER) & F.col("_OwnerUserId").isNotNull()).select(
+        "_ParentId", F.col("_OwnerUserId").alias("_UserId"), "_Score")
+    of_user = (answers.join(asked, "_ParentId").groupBy("_UserId", "all_tags").agg(F.count(F.lit(1)).alias("n"), F.sum("_Score").alias("points"))
+               .select("_UserId", "n", "points", F.explode(sets).alias("set"))
+               .groupBy("_UserId", "set").agg(F.sum("n").alias("n"), F.sum("points").alias("points")))
+    unanswered = questions(posts).where(F.col("_AcceptedAnswerId").isNull() & (F.coalesce("_AnswerCount", F.lit(0)) == 0))
+    open_questions = feed.select("_PostId").join(unanswered.select(F.col("_Id").alias("_PostId"), "_OwnerUserId", tags.alias("all_tags")), "_PostId")
+    sign = F.when(F.size("set") % 2 == 1, 1).otherwise(-1)
+    scores = (open_questions.select("all_tags").distinct().select("all_tags", F.explode(sets).alias("set")).join(of_user, "set")
+              .groupBy("all_tags", "_UserId").agg(F.sum(sign * F.col("n")).alias("answers"), F.sum(sign * F.col("points")).alias("score"))
+              .where("score > 0"))
+    # One of the best k + 1 may be the asker.
+    order = [F.col("score").desc(), F.col("answers").desc(), F.col("_UserId")]
+    best = scores.withColumn("place", F.row_number().over(Window.partitionBy("all_tags").orderBy(*order))).where(F.col("place") <= k + 1)
+    ranked = (open_questions.join(best, "all_tags").where(~F.col("_UserId").eqNullSafe(F.col("_OwnerUserId")))
+              .withColumn("rank", F.row_number().over(Window.partitionBy("_PostId").orderBy("place")).cast("int")))
+    return ranked.where(F.col("rank") <= k).select("_PostId", "rank", "_UserId", "answers", "score")

@@ -324,6 +324,10 @@ def feed_history_folder(spark: SparkSession, base: str, start: dt.date = HISTORY
     return jobs.feed_history_folder(spark, votes, comments, posts, start, end, path)
 
 
+def feed_validity_intervals(spark: SparkSession, base: str, start: dt.date = SPAN_START, end: dt.date = SPAN_END) -> DataFrame:
+    return jobs.store_feed_intervals(spark, *_events(spark, base), start, end, run_dir(spark, "feed-intervals"))
+
+
 def daily_catchup(spark: SparkSession, base: str, start: dt.date = HISTORY_START,
                   end: dt.date = HISTORY_END) -> DataFrame:
     """Catch up a range after an early stop: half the dates, then all of them."""
@@ -439,3 +443,7 @@ def also_favorited(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 
 def personal_feed(spark: SparkSession, base: str, as_of: dt.date = AS_OF, k: int = 10) -> DataFrame:
     return personal.personal_feed(load(spark, base, "votes"), load(spark, base, "posts"), _feed(spark, base, as_of), as_of, k)
+
+
+def answerer_routing(spark: SparkSession, base: str, as_of: dt.date = AS_OF, k: int = 5) -> DataFrame:
+    return personal.answerer_routing(_feed(spark, base, as_of), load(spark, base, "posts"), k)

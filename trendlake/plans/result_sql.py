@@ -567,3 +567,32 @@ r AS (
   FROM candidates)
 SELECT * FROM r WHERE rank <= $k
 """
+
+# Runs of days with equal counts: in such a run, the day less its place among equal rows stays the same.
+FEED_VALIDITY_INTERVALS_SQL = f"""
+WITH feeds AS ({FEED_BACKFILL_SQL}), placed AS (
+  SELECT *, date - CAST(row_number() OVER (
+    PARTITION BY _PostId, num_comments_7d, num_comments_14d, num_comments_28d, num_favorites_7d, num_favorites_14d, num_favorites_28d
+    ORDER BY date) AS INTEGER) AS run FROM feeds)
+SELECT _PostId, min(date) AS valid_from, max(date) AS valid_to, num_comments_7d, num_comments_14d, num_comments_28d,
+       num_favorites_7d, num_favorites_14d, num_favorites_28d
+FROM placed GROUP BY _PostId, run, num_comments_7d, num_comments_14d, num_comments_28d, num_favorites_7d, num_favorites_14d, num_favorites_28d
+"""
+
+ANSWERER_ROUTING_SQL = f"""
+WITH feed AS ({TRENDING_FEED_SQL}), qt AS ({_QUESTION_TAGS}),
+open_questions AS (
+  SELECT p._Id, p._OwnerUserId FROM feed f JOIN posts p ON f._PostId = p._Id
+  WHERE p._AcceptedAnswerId IS NULL AND coalesce(p._AnswerCount, 0) = 0),
+relevant AS (
+  SELECT DISTINCT o._Id AS _PostId, o._OwnerUserId AS asker, a._Id AS answer, a._OwnerUserId AS _UserId, a._Score
+  FROM open_questions o JOIN qt mine ON mine._Id = o._Id JOIN qt other ON other.tag = mine.tag
+  JOIN posts a ON a._ParentId = other._Id AND a._PostTypeId = 2 AND a._OwnerUserId IS NOT NULL),
+totals AS (
+  SELECT _PostId, _UserId, count(*) AS answers, CAST(sum(_Score) AS BIGINT) AS score
+  FROM relevant WHERE _UserId IS DISTINCT FROM asker GROUP BY _PostId, _UserId HAVING sum(_Score) > 0),
+ranked AS (
+  SELECT _PostId, CAST(row_number() OVER (PARTITION BY _PostId ORDER BY score DESC, answers DESC, _UserId) AS INTEGER) AS rank,
+         _UserId, answers, score FROM totals)
+SELECT * FROM ranked WHERE rank <= $k
+"""
