@@ -28,9 +28,12 @@ def _by_key(docs: DataFrame) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Leave out documents that the quality rules reject."""
+    """Leave out documents that the quality rules reject, but not the first of many near copies.
+
+    A null text has no words and goes; null and repeated ids are judged by their own text.
+    """
     keyed = _keyed(docs)
-    kept = quality_rules.judge_documents(_by_key(keyed)).where("kept").select(F.col("doc_id").alias("_key")).distinct()
+    kept = quality_rules.judge_documents(_by_key(keyed), keep_first=True).where("kept").select(F.col("doc_id").alias("_key")).distinct()
     return keyed.join(kept, "_key", "left_semi").select(docs.columns)
 
 
@@ -45,18 +48,18 @@ def one_of_each(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Leave out documents that hold an item of the benchmark."""
+    """Leave out documents that hold an item of the benchmark; null texts hold none, and each repeated row is judged alike."""
     return decontamination.without_benchmarks(docs, load(spark, base, "benchmark"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep all documents, with secrets in their texts replaced."""
+    """Keep all documents, null texts and repeated rows included, with secrets in their texts replaced."""
     clean = secret_scans.redact_secrets(docs, secret_scans.scan_secrets(docs))
     return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Add the piece ids of every text."""
+    """Add the piece ids of every text; a null text has none."""
     return piece_codec.encode_texts(docs, tokenizer_path("piece_bpe_32k.model"))
 
 

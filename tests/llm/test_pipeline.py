@@ -48,6 +48,18 @@ def test_documents_with_null_or_shared_ids_are_judged_by_their_own_text(spark):
     assert sorted(((r.doc_id, r.text) for r in first.collect()), key=repr) == sorted(want, key=repr)
 
 
+def test_one_of_many_near_copies_stays(spark):
+    # All texts are made up for this test: 60 copies that differ in their last line, among other documents of their host.
+    chance = random.Random(6)
+    text = lambda n: " ".join("".join(chance.choices("abcdefgilmnorst", k=6)) for _ in range(n))
+    copied = "\n".join(text(20) for _ in range(4))
+    rows = [(i, f"{copied}\n{text(4)}") for i in range(60)] + [(100 + i, text(60)) for i in range(40)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    good = corpus_pipeline.good_documents(spark, docs, "")
+    kept = sorted(r.doc_id for r in corpus_pipeline.one_of_each(spark, good, "").collect())
+    assert len([i for i in kept if i < 60]) == 1 and kept[1:] == list(range(100, 140))
+
+
 def test_every_stage_takes_an_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     spark.createDataFrame([(1, "a b c")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

@@ -71,7 +71,7 @@ def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def judge_documents(docs: DataFrame, host: str = "source", max_line_share: float = 0.01, min_line_documents: int = 10,
-                    min_own_share: float = 0.3) -> DataFrame:
+                    min_own_share: float = 0.3, keep_first: bool = False) -> DataFrame:
     """Measures and verdict of every row of ``docs``.
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
@@ -80,6 +80,8 @@ def judge_documents(docs: DataFrame, host: str = "source", max_line_share: float
     have it, where documents with the same set of lines count as one.
     Lines are compared in lower case with single spaces.  ``kept`` is false if
     ``base_failed``, or if less than ``min_own_share`` of the words are in other lines.
+    With ``keep_first``, a host's line still counts as the own one of the first
+    document that has it, so one of many near copies stays.
 
     A null text has no words and fails.  Documents without a host share one.
     Null and repeated ids stay, each row judged by its own text.
@@ -97,8 +99,11 @@ def judge_documents(docs: DataFrame, host: str = "source", max_line_share: float
               .join(hosts, "host").where(F.col("documents") > max_line_share * F.col("host_documents"))
               .select("host", "line"))
     key = [F.coalesce("doc_id", F.lit(0)).alias("_id"), F.col("text_hash").alias("_text"), F.col("host").alias("_host")]
-    shared = (lines.join(common, ["host", "line"]).select(*key, "line", "words").distinct()
-              .groupBy("_id", "_text", "_host").agg(F.sum("words").alias("_shared")))
+    found = lines.join(common, ["host", "line"]).select(*key, "line", "words").distinct()
+    if keep_first:
+        first = found.groupBy("_host", "line").agg(F.min(F.struct("_id", "_text")).alias("first"))
+        found = found.join(first, ["_host", "line"]).where(F.struct("_id", "_text") != F.col("first"))
+    shared = (found.groupBy("_id", "_text", "_host").agg(F.sum("words").alias("_shared")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     own = F.col("n_words") - F.coalesce("_shared", F.lit(0))
     return (measured.drop("lines").select("*", *key).join(shared, ["_id", "_text", "_host"], "left")
