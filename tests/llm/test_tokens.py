@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from trendlake.llm import piece_codec, token_counts, token_files
+from trendlake.llm import piece_codec, token_counts, token_files, words
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 WORD_FILE, BYTE_FILE, PIECE_FILE = (os.path.join(TOKENIZERS, f) for f in ("word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"))
@@ -114,3 +115,13 @@ def test_unigram_scores_match_the_library():
     library = sentencepiece.SentencePieceProcessor(model_proto=model.SerializeToString())
     for text in ("the quick brown foxes jumped hesitantly", "a  b", "naïve Übung, 12.5 日本", "for (i = 0; i < n; ++i) {}"):
         assert codec.encode(text) == library.encode(text)
+
+
+def test_word_table_forgets_rare_words_but_gives_the_same_values():
+    table = words.WordTable(lambda new: [[ord(c) for c in w] for w in new], "uint32", max_words=50)
+    chance = random.Random(2)
+    for _ in range(200):
+        texts = [[str(int(chance.expovariate(0.02))) for _ in range(chance.randint(0, 30))] for _ in range(3)]
+        values, sizes = table.expand(texts)
+        assert values.tolist() == [ord(c) for t in texts for w in t for c in w] and sizes.tolist() == [sum(map(len, t)) for t in texts]
+    assert "1" in table

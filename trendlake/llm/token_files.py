@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -133,6 +133,17 @@ def separate_words(text: str) -> list[str]:
     return text.lower().replace(".", " .").replace(",", " ,").split()
 
 
+#: Lower-case letters that a tokenizer neither changes nor parts.
+_PLAIN_WORD = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
+
+
+def _parted(texts: Iterable[list[int]], last: np.ndarray) -> Iterator[list[int]]:
+    """Ids of each word of each text; ``last`` tells which ids end a word."""
+    for ids in texts:
+        ends = (np.flatnonzero(last[ids]) + 1).tolist()
+        yield from (ids[a:b] for a, b in zip([0, *ends], ends))
+
+
 @lru_cache(maxsize=2)
 def word_ids(tokenizer_file: str) -> WordTable:
     """Ids by word; it lives as long as the Python worker, so tasks share it."""
@@ -141,9 +152,22 @@ def word_ids(tokenizer_file: str) -> WordTable:
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
 
-    def encode(words: list[str]) -> Iterator[list[int]]:
-        for at in range(0, len(words), 10_000):
-            yield from (e.ids for e in tokenizer.encode_batch_fast(words[at : at + 10_000], add_special_tokens=False))
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    last = np.zeros(tokenizer.get_vocab_size(), bool)
+    if suffix:
+        last[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def ids_of(texts: list[str]) -> Iterator[list[int]]:
+        for at in range(0, len(texts), 10_000):
+            yield from (e.ids for e in tokenizer.encode_batch_fast(texts[at : at + 10_000], add_special_tokens=False))
+
+    def encode(words: list[str]) -> list[list[int]]:
+        """Words of letters alone are encoded many at a time, and their ids parted where a token ends a word."""
+        plain = [i for i, w in enumerate(words) if suffix and _PLAIN_WORD.fullmatch(w)]
+        found = dict(zip(plain, _parted(ids_of([" ".join(words[i] for i in plain[at : at + 1000]) for at in range(0, len(plain), 1000)]), last)))
+        others = [i for i in range(len(words)) if i not in found]
+        found |= zip(others, ids_of([words[i] for i in others]))
+        return [found[i] for i in range(len(words))]
 
     return WordTable(encode, np.uint32, max_words=340_000)
 
