@@ -48,19 +48,24 @@ def grams(chars: np.ndarray, size: int) -> np.ndarray:
 def edits_within(item: np.ndarray, text: np.ndarray, most: int) -> int:
     """Fewest edits that turn the item into any stretch of the text, or `most` + 1 if more are needed.
 
-    Row by row over the item; `text` is a region little longer than the item, so
-    each row is one band of the full alignment.
+    Works row by row over the item, on a band of diagonals: from `most` before the
+    text's start to `most` beyond where an item that ends with the text would begin.
+    Other cells can't belong to an alignment with so few edits.
     """
-    places = np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, np.int64)
-    for i, char in enumerate(item, 1):
-        new = np.empty_like(row)
-        new[0] = i
-        new[1:] = np.minimum(row[1:] + 1, row[:-1] + (text != char))
-        row = np.minimum.accumulate(new - places) + places  # insertions run along the row
+    width = len(text) - len(item) + 2 * most + 1
+    if width <= most:
+        return most + 1
+    diagonals = np.arange(width)
+    outside = np.full(most, np.iinfo(np.uint32).max, np.uint32)
+    padded = np.concatenate([outside, text, outside])
+    row = np.where(diagonals < most, len(item) + most, 0)  # an alignment can't begin before the text
+    for i, char in enumerate(item):
+        new = row + (padded[i : i + width] != char)
+        new[:-1] = np.minimum(new[:-1], row[1:] + 1)
+        row = np.minimum.accumulate(new - diagonals) + diagonals  # insertions run along the row
         if row.min() > most:
             return most + 1
-    return int(row.min())
+    return min(int(row[: width - most].min()), most + 1)
 
 
 class ItemIndex:
