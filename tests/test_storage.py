@@ -67,12 +67,26 @@ def test_range_read_prunes_folders(spark, events, folder):
 def test_upsert_keeps_latest_version(spark, folder):
     current = spark.createDataFrame([(1, 10), (2, 20)], "_Id bigint, _Score bigint")
     update = spark.createDataFrame([(2, 21), (3, 30)], "_Id bigint, _Score bigint")
-    lake.write_snapshot(current, f"{folder}/posts")
-    for i in range(2):
-        merged = jobs.posts_snapshot_upsert(spark, f"{folder}/posts", update, f"{folder}/stage-{i}")
+    lake.replace_snapshot(current, f"{folder}/posts")
+    for _ in range(2):
+        merged = jobs.posts_snapshot_upsert(spark, f"{folder}/posts", update)
         assert sorted(tuple(r) for r in merged.collect()) == [(1, 10), (2, 21), (3, 30)]
 
 
+def test_a_stopped_snapshot_write_leaves_the_old_one(spark, folder, monkeypatch):
+    old = spark.createDataFrame([(1, 10)], "_Id bigint, _Score bigint")
+    lake.replace_snapshot(old, f"{folder}/posts")
+
+    def stop(*_):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(lake, "make_current", stop)
+        with pytest.raises(RuntimeError):
+            jobs.posts_snapshot_upsert(spark, f"{folder}/posts", old.selectExpr("_Id", "_Score + 1 AS _Score"))
+    assert [tuple(r) for r in lake.read_snapshot(spark, f"{folder}/posts").collect()] == [(1, 10)]
+
+
 def test_publish_replaces_the_served_table(spark, sf0001):
     votes, comments, posts = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("votes", "comments", "posts"))
     url, table = jdbc.embedded_url(f"t{uuid.uuid4().hex}"), "served"

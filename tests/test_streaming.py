@@ -16,7 +16,7 @@ from trendlake.plans import jobs
 from trendlake.session import run_dir
 from trendlake.sources import xml_dump
 from trendlake.streaming import jobs as stream_jobs
-from trendlake.streaming.sinks import BATCH, file_stream
+from trendlake.streaming.sinks import BATCH, file_stream, latest_counts, write_batch
 
 from conftest import rows_of
 
@@ -40,6 +40,14 @@ def test_daily_favorites_survive_a_restart(spark, sf0001):
     assert rows_of(got) == rows_of(daily_post_favorites(votes).select("_PostId", "date", "favorites"))
 
 
+def test_a_replayed_batch_counts_once(spark):
+    path = f"{run_dir(spark, 't-stream')}/out"
+    # The second batch is written twice, as after a stop before its checkpoint.
+    for batch, rows in ((0, [(1, 2), (None, 1)]), (1, [(1, 5), (2, 1)]), (1, [(1, 5), (2, 1)])):
+        write_batch(spark.createDataFrame(rows, "tag int, n long"), path, batch)
+    assert rows_of(latest_counts(spark, path, ["tag"], "n")) == [(1, 5), (2, 1), (None, 1)]
+
+
 def test_a_comment_without_post_sets_the_latest_day(spark):
     # Made-up comments; the last one names no post.
     comments = spark.createDataFrame(

@@ -390,10 +390,6 @@ def rewrite_days_deduplicated(spark: SparkSession, path: str, days: list[dt.date
     lake.overwrite_days(fixed, path)
 
 
-def posts_snapshot_upsert(spark: SparkSession, snapshot_path: str, update: DataFrame,
-                          staging: str) -> DataFrame:
+def posts_snapshot_upsert(spark: SparkSession, snapshot_path: str, update: DataFrame) -> DataFrame:
     """Merge ``update`` into the stored snapshot by post id and store the result."""
-    current = spark.read.parquet(snapshot_path)
-    merged = lake.upsert_snapshot(current, update)
-    return lake.replace_snapshot(spark, merged, snapshot_path, staging)
-
+    return lake.replace_snapshot(lake.upsert_snapshot(lake.read_snapshot(spark, snapshot_path), update), snapshot_path)

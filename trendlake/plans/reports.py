@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from trendlake.functions.dates import days_in
 from trendlake.functions.tags import distinct_tags, parse_tags
 from trendlake.operators import (
-    activity, feed as feed_ops, graph, models, monitoring, personal, quality, ranking, sketches, tag_stats,
+    activity, feed as feed_ops, graph, models, monitoring, personal, quality, ranking, similar,
+    sketches, tag_stats,
 )
 from trendlake.plans import jobs, sql_views
 from trendlake.session import run_dir
@@ -441,6 +442,10 @@ def also_favorited(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return personal.also_favorited(load(spark, base, "topic_favorites"), k)
 
 
+def similar_questions(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
+    return similar.similar_questions(load(spark, base, "topic_questions"), k)
+
+
 def personal_feed(spark: SparkSession, base: str, as_of: dt.date = AS_OF, k: int = 10) -> DataFrame:
     return personal.personal_feed(load(spark, base, "votes"), load(spark, base, "posts"), _feed(spark, base, as_of), as_of, k)
 

@@ -13,7 +13,7 @@ from trendlake.operators.feed import attach_questions, project_feed
 from trendlake.operators.ranking import popular_posts_batch, rejected_requests
 from trendlake.operators.tag_stats import question_tag_rows
 from trendlake.sources import xml_dump
-from trendlake.streaming.sinks import merge_into_partitions, run_until_caught_up, write_batch
+from trendlake.streaming.sinks import latest_counts, run_until_caught_up, write_batch
 
 
 # Per-post daily favorites ----------------------------------------------------
@@ -26,15 +26,15 @@ def daily_favorite_stream(votes: DataFrame) -> DataFrame:
 
 
 def run_daily_favorites(votes: DataFrame, sink: str, checkpoint: str) -> None:
-    """Keep the per-post daily favorite counts at ``sink`` current (one folder per day)."""
+    """Keep the per-post daily favorite counts at ``sink`` current; ``daily_favorites_result`` reads them."""
     counts = daily_favorite_stream(votes)
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: merge_into_partitions(df, sink, f"{sink}-staging", ["_PostId", "date"], "date"))
+        lambda df, batch_id: write_batch(df, sink, batch_id))
     run_until_caught_up(writer, checkpoint)
 
 
 def daily_favorites_result(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select("_PostId", "date", "favorites")
+    return latest_counts(spark, sink, ["_PostId", "date"], "favorites")
 
 
 def run_late_limited_favorites(votes: DataFrame, sink: str, checkpoint: str,
@@ -58,8 +58,8 @@ def run_late_limited_favorites(votes: DataFrame, sink: str, checkpoint: str,
 
 
 def late_limited_result(spark: SparkSession, sink: str) -> DataFrame:
-    """Favorites per post and day as of the last micro-batch; counts only grow, so the greatest is the latest."""
-    return spark.read.parquet(sink).groupBy("_PostId", "date").agg(F.max("favorites").alias("favorites"))
+    """Favorites per post and day as of the last micro-batch."""
+    return latest_counts(spark, sink, ["_PostId", "date"], "favorites")
 
 
 # The live feed ---------------------------------------------------------------
@@ -126,15 +126,15 @@ def run_comment_days(comments: DataFrame, sink: str, checkpoint: str, horizon_da
               .agg(F.count(F.lit(1)).alias("comments"))
               .select("_PostId", instant_day("day.start").alias("date"), "comments"))
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: merge_into_partitions(df, sink, f"{sink}-staging", ["_PostId", "date"], "date"))
+        lambda df, batch_id: write_batch(df, sink, batch_id))
     run_until_caught_up(writer, checkpoint)
 
 
 def trailing_comments_for_latest_day(spark: SparkSession, sink: str,
                                      horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
     """Trailing comment counts per post as of the latest day held at ``sink``."""
-    daily = spark.read.parquet(sink).select("_PostId", "date", "comments")
-    latest = daily.agg(F.max("date")).first()[0]
+    daily = latest_counts(spark, sink, ["_PostId", "date"], "comments")
+    latest = spark.read.parquet(sink).agg(F.max("date")).first()[0]
     if latest is None:
         return daily.select("_PostId", *[F.lit(0).cast("bigint").alias(f"num_comments_{n}d")
                                          for n in sorted(horizons)], "date").where(F.lit(False))
@@ -163,11 +163,14 @@ def run_tag_windows(votes: DataFrame, posts: DataFrame, sink: str, checkpoint: s
               .agg(F.count(F.lit(1)).alias("favorites"))
               .select("tag", F.date_sub(F.to_date("w.end"), 1).alias("window_end"), "favorites"))
     writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: merge_into_partitions(df, sink, f"{sink}-staging", ["tag", "window_end"],
-                                                   "window_end"))
+        lambda df, batch_id: write_batch(df, sink, batch_id))
     run_until_caught_up(writer, checkpoint)
 
 
+def tag_windows_result(spark: SparkSession, sink: str) -> DataFrame:
+    return latest_counts(spark, sink, ["tag", "window_end"], "favorites")
+
+
 # Requests --------------------------------------------------------------------
 
 def run_request_answers(requests: DataFrame, feed: DataFrame, answers: str, rejected: str,

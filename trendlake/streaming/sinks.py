@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -31,33 +30,11 @@ def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1
             .parquet(path))
 
 
+def latest_counts(spark: SparkSession, path: str, keys: list[str], count: str) -> DataFrame:
+    """The running count of every key after the last micro-batch stored by ``write_batch``.
 
-def merge_into_partitions(batch: DataFrame, path: str, staging: str, keys: list[str], partition: str) -> None:
-    """Merge a micro-batch of updated rows into a table partitioned by ``partition``.
-
-    Only the partitions the batch touches are rewritten: their stored rows
-    minus the updated keys, plus the updated rows, are staged (Spark cannot
-    overwrite a table it is reading) and written back with dynamic partition
-    overwrite.  The rows carry running totals, not increments, so replaying
-    a batch after a restart writes the same partitions again.
+    A batch stores the totals that it changed and never touches older folders, so
+    a stop in the middle loses nothing that a replay doesn't write again.
+    Counts only grow, so the greatest total of a key is its latest.
     """
-    spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        touched = [r[0] for r in batch.select(partition).distinct().collect()]
-        if not touched:
-            return
-        try:
-            stored = spark.read.parquet(path).where(F.col(partition).isin(touched))
-            updated = batch.select(*[F.col(k).alias(f"_updated{k}") for k in keys])
-            same_key = [F.col(k).eqNullSafe(F.col(f"_updated{k}")) for k in keys]
-            merged = stored.join(updated, same_key, "left_anti").unionByName(batch)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            merged = batch
-        merged.write.mode("overwrite").parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition).parquet(path))
-    finally:
-        batch.unpersist()
+    return spark.read.parquet(path).groupBy(*keys).agg(F.max(count).alias(count))
