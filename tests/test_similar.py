@@ -1,4 +1,4 @@
-"""Similar questions against a comparison of all pairs."""
+"""Companions of a question: by text against a comparison of all pairs, and by common users."""
 
 from __future__ import annotations
 
@@ -8,8 +8,11 @@ from collections import Counter
 import numpy as np
 import regex
 
+from trendlake.operators.personal import also_favorited
 from trendlake.operators.similar import similar_questions
 
+from conftest import rows_of
+
 
 def all_similarities(rows) -> tuple[list[int], np.ndarray]:
     texts = [regex.sub("<[^>]*>", " ", f"{r._Title or ''} {r._Body or ''}") for r in rows]
@@ -44,3 +47,8 @@ def test_odd_questions(spark):
     assert got[3, 1] == (4, 1) and got[3, 2] == (7, 1) and got[7, 1] == (3, 1) and got[7, 2] == (4, 1)
     assert got[5, 1][0] == 3 and {i for i, _ in got} == {3, 4, 5, 7}
     assert similar_questions(questions.where("false")).count() == 0
+
+
+def test_favorites_of_busy_users_are_paired_in_blocks(spark, sf0001):
+    events = spark.read.parquet(f"{sf0001}/topic_favorites.parquet")
+    assert rows_of(also_favorited(events, block=3)) == rows_of(also_favorited(events, block=10**9))
