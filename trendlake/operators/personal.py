@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.dates import event_day
@@ -77,6 +77,32 @@ def personal_feed(votes: DataFrame, posts: DataFrame, feed: DataFrame, as_of: dt
             .select("_UserId", F.col("rank").cast("int"), "_PostId", "num_favorites_7d", "matched_tags"))
 
 
+def _possible_answerers(wanted: DataFrame, of_user: DataFrame, k: int) -> DataFrame:
+    """Users who may be among the k best for a set of tags: ``all_tags, _UserId``.
+
+    ``of_user`` has each user's ``points`` and ``gain`` (points without negative scores) by set of tags.
+    A tag's users are filed by the binary digits of their gain, so a set of tags reads only
+    those with enough of it.
+    """
+    def digits(number: Column) -> Column:
+        return F.length(F.bin(number))
+
+    by_tag = of_user.where((F.size("set") == 1) & (F.col("gain") > 0)).select("_UserId", F.col("set")[0].alias("tag"), "gain")
+    # A sum over single tags counts some losses more than once, which only lowers the bound.
+    lost = of_user.where(F.size("set") == 1).groupBy("_UserId").agg(F.sum(F.col("gain") - F.col("points")).alias("lost"))
+    safest = Window.partitionBy("tag").orderBy(F.col("sure").desc())
+    sure = (by_tag.join(lost, "_UserId").select("tag", (F.col("gain") - F.col("lost")).alias("sure"))
+            .withColumn("_at", F.row_number().over(safest)).where(F.col("_at") <= k)
+            .groupBy("tag").agg(F.min(F.when(F.col("_at") == k, F.col("sure"))).alias("sure")))
+    bounds = by_tag.groupBy("tag").agg(F.max("gain").alias("most")).join(sure, "tag")
+    needed = (wanted.select("all_tags", F.explode("all_tags").alias("tag")).join(bounds, "tag").groupBy("all_tags")
+              .agg(F.greatest(F.ceil(F.max("sure") / F.size("all_tags")), F.lit(1)).alias("least"), F.collect_list(F.struct("tag", "most")).alias("tags")))
+    read = (needed.select("all_tags", "least", F.explode("tags").alias("t")).where(F.col("t.most") >= F.col("least"))
+            .select("all_tags", "least", "t.tag", F.explode(F.sequence(digits(F.col("least")), digits(F.col("t.most")))).alias("_digits")))
+    return (read.join(by_tag.withColumn("_digits", digits(F.col("gain"))), ["tag", "_digits"]).where(F.col("gain") >= F.col("least"))
+            .select("all_tags", "_UserId").distinct())
+
+
 def answerer_routing(feed: DataFrame, posts: DataFrame, k: int = 5) -> DataFrame:
     """For every feed question without an answer, the k users whose answers under its tags scored most.
 
@@ -86,20 +112,27 @@ def answerer_routing(feed: DataFrame, posts: DataFrame, k: int = 5) -> DataFrame
     single tags, subtract those of pairs, and so on.  Questions and answers thus
     never meet one by one; open questions with the same tags are answered together.
     A question with n tags has 2^n - 1 sets, which suits sites that allow a few tags.
+
+    Only users who can be among the best are summed.  Nobody scores more than n times the most
+    they gained under one of the n tags, nor less than they gained there minus all that
+    they ever lost, so who gained too little under every tag never meets the question.
     """
+    ensure_checkpoint_dir(posts.sparkSession)
     tags = F.array_sort(distinct_tags(parse_tags("_Tags")))
     sets = F.filter(F.aggregate("all_tags", F.array(F.array().cast("array<string>")),
                                 lambda made, tag: F.concat(made, F.transform(made, lambda s: F.concat(s, F.array(tag))))), lambda s: F.size(s) > 0)
     asked = questions(posts).select(F.col("_Id").alias("_ParentId"), tags.alias("all_tags"))
     answers = posts.where((F.col("_PostTypeId") == ANSWER) & F.col("_OwnerUserId").isNotNull()).select(
         "_ParentId", F.col("_OwnerUserId").alias("_UserId"), "_Score")
-    of_user = (answers.join(asked, "_ParentId").groupBy("_UserId", "all_tags").agg(F.count(F.lit(1)).alias("n"), F.sum("_Score").alias("points"))
-               .select("_UserId", "n", "points", F.explode(sets).alias("set"))
-               .groupBy("_UserId", "set").agg(F.sum("n").alias("n"), F.sum("points").alias("points")))
+    of_user = (answers.join(asked, "_ParentId").groupBy("_UserId", "all_tags")
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("_Score").alias("points"), F.sum(F.greatest("_Score", F.lit(0))).alias("gain"))
+               .select("_UserId", "n", "points", "gain", F.explode(sets).alias("set"))
+               .groupBy("_UserId", "set").agg(*[F.sum(c).alias(c) for c in ("n", "points", "gain")])).checkpoint()
     unanswered = questions(posts).where(F.col("_AcceptedAnswerId").isNull() & (F.coalesce("_AnswerCount", F.lit(0)) == 0))
     open_questions = feed.select("_PostId").join(unanswered.select(F.col("_Id").alias("_PostId"), "_OwnerUserId", tags.alias("all_tags")), "_PostId")
+    wanted = open_questions.select("all_tags").distinct()
     sign = F.when(F.size("set") % 2 == 1, 1).otherwise(-1)
-    scores = (open_questions.select("all_tags").distinct().select("all_tags", F.explode(sets).alias("set")).join(of_user, "set")
+    scores = (_possible_answerers(wanted, of_user, k + 1).select("all_tags", "_UserId", F.explode(sets).alias("set")).join(of_user, ["_UserId", "set"])
               .groupBy("all_tags", "_UserId").agg(F.sum(sign * F.col("n")).alias("answers"), F.sum(sign * F.col("points")).alias("score"))
               .where("score > 0"))
     # One of the best k + 1 may be the asker.
