@@ -98,36 +98,53 @@ def _count_columns(horizons: tuple[int, ...]) -> list[Column]:
             for kind in ("favorites", "comments") for n in sorted(horizons)]
 
 
+def activity_intervals(votes: DataFrame, comments: DataFrame, start: dt.date, end: dt.date,
+                       horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
+    """Per post and run of as-of dates in ``[start, end]`` with equal counts: ``valid_from, valid_to`` and the counts.
+
+    Events are first reduced to one row per post and day (partial
+    aggregation absorbs very active posts).  Such a row changes a post's counts on its own day and
+    again when it leaves each horizon, so running sums over these few changes give
+    the counts of every date, without a row for each date.  The changes are
+    hash-partitioned by ``_PostId`` once, for the sums and for a join to posts.
+    """
+    longest, kinds = max(horizons), ("favorites", "comments")
+    names = [f"_{kind}_{n}" for kind in kinds for n in sorted(horizons)]
+    daily = daily_activity(votes, comments, start - dt.timedelta(days=longest - 1), end)
+
+    def change(after: int) -> Column:
+        """What the events of a day change ``after`` days later."""
+        values = [F.col(kind) if after == 0 else -F.col(kind) if after == n else F.lit(0).cast("bigint") for kind in kinds for n in sorted(horizons)]
+        return F.struct(F.greatest(F.date_add("day", after), F.lit(start)).alias("valid_from"), *[v.alias(name) for v, name in zip(values, names)])
+
+    changes = (daily.select("_PostId", F.explode(F.array(*map(change, (0, *sorted(horizons))))).alias("c")).select("_PostId", "c.*")
+               .where(F.col("valid_from") <= F.lit(end)).repartition("_PostId")
+               .groupBy("_PostId", "valid_from").agg(*[F.sum(name).alias(name) for name in names])
+               .where(" OR ".join(f"{name} != 0" for name in names)))
+    by_day = Window.partitionBy("_PostId").orderBy("valid_from")
+    until_now = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = changes.select("_PostId", "valid_from", F.coalesce(F.date_sub(F.lead("valid_from").over(by_day), 1), F.lit(end)).alias("valid_to"),
+                            *[F.sum(name).over(until_now).alias(name) for name in names])
+    return (counts.where((F.col(f"_favorites_{longest}") > 0) | (F.col(f"_comments_{longest}") > 0))
+            .select("_PostId", "valid_from", "valid_to", *_count_columns(horizons)))
+
+
+def _each_date(intervals: DataFrame, dates: list[dt.date] | None = None) -> DataFrame:
+    """A row for every date of each interval, or for those in ``dates`` only."""
+    covered = F.sequence("valid_from", "valid_to")
+    if dates is not None:
+        covered = F.array_intersect(covered, F.array(*map(F.lit, dates)))
+    return intervals.withColumn("date", F.explode(covered)).drop("valid_from", "valid_to")
+
+
 def backfill_activity(votes: DataFrame, comments: DataFrame,
                       start: dt.date, end: dt.date,
                       horizons: tuple[int, ...] = HORIZONS, dates: list[dt.date] | None = None) -> DataFrame:
     """Per post and as-of date in ``[start, end]``, the counts of every horizon.
 
-    Events are first reduced to one row per post and day (partial
-    aggregation absorbs very active posts).  Each day's row then fans out to
-    the as-of dates whose longest horizon covers it, at most ``max(horizons)``
-    dates clipped to the range, and a second aggregation sums them.  The
-    daily rows are hash-partitioned by ``_PostId`` before the fan-out, so the
-    second aggregation and the join to posts need no further shuffle of the
-    activity side.  With ``dates`` given, only these as-of dates are computed.
+    With ``dates`` given, only these as-of dates are returned.
     """
-    longest = max(horizons)
-    daily = daily_activity(votes, comments, start - dt.timedelta(days=longest - 1), end)
-    targets = F.sequence(
-        F.greatest(F.col("day"), F.lit(start)),
-        F.least(F.date_add(F.col("day"), longest - 1), F.lit(end)))
-    if dates is not None:
-        targets = F.array_intersect(targets, F.array(*map(F.lit, dates)))
-    fanned = (daily.repartition("_PostId")
-              .select("_PostId", "day", "favorites", "comments",
-                      F.explode(targets).alias("date"))
-              .withColumn("_age", F.datediff(F.col("date"), F.col("day"))))
-    aggs = []
-    for kind in ("favorites", "comments"):
-        for n in sorted(horizons):
-            aggs.append(F.sum(F.when(F.col("_age") < n, F.col(kind)).otherwise(0)).alias(f"_{kind}_{n}"))
-    counts = fanned.groupBy("_PostId", "date").agg(*aggs)
-    return counts.select("_PostId", *_count_columns(horizons), "date")
+    return _each_date(activity_intervals(votes, comments, start, end, horizons), dates)
 
 
 def feed_backfill(votes: DataFrame, comments: DataFrame, posts: DataFrame,
@@ -138,10 +155,9 @@ def feed_backfill(votes: DataFrame, comments: DataFrame, posts: DataFrame,
     (``end < start``) gives no rows.  With ``dates`` given, only these are computed.
     """
     first, last = parse_day(start), parse_day(end)
-    activity = backfill_activity(votes, comments, first, last, dates=dates)
-    if last < first:
-        activity = activity.where(F.lit(False))
-    return project_feed(attach_questions(activity, posts))
+    # Questions join whole intervals, so bodies are repeated for every date only on the way out.
+    joined = attach_questions(activity_intervals(votes, comments, first, last), posts)
+    return project_feed(_each_date(joined, dates))
 
 
 def feed_intervals(votes: DataFrame, comments: DataFrame, posts: DataFrame,
