@@ -165,15 +165,8 @@ def feed_intervals(votes: DataFrame, comments: DataFrame, posts: DataFrame,
     """The feeds of ``[start, end]`` with one row per question and run of days on which its counts stay the same.
 
     ``valid_from`` and ``valid_to`` are the first and last day of the run; a day on which
-    the question is in no feed ends it.  The counts arrive grouped by post, so finding
-    the runs needs no further shuffle, and a post has at most one row per day.
+    the question is in no feed ends it.
     """
-    first, last = parse_day(start), parse_day(end)
-    activity = backfill_activity(votes, comments, first, last).where(F.lit(first <= last))
-    counts, by_day = F.struct(*COUNT_COLUMNS), Window.partitionBy("_PostId").orderBy("date")
-    same = counts.eqNullSafe(F.lag(counts).over(by_day)) & (F.lag("date").over(by_day) == F.date_sub("date", 1))
-    runs = activity.withColumn("_new", F.when(F.coalesce(same, F.lit(False)), 0).otherwise(1)).withColumn("_run", F.sum("_new").over(by_day))
-    intervals = runs.groupBy("_PostId", "_run").agg(F.min("date").alias("valid_from"), F.max("date").alias("valid_to"),
-                                                    *[F.first(c).alias(c) for c in COUNT_COLUMNS])
+    intervals = activity_intervals(votes, comments, parse_day(start), parse_day(end))
     known = questions(posts).select(F.col("_Id").alias("_PostId"))
     return intervals.join(known, "_PostId", "left_semi").select("_PostId", "valid_from", "valid_to", *COUNT_COLUMNS)
