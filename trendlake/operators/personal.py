@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from trendlake.session import ensure_checkpoint_dir
 
 ANSWER = 2
 
+# Pairs of questions that one task makes and counts.
+TASK_PAIRS = 4_000_000
+
 
 def also_favorited(favorite_events: DataFrame, k: int = 10, block: int = 1000) -> DataFrame:
     """For every question, the k questions most often favorited by the same users.
@@ -24,17 +28,22 @@ def also_favorited(favorite_events: DataFrame, k: int = 10, block: int = 1000) -
     Each unordered pair of one user's questions is made once and counted with
     partial aggregation; only the counted pairs are then turned both ways.
     A user's questions are dealt into blocks of about ``block``, and each pair of
-    blocks is joined by itself, so no task makes all pairs of a busy user.
+    blocks is joined by itself, so no task makes all pairs of a busy user.  The number of
+    tasks follows that of pairs, which grows faster than the favorites they come from.
     ``shared`` is the number of common users, ``users`` all of the companion's.
     """
     pairs = (favorite_events.where(F.col("_UserId").isNotNull() & F.col("_PostId").isNotNull())
              .select("_UserId", "_PostId").distinct())
-    sizes = pairs.groupBy("_UserId").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_blocks"))
+    given = pairs.groupBy("_UserId").agg(F.count(F.lit(1)).alias("_n"))
+    made = given.agg(F.sum(F.col("_n").cast("double") * F.col("_n"))).first()[0] or 0
+    tasks = max(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(made / TASK_PAIRS))
+    sizes = given.select("_UserId", F.ceil(F.col("_n") / block).cast("int").alias("_blocks"))
     dealt = pairs.join(sizes, "_UserId").withColumn("_own", F.pmod(F.xxhash64("_PostId"), "_blocks").cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     left = dealt.select("_UserId", "_PostId", F.col("_own").alias("_a"), every.alias("_b"))
     right = dealt.select("_UserId", F.col("_PostId").alias("companion_id"), every.alias("_a"), F.col("_own").alias("_b"))
-    shared = (left.join(right, ["_UserId", "_a", "_b"]).where(F.col("_PostId") < F.col("companion_id"))
+    key = ["_UserId", "_a", "_b"]
+    shared = (left.repartition(tasks, *key).join(right.repartition(tasks, *key), key).where(F.col("_PostId") < F.col("companion_id"))
               .groupBy("_PostId", "companion_id").agg(F.count(F.lit(1)).alias("shared")))
     both_ways = shared.select(F.explode(F.array(
         F.struct("_PostId", "companion_id", "shared"),
