@@ -99,24 +99,26 @@ def hits_authorities(edges: DataFrame, tolerance: float = 1e-12, max_iterations:
     Hubs start at 1; authorities sum their users' hubs, hubs sum their
     posts' authorities, and both are scaled to unit Euclidean length each
     round until the authorities stop changing; raises RuntimeError if that
-    takes more than ``max_iterations`` rounds.
+    takes more than ``max_iterations`` rounds.  The edges are kept twice, dealt by
+    user and by post, so a round moves scores only.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.cache()
-    hubs = edges.select("_UserId").distinct().withColumn("hub", F.lit(1.0))
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    of_users = edges.repartition(parts, "_UserId").cache()
+    of_posts = of_users.repartition(parts, "_PostId").cache()
+    hubs = of_users.select("_UserId").distinct().withColumn("hub", F.lit(1.0))
     auth = None
     for _ in range(max_iterations):
-        raw = (edges.join(hubs, "_UserId").groupBy("_PostId").agg(F.sum("hub").alias("a")))
+        # Sums are stored before their length is taken, which would otherwise move them twice.
+        raw = of_users.join(hubs, "_UserId").groupBy("_PostId").agg(F.sum("hub").alias("a")).checkpoint()
         norm = raw.agg(F.sqrt(F.sum(F.col("a") * F.col("a")))).first()[0]
         if norm is None:
             auth = raw.select("_PostId", F.col("a").alias("authority"))
             break
         new_auth = raw.select("_PostId", (F.col("a") / norm).alias("authority"))
-        new_auth = new_auth.checkpoint()
-        raw_hub = (edges.join(new_auth, "_PostId").groupBy("_UserId").agg(F.sum("authority").alias("h")))
+        raw_hub = of_posts.join(new_auth, "_PostId").groupBy("_UserId").agg(F.sum("authority").alias("h")).checkpoint()
         hnorm = raw_hub.agg(F.sqrt(F.sum(F.col("h") * F.col("h")))).first()[0] or 1.0
         hubs = raw_hub.select("_UserId", (F.col("h") / hnorm).alias("hub"))
-        hubs = hubs.checkpoint()
         if auth is not None:
             delta = (new_auth.join(auth.withColumnRenamed("authority", "_old"), "_PostId")
                      .agg(F.max(F.abs(F.col("authority") - F.col("_old")))).first()[0])
@@ -126,7 +128,8 @@ def hits_authorities(edges: DataFrame, tolerance: float = 1e-12, max_iterations:
         auth = new_auth
     else:
         raise RuntimeError(f"authorities still change by {delta} after {max_iterations} rounds")
-    edges.unpersist()
+    of_users.unpersist()
+    of_posts.unpersist()
     return auth.select("_PostId", F.when(F.col("authority") < 1e-12, 0.0)
                        .otherwise(F.col("authority")).alias("authority"))
 
