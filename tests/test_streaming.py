@@ -106,3 +106,15 @@ def test_resumable_ingest_after_a_partial_run(spark, sf0001):
     got = {r.file_name: (r.stored_rows, r.quarantined) for r in jobs.stored_file_counts(spark, f"{root}/lake").collect()}
     report = xml_dump.ingest_report(xml_dump.parse_lines(lines)).collect()
     assert got == {r.file_name: (r.parsed_rows, r.rejected_rows) for r in report}
+
+
+def test_a_vote_changes_one_running_count_per_tag(spark):
+    # A made-up question and its only favorite.
+    votes = spark.createDataFrame([(1, 10, 5, dt.datetime(2024, 3, 1, 23, 59))], "_Id bigint, _PostId bigint, _VoteTypeId bigint, _CreationDate timestamp_ntz")
+    posts = spark.createDataFrame([(10, 1, "<a><b>")], "_Id bigint, _PostTypeId bigint, _Tags string")
+    root = run_dir(spark, "t-stream")
+    votes.write.parquet(f"{root}/in")
+    stream_jobs.run_tag_windows(file_stream(spark, f"{root}/in", votes.schema), posts, f"{root}/out", f"{root}/chk")
+    assert spark.read.parquet(f"{root}/out").count() == 2
+    assert rows_of(stream_jobs.tag_windows_result(spark, f"{root}/out")) == sorted(
+        ((tag, dt.date(2024, 3, day), 1) for tag in "ab" for day in range(1, 8)), key=repr)

@@ -149,26 +149,27 @@ def trailing_comments_for_latest_day(spark: SparkSession, sink: str,
 
 # Sliding tag windows ---------------------------------------------------------
 
-def run_tag_windows(votes: DataFrame, posts: DataFrame, sink: str, checkpoint: str,
-                    days: int = 7) -> None:
-    """Favorites per tag in sliding windows of ``days`` days, moving by one day.
+def run_tag_windows(votes: DataFrame, posts: DataFrame, sink: str, checkpoint: str) -> None:
+    """Keep the favorites per tag and day at ``sink`` current; ``tag_windows_result`` adds them up to sliding windows.
 
     The vote stream is joined to the static question tags; no watermark is
-    set, so late votes of any age update their windows.
+    set, so late votes of any age update their windows.  A vote touches one running
+    count per tag, not one for each window that holds its day.
     """
     fav = favorites(votes).where(F.col("_PostId").isNotNull() & F.col("_CreationDate").isNotNull())
     tags = question_tag_rows(posts).select(F.col("_Id").alias("_PostId"), "tag")
-    tagged = fav.select("_PostId", "_CreationDate").join(tags, "_PostId")
-    counts = (tagged.groupBy("tag", F.window("_CreationDate", f"{days} days", "1 day").alias("w"))
-              .agg(F.count(F.lit(1)).alias("favorites"))
-              .select("tag", F.date_sub(F.to_date("w.end"), 1).alias("window_end"), "favorites"))
+    counts = (fav.select("_PostId", event_day("_CreationDate").alias("date")).join(tags, "_PostId")
+              .groupBy("tag", "date").agg(F.count(F.lit(1)).alias("favorites")))
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: write_batch(df, sink, batch_id))
     run_until_caught_up(writer, checkpoint)
 
 
-def tag_windows_result(spark: SparkSession, sink: str) -> DataFrame:
-    return latest_counts(spark, sink, ["tag", "window_end"], "favorites")
+def tag_windows_result(spark: SparkSession, sink: str, days: int = 7) -> DataFrame:
+    """Favorites per tag in sliding windows of ``days`` days, moving by one day."""
+    ends = F.sequence("date", F.date_add("date", days - 1))
+    return (latest_counts(spark, sink, ["tag", "date"], "favorites").select("tag", F.explode(ends).alias("window_end"), "favorites")
+            .groupBy("tag", "window_end").agg(F.sum("favorites").alias("favorites")))
 
 
 # Requests --------------------------------------------------------------------
