@@ -48,6 +48,22 @@ def test_recommendations_skip_favorited_questions(spark, sf001):
         assert scores == sorted(scores, reverse=True)
 
 
+def test_best_unseen_posts_are_found_block_by_block(spark):
+    # Made-up factors; user 0 has seen all posts but two, user 1 none.
+    draw = np.random.default_rng(4)
+    users, posts = draw.normal(size=(30, 4)).astype("f"), (draw.normal(size=(9000, 4)) * draw.random((9000, 1))).astype("f")
+    seen = [(0, p) for p in range(8998)] + [(u, int(p)) for u in range(2, 30) for p in np.argsort(-posts @ users[u])[:3 * u:2]]
+    frames = [spark.createDataFrame([(i, f.tolist()) for i, f in enumerate(rows)], f"{name} int, features array<float>")
+              for name, rows in (("_UserId", users), ("_PostId", posts))]
+    found = models.best_unseen(*frames, spark.createDataFrame(seen, "_UserId int, _PostId int"), 5, user_rows=20, post_rows=5000).collect()
+    scores = users @ posts.T
+    scores[tuple(np.array(seen).T)] = -np.inf
+    for u in range(30):
+        mine = sorted((r for r in found if r._UserId == u), key=lambda r: -r.score)
+        assert len(mine) <= 10
+        assert [r._PostId for r in mine[:5]] == [p for p in np.argsort(-scores[u])[:5] if scores[u, p] > -np.inf]
+
+
 def test_tag_suggestion_learns_a_planted_signal(spark):
     # Made-up questions: the word "alpha" goes with tag a, "beta" with tag b, plus filler words.
     rows = []
