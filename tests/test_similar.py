@@ -38,6 +38,25 @@ def test_most_similar_questions_are_found(spark, sf0001):
     assert len(wanted & {(r._Id, r.companion_id) for r in found}) >= 0.97 * len(wanted)
 
 
+def test_sites_of_several_blocks_lose_no_companion(spark, sf0001):
+    questions = spark.read.parquet(f"{sf0001}/topic_questions.parquet")
+    ids, exact = all_similarities(questions.collect())
+    at = {i: n for n, i in enumerate(ids)}
+    found = similar_questions(questions, block_rows=700).collect()
+    assert all(abs(exact[at[r._Id], at[r.companion_id]] - r.similarity) < 1e-9 for r in found)
+    np.fill_diagonal(exact, 0)
+    wanted = {(ids[i], ids[j]) for i, row in enumerate(exact) for j in np.lexsort((ids, -row.round(12)))[:5] if row[j] > 0}
+    assert len(wanted & {(r._Id, r.companion_id) for r in found}) >= 0.97 * len(wanted)
+
+
+def test_of_many_copies_the_first_are_companions(spark):
+    # Made-up questions: 300 copies of one text in several blocks, and others.
+    rows = [(i, "melting copper" if i % 2 else f"other {i}", None) for i in range(600)]
+    questions = spark.createDataFrame(rows, "_Id bigint, _Title string, _Body string")
+    got = {(r._Id, r["rank"]): r.companion_id for r in similar_questions(questions, block_rows=250).collect()}
+    assert [got[101, n] for n in range(1, 6)] == [1, 3, 5, 7, 9] and [got[3, n] for n in range(1, 6)] == [1, 5, 7, 9, 11]
+
+
 def test_odd_questions(spark):
     # Made-up questions: markup only, nothing at all, repeated texts, other scripts and cases.
     rows = [(1, None, None), (2, "", "<p></p>"), (3, "Éclair Σίγμα", None), (4, None, "<b>éclair</b> σίγμα"),
