@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -109,6 +110,55 @@ def test_tag_suggestion_beats_the_prior_where_text_follows_tags(spark, sf0001):
     assert hits > 2 * prior_hits
 
 
+QUESTION = "_Id bigint, _PostTypeId bigint, _Title string, _Body string, _Tags string"
+
+
+def test_tag_suggestion_equals_scoring_every_tag(spark):
+    # Made-up questions: random words and tags, some without either; w25 to w29 are never learned.
+    r = random.Random(4)
+    learned = [(i, r.sample([f"w{j}" for j in range(25)], r.randrange(9)), r.sample("abcdefghijk", r.randrange(4))) for i in range(120)]
+    asked = [(1000 + i, r.sample([f"w{j}" for j in range(30)], r.randrange(9)), []) for i in range(60)]
+    train, target = (spark.createDataFrame([(i, 1, " ".join(words), None, "".join(f"<{t}>" for t in tags)) for i, words, tags in rows], QUESTION)
+                     for rows in (learned, asked))
+    got = {}
+    for row in models.tag_suggestion(train, target, question_rows=25, tag_rows=4).orderBy("_Id", "rank").collect():
+        got.setdefault(row._Id, []).append((row.tag, row.score))
+
+    known = [(set(words), set(tags)) for _, words, tags in learned if tags]
+    share = {t: sum(t in tags for _, tags in known) / len(known) for t in "abcdefghijk"}
+
+    def vote(word, tag):
+        both = sum(word in words and tag in tags for words, tags in known)
+        return (both + 20 * share[tag]) / (sum(word in words for words, _ in known) + 20)
+
+    assert len(got) == len(asked)
+    for i, words, _ in asked:
+        scores = {t: sum(vote(w, t) for w in words) / len(words) if words else share[t] for t in share}
+        assert np.allclose([score for _, score in got[i]], sorted(scores.values(), reverse=True)[:3])
+        assert np.allclose([score for _, score in got[i]], [scores[tag] for tag, _ in got[i]])
+
+
+def shuffled_rows(plan) -> int:
+    """Rows that a finished plan has written to its shuffles."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return shuffled_rows(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "ShuffleExchangeExec" else 0
+    children = plan.children()
+    return own + sum(shuffled_rows(children.apply(i)) for i in range(children.size()))
+
+
+def test_tag_suggestion_adds_up_votes_before_they_are_shuffled(spark):
+    # Made-up questions whose five common words go with all of 200 tags.
+    posts = spark.range(3000).selectExpr("id AS _Id", "1L AS _PostTypeId", "'one two three four five' AS _Title", "'' AS _Body",
+                                         "IF(id < 2000, concat('<t', id % 200, '>'), '') AS _Tags")
+    found = models.tag_suggestion(posts.where("_Id < 2000"), posts.where("_Id >= 2000"))
+    assert len(found.collect()) == 3000
+    assert 0 < shuffled_rows(found._jdf.queryExecution().executedPlan()) < 1000 * 200 / 2
+
+
 def test_request_tokens(spark):
     # Made-up request texts with mixed white space, case and punctuation.
     requests = spark.createDataFrame([
